@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (the White_Space property, so tabs and no-break
-# spaces go too, unlike trim()).
-EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters with the Unicode White_Space property: tab to carriage return, space, next
+# line, no-break space, ogham space mark, en quad to hair space, line and paragraph separators,
+# narrow no-break space, medium mathematical space and ideographic space.
+WHITE_SPACE = ("\t\n\u000b\u000c\r\u0020\u0085\u00a0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c: str | Column) -> Column:
@@ -15,8 +18,13 @@ def _col(c: str | Column) -> Column:
 
 
 def strip(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    ``btrim`` with the White_Space set is a plain character loop, several times cheaper per
+    row than the equivalent regular expression; ``trim()`` alone would keep tabs and no-break
+    spaces.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def fold(c: str | Column) -> Column:

@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import formats as fm
-from .operators import ingest
+from .operators import analytics, quality
+from .operators import matching as _matching
+from .plans import batch as _batch
+from .plans import suite as _suite
 from .plans.build import Build
+from .sources.landed import Landed
 
 
 def _b(spark: SparkSession, root: str) -> Build:
@@ -212,3 +216,221 @@ def fct_cash(spark, root):
 
 def daily_totals(spark, root):
     return _b(spark, root).daily_totals()
+
+
+# -- quality checks ------------------------------------------------------------------------------
+
+STAGE_JOBS = ("stage_quotes", "stage_assets", "stage_companies", "stage_customers", "stage_wrappers",
+              "stage_share_plan_trades", "stage_workplace_trades", "stage_platform_trades",
+              "stage_share_plan_cash", "stage_workplace_cash", "stage_platform_cash")
+
+
+def check_not_null(spark, root):
+    """Null counts of every column of the staged tables and both ledgers."""
+    b = _b(spark, root)
+    targets = {n: getattr(b, n)() for n in STAGE_JOBS}
+    targets["trade_ledger"] = b.trade_ledger()
+    targets["cash_ledger"] = b.cash_ledger()
+    return quality.check_not_null(targets)
+
+
+def check_unique(spark, root):
+    """Repeated values in bronze columns that should be unique."""
+    b = _b(spark, root)
+    return quality.check_unique([("ingest_assets", b.bronze(fm.ASSETS), "isin"),
+                                 ("ingest_customers", b.bronze(fm.CUSTOMERS), "customer_email_txt"),
+                                 ("ingest_wrappers", b.bronze(fm.WRAPPERS), "wrapper_key")])
+
+
+def check_unique_combination(spark, root):
+    """Repeated key tuples of the bronze quotes and companies."""
+    b = _b(spark, root)
+    return quality.check_unique_combination([
+        ("ingest_quotes", b.bronze(fm.QUOTES), ["quotation_date", "isin"]),
+        ("ingest_companies", b.bronze(fm.COMPANIES), ["company_number_key", "company_number_system_cd"])])
+
+
+def check_accepted_values(spark, root):
+    """Staged master codes outside their accepted lists."""
+    b = _b(spark, root)
+    tables = {"stage_assets": b.stage_assets(), "stage_companies": b.stage_companies(),
+              "stage_wrappers": b.stage_wrappers()}
+    return quality.check_accepted_values([(t, tables[t], c, list(v)) for t, c, v in _suite.ACCEPTED])
+
+
+def check_relationship(spark, root):
+    """Ledger customers and account kinds, quotes and fact assets with no parent row."""
+    b = _b(spark, root)
+    return quality.check_relationship([
+        ("trade_ledger", b.trade_ledger(), "customer_email_txt", b.stage_customers(), "customer_email_txt"),
+        ("trade_ledger", b.trade_ledger(), "wrapper_key", b.stage_wrappers(), "wrapper_key"),
+        ("cash_ledger", b.cash_ledger(), "customer_email_txt", b.stage_customers(), "customer_email_txt"),
+        ("cash_ledger", b.cash_ledger(), "wrapper_key", b.stage_wrappers(), "wrapper_key"),
+        ("stage_quotes", b.stage_quotes(), "isin", b.stage_assets(), "isin"),
+        ("fct_transactions", b.fct_transactions(), "asset_id", b.dim_asset(), "asset_id"),
+    ])
+
+
+def check_composite_relationship(spark, root):
+    """Ledger company number and system pairs with no staged company."""
+    b = _b(spark, root)
+    cols = ["company_number_key", "company_number_system_cd"]
+    return quality.check_composite_relationship([
+        ("trade_ledger", b.trade_ledger(), cols, b.stage_companies(), cols),
+        ("cash_ledger", b.cash_ledger(), cols, b.stage_companies(), cols)])
+
+
+def quality_report(spark, root):
+    """The declared suite evaluated over staged and ledger tables."""
+    b = _b(spark, root)
+    tables = {n: getattr(b, n)() for n in ("stage_assets", "stage_companies", "stage_customers",
+                                          "stage_wrappers", "stage_quotes", "trade_ledger", "cash_ledger",
+                                          "fct_transactions")}
+    return quality.quality_report(tables, _suite.default_suite())
+
+
+# -- analytics ------------------------------------------------------------------------------------
+def running_balance(spark, root):
+    return analytics.running_balance(_b(spark, root).fct_cash())
+
+
+def holdings(spark, root):
+    return analytics.holdings(_b(spark, root).daily_totals())
+
+
+def _valuation(b: Build):
+    return analytics.asof_valuation(b.fct_transactions(), b.fct_quotes(), b.params.valuation_date)
+
+
+def asof_valuation(spark, root):
+    return _valuation(_b(spark, root))
+
+
+def principal_vs_value(spark, root):
+    b = _b(spark, root)
+    return analytics.principal_vs_value(b.cash_ledger(), b.fct_cash(), _valuation(b), b.params.valuation_date)
+
+
+def contribution_projection(spark, root):
+    b = _b(spark, root)
+    pvv = analytics.principal_vs_value(b.cash_ledger(), b.fct_cash(), _valuation(b), b.params.valuation_date)
+    return analytics.contribution_projection(pvv, b.cash_ledger(), b.params.valuation_date)
+
+
+def money_weighted_return(spark, root):
+    b = _b(spark, root)
+    return analytics.money_weighted_return(b.cash_ledger(), _valuation(b), b.params.valuation_date)
+
+
+def cutoff_period_totals(spark, root):
+    return analytics.cutoff_period_totals(_b(spark, root).fct_transactions())
+
+
+def cash_balance_reconciliation(spark, root):
+    b = _b(spark, root)
+    lines = b.bronze(fm.PLATFORM_CASH).join(b.current(fm.PLATFORM_CASH).select("file_id"), "file_id", "left_semi")
+    with_no = lines.join(b.table(fm.PLATFORM_CASH.lines).select("line_id", "line_no").distinct(), "line_id")
+    return analytics.cash_balance_reconciliation(with_no)
+
+
+def dividend_income(spark, root):
+    return analytics.dividend_income(_b(spark, root).cash_ledger())
+
+
+def fee_totals(spark, root):
+    return analytics.fee_totals(_b(spark, root).cash_ledger())
+
+
+def price_gaps(spark, root):
+    return analytics.price_gaps(_b(spark, root).fct_quotes())
+
+
+def approx_distinct_holders(spark, root):
+    return analytics.approx_distinct_holders(_b(spark, root).fct_transactions())
+
+
+def approx_amount_quantiles(spark, root):
+    return analytics.approx_amount_quantiles(_b(spark, root).fct_transactions())
+
+
+def tax_year_contributions(spark, root):
+    b = _b(spark, root)
+    return analytics.tax_year_contributions(b.cash_ledger(), b.stage_wrappers())
+
+
+def split_reconciliation(spark, root):
+    b = _b(spark, root)
+    return analytics.split_reconciliation(b.stage_workplace_cash(), b.contribution_split())
+
+
+# -- matching extras ------------------------------------------------------------------------------
+def approx_name_matching(spark, root):
+    b = _b(spark, root)
+    return _matching.approx_best_match(b.local_names(), b.keyed_assets(), b.params.match_threshold)
+
+
+def fund_name_clusters(spark, root):
+    return _matching.fund_name_clusters(_b(spark, root).local_names())
+
+
+def unmatched_names(spark, root):
+    b = _b(spark, root)
+    return _matching.unmatched_names(b.local_names(), b.best_match(), b.trade_ledger(), b.keyed_assets())
+
+
+def name_map_full_rebuild(spark, root):
+    """Every local name with its current best asset, ignoring any stored map."""
+    return _b(spark, root).best_match()
+
+
+# -- batch plans -----------------------------------------------------------------------------------
+
+
+def statement_batch_build(spark, root, warehouse: str | None = None, batch: int | None = None):
+    """One whole batch from landed files to the published star schema; returns the daily totals."""
+    wh = warehouse or _batch.scratch_warehouse(spark)
+    return _batch.run_batch(spark, Landed(spark, root), wh, batch)
+
+
+def batch_restart(spark, root, warehouse: str | None = None, batch: int | None = None):
+    """Rerun a batch in a warehouse where an earlier run stopped; the end state equals a clean run.
+
+    Without a warehouse, a run is stopped after its name-map step and then restarted, which
+    exercises the resume path end to end.
+    """
+    landed = Landed(spark, root)
+    if warehouse is None:
+        warehouse = _batch.scratch_warehouse(spark)
+        try:
+            _batch.run_batch(spark, landed, warehouse, batch, stop_after="name_map")
+        except _batch.StoppedRun:
+            pass
+    return _batch.run_batch(spark, landed, warehouse, batch)
+
+
+def name_map_update(spark, root, warehouse: str | None = None, batch: int | None = None):
+    """The persistent fund-name map after this batch's append."""
+    wh = warehouse or _batch.scratch_warehouse(spark)
+    _batch.run_batch(spark, Landed(spark, root), wh, batch)
+    return _batch.Warehouse(spark, wh).read("name_map").drop("batch_id")
+
+
+def event_category_update(spark, root, warehouse: str | None = None, batch: int | None = None):
+    """The persistent event-category table after this batch's append."""
+    wh = warehouse or _batch.scratch_warehouse(spark)
+    _batch.run_batch(spark, Landed(spark, root), wh, batch)
+    return _batch.Warehouse(spark, wh).read("event_categories").drop("batch_id")
+
+
+def gold_export(spark, root, warehouse: str | None = None, batch: int | None = None):
+    """Rows written per published mart."""
+    wh = warehouse or _batch.scratch_warehouse(spark)
+    _batch.run_batch(spark, Landed(spark, root), wh, batch)
+    return _batch.export_report(_batch.Warehouse(spark, wh))
+
+
+def raw_archive(spark, root, warehouse: str | None = None, batch: int | None = None):
+    """Archived files of every published batch, with their distinct line counts."""
+    wh = warehouse or _batch.scratch_warehouse(spark)
+    _batch.run_batch(spark, Landed(spark, root), wh, batch)
+    return _batch.archived_files(_batch.Warehouse(spark, wh))

@@ -36,25 +36,45 @@ def header_columns(header: Column) -> Column:
         F.regexp_replace(p, r'^"(.*)"$', "$1"), '""', '"'))
 
 
+def _hits(formats: tuple[Format, ...]):
+    """Indexes of the contracts whose file-name pattern the file name fits.
+
+    Each pattern is a literal regex, compiled once per task; no join is needed.
+    """
+    hits = F.array(*[F.when(F.col("file_name").rlike(glob_to_regex(f.pattern)), F.lit(i))
+                     for i, f in enumerate(formats)])
+    return F.filter(hits, lambda x: x.isNotNull())
+
+
+def _lookup(values) -> Column:
+    return F.array(*[F.lit(v) for v in values])
+
+
+def _required(formats) -> Column:
+    return F.array(*[F.array(*[F.lit(c) for c in f.required]) for f in formats])
+
+
 def check_contracts(landed_files: DataFrame, formats: tuple[Format, ...] = FORMATS) -> DataFrame:
     """One row per (file, matching contract); unmatched files get one NO_CONTRACT row.
 
-    The contract list has one row per format, so it is broadcast and the pattern join never
-    shuffles the file table.
+    A projection and an ``explode_outer`` only: the contract list is a literal of the plan.
     """
-    spark = landed_files.sparkSession
-    contracts = F.broadcast(contracts_frame(spark, formats))
-    files = landed_files.select("file_id", "file_name", header_columns(F.col("header_line")).alias("actual"))
-    joined = files.join(contracts, F.regexp_like(F.col("file_name"), F.col("pattern_regex")), "left")
-    missing = F.array_sort(F.array_except(F.col("required"), F.col("actual")))
-    return joined.select(
-        "file_id", "file_name", "contract",
-        F.when(F.col("contract").isNull(), F.lit("NO_CONTRACT"))
+    files = landed_files.select(
+        "file_id", "file_name", header_columns(F.col("header_line")).alias("actual"),
+        F.explode_outer(_hits(formats)).alias("contract_order"))
+    pos = F.col("contract_order") + 1
+    required = F.element_at(_required(formats), pos)
+    missing = F.array_sort(F.array_except(required, F.col("actual")))
+    return files.select(
+        "file_id", "file_name",
+        F.element_at(_lookup([f.contract for f in formats]), pos).alias("contract"),
+        F.when(F.col("contract_order").isNull(), F.lit("NO_CONTRACT"))
          .when(F.size(missing) == 0, F.lit("PASS"))
          .otherwise(F.lit("VIOLATION")).alias("status"),
-        F.when(F.col("contract").isNull(), F.array().cast("array<string>"))
+        F.when(F.col("contract_order").isNull(), F.array().cast("array<string>"))
          .otherwise(missing).alias("missing"),
-        "format_key", "contract_order",
+        F.element_at(_lookup([f.key for f in formats]), pos).alias("format_key"),
+        "contract_order",
     )
 
 
@@ -62,14 +82,15 @@ def file_formats(landed_files: DataFrame, formats: tuple[Format, ...] = FORMATS)
     """One row per landed file with its format and whether its header passes.
 
     A file fitting several patterns takes the first format in contract order and passes only if
-    every matching contract passes.
+    every matching contract passes. A projection of the file table: no join, no shuffle.
     """
-    checked = check_contracts(landed_files, formats)
-    per_file = checked.groupBy("file_id").agg(
-        F.min(F.struct("contract_order", "format_key")).getField("format_key").alias("format_key"),
-        F.min(F.when(F.col("status") == "PASS", 1).otherwise(0)).alias("_ok"),
+    hits = _hits(formats)
+    actual = header_columns(F.col("header_line"))
+    req = _required(formats)
+    ok = F.forall(hits, lambda i: F.size(F.array_except(F.element_at(req, i + 1), actual)) == 0)
+    first = F.array_min(hits)
+    return landed_files.select(
+        "file_id", "file_name", "batch_id", "account_id", "landed_at",
+        F.element_at(_lookup([f.key for f in formats]), first + 1).alias("format_key"),
+        ((F.size(hits) > 0) & ok).alias("contract_ok"),
     )
-    return landed_files.select("file_id", "file_name", "batch_id", "account_id", "landed_at") \
-        .join(per_file, "file_id", "left") \
-        .withColumn("contract_ok", F.coalesce(F.col("_ok") == 1, F.lit(False))) \
-        .drop("_ok")

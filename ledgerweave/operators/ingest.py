@@ -26,7 +26,10 @@ def typed_lines(lines: DataFrame, files: DataFrame, fmt: Format) -> DataFrame:
     counted on kept lines only.
     """
     own = files.where(F.col("format_key") == fmt.key).select("file_id", "account_id")
-    base = lines.join(own, "file_id")
+    # Replayed lines are identical rows, so a hash distinct over the raw columns removes them
+    # exactly (and, unlike dropDuplicates on text columns, stays a hash aggregate).
+    raw = lines.select("line_id", "file_id", *[f.source for f in fmt.fields if f.kind != "skip"]).distinct()
+    base = raw.join(own, "file_id")
     guarded = F.col(fmt.guard).isNull()
     cols = [F.col("line_id"), F.col("file_id"), F.col("account_id"), guarded.alias("_guarded")]
     flags: dict[str, list] = {r: [] for r in KIND_REASON.values()}
@@ -41,7 +44,7 @@ def typed_lines(lines: DataFrame, files: DataFrame, fmt: Format) -> DataFrame:
     for reason, conds in flags.items():
         any_failed = reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
         cols.append((~guarded & any_failed).alias(_ERR + reason))
-    return base.select(*cols).dropDuplicates(["line_id"])
+    return base.select(*cols)
 
 
 def file_stats(typed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,15 +44,21 @@ def _parallelism(spark) -> int:
 
 
 def score_text_pairs(left: DataFrame, right: DataFrame, threshold: float = THRESHOLD,
-                     block: int = BLOCK, exclude_self: bool = False) -> DataFrame:
-    """All (left_text, right_text, match_score) with a rounded score above ``threshold``.
+                     block: int = BLOCK, exclude_self: bool = False, inclusive: bool = False,
+                     best_only: bool = False) -> DataFrame:
+    """All (left_text, right_text, match_score) with a rounded score above ``threshold``
+    (at least ``threshold`` when ``inclusive``).
 
-    ``left`` and ``right`` are one-column DataFrames of distinct, non-null texts. With
-    ``exclude_self`` only pairs with left_text < right_text are returned (a self-join).
+    ``left`` and ``right`` are one-column DataFrames of texts. With ``exclude_self`` only pairs
+    with left_text < right_text are returned (a self-join). With ``best_only`` each task keeps
+    only its best pair per left text, and the result is the best score per left text (ties keep
+    every tied right text).
     """
     spark = left.sparkSession
-    lt = left.toDF("text").where(F.col("text").isNotNull()).distinct()
-    rt = right.toDF("text").where(F.col("text").isNotNull()).distinct()
+    # The distinct text lists are small next to the feeds they come from; checkpointing them
+    # to the shared folder computes their lineage once for both the block sizing and the join.
+    lt = left.toDF("text").where(F.col("text").isNotNull()).distinct().checkpoint()
+    rt = right.toDF("text").where(F.col("text").isNotNull()).distinct().checkpoint()
     n_left = lt.count()
     n_right = rt.count()
     if n_left == 0 or n_right == 0:
@@ -75,7 +81,8 @@ def score_text_pairs(left: DataFrame, right: DataFrame, threshold: float = THRES
             return _empty_scores()
         a = lpdf["text"].tolist()
         b = rpdf["text"].tolist()
-        i, j, s = jaro_winkler_cross(a, b, threshold)
+        floor = threshold - 1e-9 if inclusive else threshold
+        i, j, s = jaro_winkler_cross(a, b, floor)
         if len(i) == 0:
             return _empty_scores()
         out = pd.DataFrame({"left_text": pd.Series([a[k] for k in i], dtype=object),
@@ -83,11 +90,18 @@ def score_text_pairs(left: DataFrame, right: DataFrame, threshold: float = THRES
                             "match_score": pd.Series(s, dtype="float64")})
         if exclude_self:
             out = out[out["left_text"] < out["right_text"]]
+        if best_only and len(out):
+            out = out[out["match_score"] == out.groupby("left_text")["match_score"].transform("max")]
         return out
 
     pairs = lrep.groupBy("lb", "rb").cogroup(rrep.groupBy("lb", "rb")).applyInPandas(score, _SCORE_SCHEMA)
     rounded = pairs.withColumn("match_score", F.round("match_score", SCORE_DIGITS))
-    return rounded.where(F.col("match_score") > threshold)
+    kept = rounded.where(F.col("match_score") >= threshold) if inclusive \
+        else rounded.where(F.col("match_score") > threshold)
+    if best_only:
+        top = kept.groupBy("left_text").agg(F.max("match_score").alias("match_score"))
+        kept = kept.join(top, ["left_text", "match_score"])
+    return kept
 
 
 def similarity_join(names: DataFrame, assets: DataFrame, threshold: float = THRESHOLD,
@@ -148,3 +162,101 @@ def resolve_assets(trades: DataFrame, name_map: DataFrame) -> DataFrame:
     keyed = trades.withColumn("asset_local_name_id", local_name_id())
     m = name_map.select("asset_local_name_id", "asset_id")
     return keyed.join(m, "asset_local_name_id", "left")
+
+
+# -- approximate matching ------------------------------------------------------------------------
+RARE_TOKENS = 3
+
+
+def _tokens(col: str):
+    return F.explode(F.array_distinct(F.filter(F.split(F.col(col), " "), lambda t: t != "")))
+
+
+@F.pandas_udf(T.DoubleType())
+def _jw(a: pd.Series, b: pd.Series) -> pd.Series:
+    from ..functions.similarity import jaro_winkler_pairs
+    return pd.Series(jaro_winkler_pairs(a.tolist(), b.tolist()), dtype="float64")
+
+
+def approx_best_match(names: DataFrame, assets: DataFrame, threshold: float = THRESHOLD,
+                      rare_tokens: int = RARE_TOKENS) -> DataFrame:
+    """Best asset per local name, scoring only candidates that share a rare word.
+
+    Exact names settle by equi-join. For the rest, each name keeps its ``rare_tokens`` words
+    that are rarest among asset names (words no asset has are skipped); candidates are the
+    assets containing one of them. Each candidate gets its exact score, so every returned
+    pair is real; a name whose best asset shares none of its rare words may get a lesser
+    asset or none. Pair count grows with the candidates, not with names times assets.
+    """
+    named = names.where(F.col("asset_local_name_txt").isNotNull())
+    asset_names = assets.select("asset_id", "asset_name_txt").where(F.col("asset_name_txt").isNotNull())
+    exact = named.join(asset_names, named["asset_local_name_txt"] == asset_names["asset_name_txt"]) \
+        .select(*NAME_COLUMNS, "asset_id", "asset_name_txt", F.lit(1.0).alias("match_score"))
+    rest = named.join(exact.select("asset_local_name_txt").distinct(), "asset_local_name_txt", "left_anti")
+    texts = rest.select("asset_local_name_txt").distinct()
+    a_tok = asset_names.select("asset_name_txt").distinct().select("asset_name_txt", _tokens("asset_name_txt").alias("tok"))
+    freq = a_tok.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
+    n_tok = texts.select("asset_local_name_txt", _tokens("asset_local_name_txt").alias("tok")).join(freq, "tok")
+    w = Window.partitionBy("asset_local_name_txt").orderBy("df", "tok")
+    rare = n_tok.withColumn("r", F.row_number().over(w)).where(F.col("r") <= rare_tokens)
+    cand = rare.join(a_tok, "tok").select("asset_local_name_txt", "asset_name_txt").distinct()
+    scored = cand.withColumn("match_score", F.round(_jw("asset_local_name_txt", "asset_name_txt"), SCORE_DIGITS)) \
+        .where(F.col("match_score") > threshold)
+    fuzzy = rest.join(scored, "asset_local_name_txt").join(asset_names, "asset_name_txt").select(*MAP_COLUMNS)
+    return best_per_name(exact.unionByName(fuzzy)).select(*MAP_COLUMNS)
+
+
+# -- name clusters ----------------------------------------------------------------------------------
+CLUSTER_THRESHOLD = 0.92
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Smallest-label propagation: (node, label) with label the smallest node of its component.
+
+    Each round is a join and a min-aggregate; the labels are checkpointed to the shared
+    checkpoint folder every round so the lineage stays one round long, and the loop stops when
+    no label changes (at most the component diameter).
+    """
+    und = edges.select(F.col("src"), F.col("dst")).unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
+    for _ in range(max_rounds):
+        pushed = und.join(labels, und["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
+        new = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        changed = new.alias("n").join(labels.alias("o"), "node") \
+            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
+        labels = new
+        if changed == 0:
+            break
+    return labels
+
+
+def fund_name_clusters(names: DataFrame, threshold: float = CLUSTER_THRESHOLD, block: int = BLOCK) -> DataFrame:
+    """Groups of local-name spellings linked (transitively) by a score of at least ``threshold``."""
+    nodes = names.where(F.col("asset_local_name_txt").isNotNull()).select(
+        F.col("asset_local_name_txt").alias("node")).distinct()
+    links = score_text_pairs(nodes, nodes, threshold, block, exclude_self=True, inclusive=True)
+    edges = links.select(F.col("left_text").alias("src"), F.col("right_text").alias("dst"))
+    labels = connected_components(nodes, edges)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "label").select(F.col("node").alias("asset_local_name_txt"),
+                                              F.col("label").alias("cluster_name"), "cluster_size")
+
+
+def unmatched_names(names: DataFrame, name_map: DataFrame, trades: DataFrame, assets: DataFrame,
+                    block: int = BLOCK) -> DataFrame:
+    """Local names with no mapped asset, their trade volume and their closest asset score."""
+    keys = ["asset_local_name_txt", "company_number_key", "company_number_system_cd"]
+    missing = names.join(name_map.select("asset_local_name_id"), "asset_local_name_id", "left_anti")
+    volume = trades.groupBy(*keys).agg(F.count(F.lit(1)).alias("trades"),
+                                       F.sum(F.col("extended_transaction_amount_gbp_num").cast("decimal(28,8)"))
+                                       .cast("decimal(38,8)").alias("amount_gbp"))
+    asset_names = assets.select("asset_name_txt").where(F.col("asset_name_txt").isNotNull())
+    closest = score_text_pairs(missing.select("asset_local_name_txt"), asset_names, -1.0, block,
+                               inclusive=True, best_only=True) \
+        .groupBy("left_text").agg(F.max("match_score").alias("closest_score"),
+                                  F.min("right_text").alias("closest_asset_name"))
+    return missing.join(volume, keys, "left") \
+        .join(closest, missing["asset_local_name_txt"] == closest["left_text"], "left") \
+        .select("asset_local_name_id", *keys, F.coalesce("trades", F.lit(0)).alias("trades"), "amount_gbp",
+                "closest_score", "closest_asset_name")

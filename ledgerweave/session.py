@@ -23,6 +23,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledge
     """A local session for development and tests (UI off, checkpoint folder set if unset)."""
     b = SparkSession.builder.master(f"local[{cores}]").appName(app) \
         .config("spark.ui.enabled", "false") \
+        .config("spark.ui.showConsoleProgress", "false") \
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions)) \
         .config("spark.driver.memory", os.environ.get("LEDGERWEAVE_DRIVER_MEMORY", "8g"))
     for k, v in RECOMMENDED_CONF.items():
