@@ -68,10 +68,11 @@ def score_text_pairs(left: DataFrame, right: DataFrame, threshold: float = THRES
     left_blocks = max(math.ceil(n_left / block), min(n_left, math.ceil(2 * par / right_blocks)))
     groups = left_blocks * right_blocks
     parts = max(1, min(groups, 4 * par))
-    lrep = lt.select(F.pmod(F.xxhash64("text"), F.lit(left_blocks)).alias("lb"),
+    # Block ids are ints on both sides: the two sides of a cogroup must hash identical types.
+    lrep = lt.select(F.pmod(F.xxhash64("text"), F.lit(left_blocks)).cast("int").alias("lb"),
                      F.explode(F.sequence(F.lit(0), F.lit(right_blocks - 1))).alias("rb"), "text")
     rrep = rt.select(F.explode(F.sequence(F.lit(0), F.lit(left_blocks - 1))).alias("lb"),
-                     F.pmod(F.xxhash64("text"), F.lit(right_blocks)).alias("rb"), "text")
+                     F.pmod(F.xxhash64("text"), F.lit(right_blocks)).cast("int").alias("rb"), "text")
     # Explicit partition counts keep every block pair its own task even on small inputs.
     lrep = lrep.repartition(parts, "lb", "rb")
     rrep = rrep.repartition(parts, "lb", "rb")

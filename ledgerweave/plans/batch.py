@@ -281,7 +281,8 @@ def archive_batch(wh: Warehouse, landed: Landed, b: int) -> None:
 
 
 def archived_files(wh: Warehouse) -> DataFrame:
-    return wh.read("archive_files").select("batch_id", "file_id", "file_name", "lines")
+    return wh.read("archive_files").select(F.col("batch_id").cast("long").alias("batch_id"), "file_id",
+                                           "file_name", "lines")
 
 
 def scratch_warehouse(spark: SparkSession) -> str:

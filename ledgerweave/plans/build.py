@@ -34,8 +34,12 @@ class Build:
     """Memoised stages over one set of landed tables."""
 
     def __init__(self, landed: Landed, params: Params | None = None,
-                 name_map: DataFrame | None = None, event_table: DataFrame | None = None):
+                 name_map: DataFrame | None = None, event_table: DataFrame | None = None,
+                 materialize: bool = True):
         self.landed = landed
+        # Checkpoint the few stages many others read (file status, ledgers, name map) to the
+        # shared checkpoint folder, so their lineage is computed once per build.
+        self.materialize = materialize
         self.spark: SparkSession = landed.spark
         self.params = params or Params()
         self._memo: dict = {}
@@ -52,6 +56,13 @@ class Build:
             self._memo[key] = fn()
         return self._memo[key]
 
+    def _shared(self, key, fn):
+        """Like ``_m`` for a stage read by many later stages: checkpointed when materialising."""
+        def make():
+            df = fn()
+            return df.checkpoint() if self.materialize else df
+        return self._m(key, make)
+
     def table(self, name: str) -> DataFrame:
         return self.landed.table(name)
 
@@ -82,7 +93,7 @@ class Build:
             if tuple(fmts) != fm.FORMATS:
                 files = files.where(F.col("format_key").isin([f.key for f in fmts]))
             return ingest.file_status(files, stats)
-        return self._m(("status", tuple(f.key for f in fmts)), make)
+        return self._shared(("status", tuple(f.key for f in fmts)), make)
 
     def bronze(self, fmt: fm.Format) -> DataFrame:
         return self._m(("bronze", fmt.key), lambda: ingest.bronze(self.typed(fmt), self.status((fmt,)), fmt))
@@ -179,11 +190,11 @@ class Build:
 
     # -- ledgers -------------------------------------------------------------------------
     def trade_ledger(self):
-        return self._m("trade_ledger", lambda: ledger.trade_ledger(
+        return self._shared("trade_ledger", lambda: ledger.trade_ledger(
             self.share_plan_trades(), self.workplace_trades(), self.platform_trades()))
 
     def cash_ledger(self):
-        return self._m("cash_ledger", lambda: ledger.cash_ledger(
+        return self._shared("cash_ledger", lambda: ledger.cash_ledger(
             self.share_plan_cash(), self.contribution_split(), self.isa_cash(), self.pension_cash()))
 
     def local_names(self):
@@ -209,7 +220,7 @@ class Build:
             self.local_names(), self.keyed_assets(), self.params.match_threshold))
 
     def best_match(self):
-        return self._m("best_match", lambda: matching.best_match(
+        return self._shared("best_match", lambda: matching.best_match(
             self.local_names(), self.keyed_assets(), self.params.match_threshold))
 
     def new_name_mappings(self):

@@ -22,6 +22,7 @@ RECOMMENDED_CONF = {
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledgerweave") -> SparkSession:
     """A local session for development and tests (UI off, checkpoint folder set if unset)."""
     b = SparkSession.builder.master(f"local[{cores}]").appName(app) \
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerweave-ckpt-")) \
         .config("spark.ui.enabled", "false") \
         .config("spark.ui.showConsoleProgress", "false") \
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions)) \
@@ -40,9 +41,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory); a job never
     picks a machine-local folder on its own.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return d.rstrip("/")
@@ -53,6 +52,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
         d = tempfile.mkdtemp(prefix="ledgerweave-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
+    return spark.sparkContext.getCheckpointDir() or d
