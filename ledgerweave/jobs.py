@@ -13,6 +13,7 @@ from .plans import batch as _batch
 from .plans import suite as _suite
 from .plans.build import Build
 from .sources.landed import Landed
+from .streaming import statements as _streams
 
 
 def _b(spark: SparkSession, root: str) -> Build:
@@ -434,3 +435,19 @@ def raw_archive(spark, root, warehouse: str | None = None, batch: int | None = N
     wh = warehouse or _batch.scratch_warehouse(spark)
     _batch.run_batch(spark, Landed(spark, root), wh, batch)
     return _batch.archived_files(_batch.Warehouse(spark, wh))
+
+
+# -- streaming -------------------------------------------------------------------------------------
+def streaming_trade_ledger(spark, root):
+    """Trade fact kept current by a stream over the landed trade lines."""
+    return _streams.streaming_trade_ledger(spark, root)
+
+
+def streaming_daily_totals(spark, root):
+    """Daily totals kept current by a stream over the landed trade lines."""
+    return _streams.streaming_daily_totals(spark, root)
+
+
+def streaming_latest_prices(spark, root):
+    """Latest price per asset kept current by a stream over landed quote lines."""
+    return _streams.streaming_latest_prices(spark, root)
