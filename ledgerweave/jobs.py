@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import formats as fm
-from .operators import analytics, quality
+from .operators import analytics, quality, textmodel
 from .operators import matching as _matching
 from .plans import batch as _batch
 from .plans import suite as _suite
@@ -451,3 +451,12 @@ def streaming_daily_totals(spark, root):
 def streaming_latest_prices(spark, root):
     """Latest price per asset kept current by a stream over landed quote lines."""
     return _streams.streaming_latest_prices(spark, root)
+
+
+# -- text model ------------------------------------------------------------------------------------
+def transfer_subtype_model(spark, root):
+    """Suggested subtypes for unclassified platform cash lines from a model trained on the
+    keyword-classified lines."""
+    b = _b(spark, root)
+    labelled = textmodel.cash_details(b.stage_platform_cash(), b.isa_cash(), b.pension_cash())
+    return textmodel.transfer_subtype_model(labelled)
