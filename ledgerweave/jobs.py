@@ -323,6 +323,13 @@ def money_weighted_return(spark, root):
     return analytics.money_weighted_return(b.cash_ledger(), _valuation(b), b.params.valuation_date)
 
 
+def time_weighted_return(spark, root):
+    """Chained sub-period returns between external cash flows per customer and account kind."""
+    b = _b(spark, root)
+    return analytics.time_weighted_return(b.cash_ledger(), b.fct_transactions(), b.fct_quotes(),
+                                          b.params.valuation_date)
+
+
 def cutoff_period_totals(spark, root):
     return analytics.cutoff_period_totals(_b(spark, root).fct_transactions())
 
