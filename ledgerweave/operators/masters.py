@@ -21,7 +21,7 @@ NATURAL_KEYS = {
     "wrappers": ("wrapper_key",),
     "quotes": ("quotation_date", "isin"),
 }
-ENTITY_NAMES = {"assets": "asset", "companies": "company", "customers": "customer", "wrappers": "wrapper"}
+ENTITY_NAMES = {"assets": "assets", "companies": "companies", "customers": "customers", "wrappers": "wrappers"}
 
 
 def _key_expr(col: str) -> F.Column:
