@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..formats import FORMATS, KIND_REASON, REASONS, Format
 from ..functions.convert import CONVERTERS
+from .sizing import broadcast_if_small
 
 _ERR = "_err_"
 
@@ -29,7 +30,7 @@ def typed_lines(lines: DataFrame, files: DataFrame, fmt: Format) -> DataFrame:
     # Replayed lines are identical rows, so a hash distinct over the raw columns removes them
     # exactly (and, unlike dropDuplicates on text columns, stays a hash aggregate).
     raw = lines.select("line_id", "file_id", *[f.source for f in fmt.fields if f.kind != "skip"]).distinct()
-    base = raw.join(own, "file_id")
+    base = raw.join(broadcast_if_small(own), "file_id")
     guarded = F.col(fmt.guard).isNull()
     cols = [F.col("line_id"), F.col("file_id"), F.col("account_id"), guarded.alias("_guarded")]
     flags: dict[str, list] = {r: [] for r in KIND_REASON.values()}

@@ -156,12 +156,13 @@ def resolve_assets(trades: DataFrame, name_map: DataFrame) -> DataFrame:
     """Every ledger trade with its matched asset_id (null when unmapped); row count unchanged.
 
     The map has one row per asset_local_name_id, so the left join cannot duplicate trades.
-    Hot fund names are handled by adaptive skew-join splitting, or by a broadcast of the map
-    when its runtime size is small.
+    The map is broadcast when its row count is under the broadcast limit, so a hot fund name
+    costs nothing extra; above it the shuffle join relies on adaptive skew-join splitting.
     """
     from .ledger import local_name_id
+    from .sizing import broadcast_if_small
     keyed = trades.withColumn("asset_local_name_id", local_name_id())
-    m = name_map.select("asset_local_name_id", "asset_id")
+    m = broadcast_if_small(name_map.select("asset_local_name_id", "asset_id"))
     return keyed.join(m, "asset_local_name_id", "left")
 
 

@@ -20,6 +20,7 @@ after any interruption, replaces exactly its own rows: the end state equals one
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
 
@@ -108,6 +109,23 @@ class Warehouse:
         return self.read(name).where(F.col("batch_id") != batch)
 
 
+# Independent writes of a step are submitted as concurrent Spark jobs from this many threads,
+# so small tables do not leave the cluster idle between jobs.
+WRITE_THREADS = 4
+
+
+def _parallel(tasks) -> None:
+    """Run independent write tasks as concurrent Spark jobs; re-raise the first failure."""
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        for t in tasks:
+            t()
+        return
+    with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, len(tasks))) as pool:
+        for f in [pool.submit(t) for t in tasks]:
+            f.result()
+
+
 def _last_batch(landed: Landed) -> int:
     return int(landed.table("landed_files").agg(F.max("batch_id")).first()[0])
 
@@ -169,12 +187,12 @@ def _load(wh: Warehouse, build: Build, b: int) -> None:
     status = build.status()
     wh.replace_dir(status, "silver/file_status")
     status = wh.read("silver/file_status")
-    wh.replace_dir(build.contract_check(), f"reports/contract_check/batch_id={b}")
-    wh.replace_dir(ingest.load_report(status), f"reports/load/batch_id={b}")
-    wh.replace_dir(ingest.quarantine(status), f"reports/quarantine/batch_id={b}")
+    tasks = [lambda: wh.replace_dir(build.contract_check(), f"reports/contract_check/batch_id={b}"),
+             lambda: wh.replace_dir(ingest.load_report(status), f"reports/load/batch_id={b}"),
+             lambda: wh.replace_dir(ingest.quarantine(status), f"reports/quarantine/batch_id={b}")]
     for fmt in fm.FORMATS:
-        typed = build.typed(fmt)
-        wh.replace_dir(ingest.bronze(typed, status, fmt), f"bronze/{fmt.key}")
+        tasks.append(lambda fmt=fmt: wh.replace_dir(ingest.bronze(build.typed(fmt), status, fmt), f"bronze/{fmt.key}"))
+    _parallel(tasks)
 
 
 def _bronze_build(wh: Warehouse, landed: Landed, p: Params) -> Build:
@@ -192,8 +210,8 @@ SILVER = ("stage_assets", "stage_companies", "stage_customers", "stage_wrappers"
 
 
 def _silver(wh: Warehouse, build: Build) -> None:
-    for name in SILVER:
-        wh.replace_dir(getattr(build, name)(), f"silver/{name}")
+    frames = {name: getattr(build, name)() for name in SILVER}
+    _parallel([lambda n=n, df=df: wh.replace_dir(df, f"silver/{n}") for n, df in frames.items()])
 
 
 def _silver_build(wh: Warehouse, landed: Landed, p: Params) -> Build:
@@ -214,12 +232,14 @@ def _quality(wh: Warehouse, build: Build, b: int) -> None:
 def export_marts(wh: Warehouse, build: Build) -> DataFrame:
     """Write the ten marts, each replacing its previous copy; facts split by year."""
     frames = mart_frames(build)
-    for name, df in frames.items():
+
+    def write(name, df):
         key = YEAR_SPLIT.get(name)
         if key:
             wh.replace_dir(df.withColumn("year", (F.col(key) / 10000).cast("int")), f"gold/{name}", ["year"])
         else:
             wh.replace_dir(df, f"gold/{name}")
+    _parallel([lambda n=n, df=df: write(n, df) for n, df in frames.items()])
     return export_report(wh)
 
 
