@@ -22,6 +22,8 @@ BONUS_THRESHOLD = 0.7
 PREFIX_SCALE = 0.1
 MAX_PREFIX = 4
 SCORE_DIGITS = 9
+# Scores equal after rounding to SCORE_DIGITS places may differ by up to half a unit there.
+_TIE = 1e-9
 # Pairs scored per numpy step; bounds the temporary arrays to a few megabytes.
 _SLICE = 16384
 
@@ -139,6 +141,73 @@ def jaro_winkler_cross(a_values, b_values, threshold: float):
     return np.concatenate(res_i), np.concatenate(res_j), np.concatenate(res_s)
 
 
+def upper_bound_matrix(a_blobs: list[bytes], b_blobs: list[bytes]) -> np.ndarray:
+    """An upper bound of the score of every (a, b) pair, far cheaper than the score.
+
+    The match count m is at most c, the size of the byte-multiset intersection, and the
+    score rises with m and with the common prefix p (capped at 4), so
+    jaro <= (c/|a| + c/|b| + 1) / 3 and score <= jaro + p * 0.1 * (1 - jaro) when jaro > 0.7.
+    """
+    alphabet = sorted(set(b"".join(a_blobs)) | set(b"".join(b_blobs))) or [0]
+    index = {ch: k for k, ch in enumerate(alphabet)}
+
+    def hist(blobs):
+        h = np.zeros((len(blobs), len(alphabet)), dtype=np.int16)
+        for i, x in enumerate(blobs):
+            for ch in x:
+                h[i, index[ch]] += 1
+        return h
+
+    ha, hb = hist(a_blobs), hist(b_blobs)
+    la = np.array([len(x) for x in a_blobs], dtype=np.float64)[:, None]
+    lb = np.array([len(x) for x in b_blobs], dtype=np.float64)[None, :]
+    c = np.minimum(ha[:, None, :], hb[None, :, :]).sum(axis=2).astype(np.float64)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        jaro = np.where(c > 0, (c / la + c / lb + 1.0) / 3.0, 0.0)
+    pa = np.full((len(a_blobs), MAX_PREFIX), -1, dtype=np.int16)
+    pb = np.full((len(b_blobs), MAX_PREFIX), -2, dtype=np.int16)
+    for i, x in enumerate(a_blobs):
+        pa[i, : min(len(x), MAX_PREFIX)] = list(x[:MAX_PREFIX])
+    for j, y in enumerate(b_blobs):
+        pb[j, : min(len(y), MAX_PREFIX)] = list(y[:MAX_PREFIX])
+    same = np.ones((len(a_blobs), len(b_blobs)), dtype=bool)
+    prefix = np.zeros((len(a_blobs), len(b_blobs)))
+    for k in range(MAX_PREFIX):
+        same &= pa[:, None, k] == pb[None, :, k]
+        prefix += same
+    return np.where(jaro > BONUS_THRESHOLD, jaro + prefix * PREFIX_SCALE * (1.0 - jaro), jaro)
+
+
+def best_above_floor(a_values, floors, b_values):
+    """For each a with a floor, the (i, j, score) pairs scoring at least its floor, scoring only
+    pairs whose upper bound reaches the floor; returns every pair tied for a's best."""
+    a = _encode(a_values)
+    b = _encode(b_values)
+    ai = [i for i, x in enumerate(a) if x is not None]
+    bj = [j for j, y in enumerate(b) if y is not None]
+    if not ai or not bj:
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    ub = upper_bound_matrix([a[i] for i in ai], [b[j] for j in bj])
+    fl = np.asarray([floors[i] for i in ai], dtype=np.float64)[:, None]
+    pi, pj = np.nonzero(ub >= fl - _TIE)
+    if len(pi) == 0:
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    A, la = _pad([a[ai[i]] for i in pi], -1)
+    B, lb = _pad([b[bj[j]] for j in pj], -2)
+    score = np.empty(len(pi))
+    for s in range(0, len(pi), _SLICE):
+        score[s : s + _SLICE] = _score_padded(A[s : s + _SLICE], la[s : s + _SLICE],
+                                              B[s : s + _SLICE], lb[s : s + _SLICE])
+    keep = score >= fl[pi, 0] - _TIE
+    pi, pj, score = pi[keep], pj[keep], score[keep]
+    if len(pi) == 0:
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    best = np.full(len(ai), -np.inf)
+    np.maximum.at(best, pi, score)
+    top = score >= best[pi] - _TIE
+    return np.asarray(ai)[pi[top]], np.asarray(bj)[pj[top]], score[top]
+
+
 @F.pandas_udf(T.DoubleType())
 def jaro_winkler(a: pd.Series, b: pd.Series) -> pd.Series:
     """Spark column function: Jaro-Winkler similarity of two string columns (null gives null)."""

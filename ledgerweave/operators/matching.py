@@ -180,31 +180,82 @@ def _jw(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(jaro_winkler_pairs(a.tolist(), b.tolist()), dtype="float64")
 
 
+def _rare_word_floor(texts: DataFrame, asset_names: DataFrame, threshold: float,
+                     rare_tokens: int) -> DataFrame:
+    """Per name text, the best score among assets sharing one of its rarest words (a floor
+    for its true best), or the threshold when none shares one."""
+    a_tok = asset_names.select("asset_name_txt").distinct() \
+        .select("asset_name_txt", _tokens("asset_name_txt").alias("tok"))
+    freq = a_tok.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
+    n_tok = texts.select("asset_local_name_txt", _tokens("asset_local_name_txt").alias("tok")).join(freq, "tok")
+    w = Window.partitionBy("asset_local_name_txt").orderBy("df", "tok")
+    rare = n_tok.withColumn("r", F.row_number().over(w)).where(F.col("r") <= rare_tokens)
+    cand = rare.join(a_tok, "tok").select("asset_local_name_txt", "asset_name_txt").distinct()
+    scored = cand.withColumn("s", F.round(_jw("asset_local_name_txt", "asset_name_txt"), SCORE_DIGITS))
+    best = scored.groupBy("asset_local_name_txt").agg(F.max("s").alias("s"))
+    return texts.join(best, "asset_local_name_txt", "left").select(
+        "asset_local_name_txt", F.greatest(F.coalesce("s", F.lit(threshold)), F.lit(threshold)).alias("floor"))
+
+
+_BEST_SCHEMA = T.StructType([
+    T.StructField("asset_local_name_txt", T.StringType()),
+    T.StructField("asset_name_txt", T.StringType()),
+    T.StructField("match_score", T.DoubleType()),
+])
+
+
 def approx_best_match(names: DataFrame, assets: DataFrame, threshold: float = THRESHOLD,
-                      rare_tokens: int = RARE_TOKENS) -> DataFrame:
-    """Best asset per local name, scoring only candidates that share a rare word.
-
-    Exact names settle by equi-join. For the rest, each name keeps its ``rare_tokens`` words
-    that are rarest among asset names (words no asset has are skipped); candidates are the
-    assets containing one of them. Each candidate gets its exact score, so every returned
-    pair is real; a name whose best asset shares none of its rare words may get a lesser
-    asset or none. Pair count grows with the candidates, not with names times assets.
+                      rare_tokens: int = RARE_TOKENS, block: int = BLOCK) -> DataFrame:
+    """Best asset per local name without scoring every pair.
+
+    Exact names settle by equi-join. For the rest: (1) the assets sharing one of the name's
+    ``rare_tokens`` rarest words are scored, which gives a floor for the name's best score;
+    (2) in bounded blocks, every other pair gets only a cheap upper bound (byte-multiset
+    overlap and common prefix), and just the pairs whose bound reaches the floor are scored.
+    A skipped pair provably scores below a score already found, so the result equals the
+    exhaustive best match, while most pairs are never scored.
     """
+    from ..functions.similarity import best_above_floor
     named = names.where(F.col("asset_local_name_txt").isNotNull())
     asset_names = assets.select("asset_id", "asset_name_txt").where(F.col("asset_name_txt").isNotNull())
     exact = named.join(asset_names, named["asset_local_name_txt"] == asset_names["asset_name_txt"]) \
         .select(*NAME_COLUMNS, "asset_id", "asset_name_txt", F.lit(1.0).alias("match_score"))
     rest = named.join(exact.select("asset_local_name_txt").distinct(), "asset_local_name_txt", "left_anti")
     texts = rest.select("asset_local_name_txt").distinct()
-    a_tok = asset_names.select("asset_name_txt").distinct().select("asset_name_txt", _tokens("asset_name_txt").alias("tok"))
-    freq = a_tok.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    n_tok = texts.select("asset_local_name_txt", _tokens("asset_local_name_txt").alias("tok")).join(freq, "tok")
-    w = Window.partitionBy("asset_local_name_txt").orderBy("df", "tok")
-    rare = n_tok.withColumn("r", F.row_number().over(w)).where(F.col("r") <= rare_tokens)
-    cand = rare.join(a_tok, "tok").select("asset_local_name_txt", "asset_name_txt").distinct()
-    scored = cand.withColumn("match_score", F.round(_jw("asset_local_name_txt", "asset_name_txt"), SCORE_DIGITS)) \
-        .where(F.col("match_score") > threshold)
-    fuzzy = rest.join(scored, "asset_local_name_txt").join(asset_names, "asset_name_txt").select(*MAP_COLUMNS)
+    floors = _rare_word_floor(texts, asset_names, threshold, rare_tokens).checkpoint()
+    right = asset_names.select("asset_name_txt").distinct().checkpoint()
+    n_left, n_right = floors.count(), right.count()
+    if n_left == 0 or n_right == 0:
+        return best_per_name(exact).select(*MAP_COLUMNS)
+    par = _parallelism(names.sparkSession)
+    right_blocks = max(1, math.ceil(n_right / block))
+    left_blocks = max(math.ceil(n_left / block), min(n_left, math.ceil(2 * par / right_blocks)))
+    parts = max(1, min(left_blocks * right_blocks, 4 * par))
+    lrep = floors.select(F.pmod(F.xxhash64("asset_local_name_txt"), F.lit(left_blocks)).cast("int").alias("lb"),
+                         F.explode(F.sequence(F.lit(0), F.lit(right_blocks - 1))).alias("rb"),
+                         "asset_local_name_txt", "floor").repartition(parts, "lb", "rb")
+    rrep = right.select(F.explode(F.sequence(F.lit(0), F.lit(left_blocks - 1))).alias("lb"),
+                        F.pmod(F.xxhash64("asset_name_txt"), F.lit(right_blocks)).cast("int").alias("rb"),
+                        "asset_name_txt").repartition(parts, "lb", "rb")
+
+    def search(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"asset_local_name_txt": pd.Series([], dtype=object),
+                              "asset_name_txt": pd.Series([], dtype=object),
+                              "match_score": pd.Series([], dtype="float64")})
+        if lpdf.empty or rpdf.empty:
+            return empty
+        a = lpdf["asset_local_name_txt"].tolist()
+        b = rpdf["asset_name_txt"].tolist()
+        i, j, sc = best_above_floor(a, lpdf["floor"].tolist(), b)
+        if len(i) == 0:
+            return empty
+        return pd.DataFrame({"asset_local_name_txt": pd.Series([a[k] for k in i], dtype=object),
+                             "asset_name_txt": pd.Series([b[k] for k in j], dtype=object),
+                             "match_score": pd.Series(sc, dtype="float64")})
+
+    found = lrep.groupBy("lb", "rb").cogroup(rrep.groupBy("lb", "rb")).applyInPandas(search, _BEST_SCHEMA) \
+        .withColumn("match_score", F.round("match_score", SCORE_DIGITS)).where(F.col("match_score") > threshold)
+    fuzzy = rest.join(found, "asset_local_name_txt").join(asset_names, "asset_name_txt").select(*MAP_COLUMNS)
     return best_per_name(exact.unionByName(fuzzy)).select(*MAP_COLUMNS)
 
 
