@@ -288,7 +288,8 @@ def archive_batch(wh: Warehouse, landed: Landed, b: int) -> None:
     for t in LINE_TABLES:
         lines = landed.table(t)
         doc = F.to_json(F.struct(*[F.col(c) for c in lines.columns]))
-        parts.append(lines.select("file_id", "line_id", F.lit(t).alias("source_table"), doc.alias("line")))
+        parts.append(lines.select("file_id", "line_id", F.lit(t).alias("source_table"), doc.alias("line"),
+                                  F.sha2(doc, 256).alias("line_sha256")))
     all_lines = reduce(lambda a, c: a.unionByName(c), parts).join(files, "file_id") \
         .dropDuplicates(["source_table", "line_id"])
     all_lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
