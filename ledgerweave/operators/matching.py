@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from ..functions.similarity import SCORE_DIGITS, jaro_winkler_cross
 from .ledger import NAME_COLUMNS
+from ..session import checkpointed
 
 THRESHOLD = 0.7
 # Values per block on each side: a task scores at most BLOCK * BLOCK pairs.
@@ -57,8 +58,8 @@ def score_text_pairs(left: DataFrame, right: DataFrame, threshold: float = THRES
     spark = left.sparkSession
     # The distinct text lists are small next to the feeds they come from; checkpointing them
     # to the shared folder computes their lineage once for both the block sizing and the join.
-    lt = left.toDF("text").where(F.col("text").isNotNull()).distinct().checkpoint()
-    rt = right.toDF("text").where(F.col("text").isNotNull()).distinct().checkpoint()
+    lt = left.toDF("text").where(F.col("text").isNotNull()).distinct().transform(checkpointed)
+    rt = right.toDF("text").where(F.col("text").isNotNull()).distinct().transform(checkpointed)
     n_left = lt.count()
     n_right = rt.count()
     if n_left == 0 or n_right == 0:
@@ -222,8 +223,8 @@ def approx_best_match(names: DataFrame, assets: DataFrame, threshold: float = TH
         .select(*NAME_COLUMNS, "asset_id", "asset_name_txt", F.lit(1.0).alias("match_score"))
     rest = named.join(exact.select("asset_local_name_txt").distinct(), "asset_local_name_txt", "left_anti")
     texts = rest.select("asset_local_name_txt").distinct()
-    floors = _rare_word_floor(texts, asset_names, threshold, rare_tokens).checkpoint()
-    right = asset_names.select("asset_name_txt").distinct().checkpoint()
+    floors = _rare_word_floor(texts, asset_names, threshold, rare_tokens).transform(checkpointed)
+    right = asset_names.select("asset_name_txt").distinct().transform(checkpointed)
     n_left, n_right = floors.count(), right.count()
     if n_left == 0 or n_right == 0:
         return best_per_name(exact).select(*MAP_COLUMNS)
@@ -271,11 +272,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     no label changes (at most the component diameter).
     """
     und = edges.select(F.col("src"), F.col("dst")).unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().transform(checkpointed)
+    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().transform(checkpointed)
     for _ in range(max_rounds):
         pushed = und.join(labels, und["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        new = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label")).transform(checkpointed)
         changed = new.alias("n").join(labels.alias("o"), "node") \
             .where(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = new

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .. import formats as fm
 from ..operators import classify, contracts, ingest, ledger, marts, masters, matching, staging, statements
 from ..sources.landed import Landed
+from ..session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class Build:
         """Like ``_m`` for a stage read by many later stages: checkpointed when materialising."""
         def make():
             df = fn()
-            return df.checkpoint() if self.materialize else df
+            return checkpointed(df) if self.materialize else df
         return self._m(key, make)
 
     def table(self, name: str) -> DataFrame:

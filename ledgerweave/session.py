@@ -38,20 +38,26 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledge
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory); a job never
-    picks a machine-local folder on its own.
+    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint directory).
+    Only a local-mode session with neither set gets a scratch folder of its own, since there
+    the driver's disk is the only disk; on a cluster an unset folder is an error.
     """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return d.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        d = tempfile.mkdtemp(prefix="ledgerweave-ckpt-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
+    return (sc.getCheckpointDir() or d).rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the configured checkpoint folder, or create a scratch one where none is set (local runs)."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = tempfile.mkdtemp(prefix="ledgerweave-ckpt-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
-    return spark.sparkContext.getCheckpointDir() or d
+    return checkpoint_dir(spark)
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the session's shared checkpoint folder (eager, lineage cut)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
