@@ -315,8 +315,8 @@ def time_weighted_return(cash_ledger: DataFrame, fct_transactions: DataFrame, fc
     """Time-weighted return per (customer, account kind) up to ``on``.
 
     Valuation points are the days with external flows (contributions, tax relief, transfers
-    in, payments out) and ``on``. The value at a point is the end-of-day holdings priced at the
-    latest quote on or before it, else the holding's last trade price. Each sub-period's return
+    in, payments out) and ``on``. The value at a point is the end-of-day cash balance plus the
+    holdings priced at the latest quote on or before it, else the holding's last trade price. Each sub-period's return
     is (V_i - F_i) / V_{i-1} - 1 with F_i the flow on day i; sub-periods opening at zero are
     skipped. Returns are chained by a product.
 
@@ -356,7 +356,21 @@ def time_weighted_return(cash_ledger: DataFrame, fct_transactions: DataFrame, fc
         .select("customer_id", "wrapper_id", "d",
                 (F.coalesce(F.col("units"), F.lit(0.0)) * F.coalesce(F.col("quote"), F.col("trade_price"), F.lit(0.0)))
                 .alias("v"))
-    value = valued.groupBy("customer_id", "wrapper_id", "d").agg(F.sum("v").alias("value"))
+    holdings_value = valued.groupBy("customer_id", "wrapper_id", "d").agg(F.sum("v").alias("hv"))
+    # Cash held in the account is part of its value: the running balance of every cash movement
+    # (contributions, purchases, fees, income) as of each valuation point.
+    cash = cash_ledger.where(F.col("transfer_dt") <= F.lit(on)) \
+        .groupBy("customer_id", "wrapper_id", F.col("transfer_dt").alias("d")) \
+        .agg(F.sum(F.col("transfer_amount_gbp_num").cast("double")).alias("day_cash"))
+    w_cash = Window.partitionBy("customer_id", "wrapper_id").orderBy("d", "_marker") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cstream = cash.select("customer_id", "wrapper_id", "d", "day_cash", F.lit(0).alias("_marker")) \
+        .unionByName(points.select("customer_id", "wrapper_id", "d", F.lit(0.0).alias("day_cash"),
+                                   F.lit(1).alias("_marker")))
+    balance = cstream.withColumn("cash", F.sum("day_cash").over(w_cash)).where(F.col("_marker") == 1) \
+        .select("customer_id", "wrapper_id", "d", "cash")
+    value = balance.join(holdings_value, ["customer_id", "wrapper_id", "d"], "left") \
+        .select("customer_id", "wrapper_id", "d", (F.col("cash") + F.coalesce("hv", F.lit(0.0))).alias("value"))
     series = points.join(value, ["customer_id", "wrapper_id", "d"], "left") \
         .join(flows, ["customer_id", "wrapper_id", "d"], "left") \
         .select("customer_id", "wrapper_id", "d", F.coalesce("value", F.lit(0.0)).alias("value"),
