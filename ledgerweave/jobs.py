@@ -416,18 +416,26 @@ def batch_restart(spark, root, warehouse: str | None = None, batch: int | None =
     return _batch.run_batch(spark, landed, warehouse, batch)
 
 
-def name_map_update(spark, root, warehouse: str | None = None, batch: int | None = None):
-    """The persistent fund-name map after this batch's append."""
+def _run_through(spark, root, warehouse, batch, step):
+    """Run a batch up to and including ``step`` (earlier steps resume if already done)."""
     wh = warehouse or _batch.scratch_warehouse(spark)
-    _batch.run_batch(spark, Landed(spark, root), wh, batch)
-    return _batch.Warehouse(spark, wh).read("name_map").drop("batch_id")
+    try:
+        _batch.run_batch(spark, Landed(spark, root), wh, batch, stop_after=step)
+    except _batch.StoppedRun:
+        pass
+    return _batch.Warehouse(spark, wh)
+
+
+def name_map_update(spark, root, warehouse: str | None = None, batch: int | None = None):
+    """The persistent fund-name map after this batch's append (publishing is not needed for it)."""
+    wh = _run_through(spark, root, warehouse, batch, "name_map")
+    return wh.read("name_map").drop("batch_id")
 
 
 def event_category_update(spark, root, warehouse: str | None = None, batch: int | None = None):
     """The persistent event-category table after this batch's append."""
-    wh = warehouse or _batch.scratch_warehouse(spark)
-    _batch.run_batch(spark, Landed(spark, root), wh, batch)
-    return _batch.Warehouse(spark, wh).read("event_categories").drop("batch_id")
+    wh = _run_through(spark, root, warehouse, batch, "event_categories")
+    return wh.read("event_categories").drop("batch_id")
 
 
 def gold_export(spark, root, warehouse: str | None = None, batch: int | None = None):
