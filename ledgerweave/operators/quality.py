@@ -132,21 +132,42 @@ def _failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
     raise ValueError(f"unknown check kind {check.kind}")
 
 
+def _count_expr(check: Check):
+    c = F.col(check.columns[0])
+    if check.kind == "not_null":
+        return F.count_if(c.isNull())
+    return F.count_if(c.isNotNull() & ~c.isin(list(check.values)))
+
+
 def quality_report(tables: dict[str, DataFrame], suite: list[Check]) -> DataFrame:
     """One row per declared check: table, check, columns, severity, failures and status.
 
-    Status is PASS, WARN (a failing warning) or FAIL (a failing error, which blocks publishing).
+    Null and accepted-value checks of one table are evaluated together in a single aggregate
+    over that table and unpivoted; uniqueness and relationship checks each need their own
+    aggregate or anti-join. Status is PASS, WARN (a failing warning) or FAIL (a failing error,
+    which blocks publishing).
     """
     parts = []
+    by_table: dict[str, list[tuple[int, Check]]] = {}
     for i, c in enumerate(suite):
-        f = _failures(c, tables).select(
-            F.lit(i).alias("check_no"), F.lit(c.table).alias("table_name"), F.lit(c.kind).alias("check_name"),
-            F.lit(",".join(c.columns)).alias("columns"), F.lit(c.severity).alias("severity"),
-            F.col("failures").cast("long").alias("failures"))
-        parts.append(f)
-    r = _union(parts)
-    return r.withColumn("status", F.when(F.col("failures") == 0, F.lit("PASS"))
-                        .when(F.col("severity") == "warn", F.lit("WARN")).otherwise(F.lit("FAIL")))
+        if c.kind in ("not_null", "accepted_values"):
+            by_table.setdefault(c.table, []).append((i, c))
+        else:
+            parts.append(_failures(c, tables).select(F.lit(i).alias("check_no"),
+                                                     F.col("failures").cast("long").alias("failures")))
+    for table, checks in by_table.items():
+        counts = tables[table].agg(*[_count_expr(c).alias(f"c{i}") for i, c in checks])
+        long = counts.unpivot([], [f"c{i}" for i, _ in checks], "check", "failures")
+        parts.append(long.select(F.substring("check", 2, 10).cast("int").alias("check_no"),
+                                 F.col("failures").cast("long").alias("failures")))
+    failures = _union(parts)
+    meta = failures.sparkSession.createDataFrame(
+        [(i, c.table, c.kind, ",".join(c.columns), c.severity) for i, c in enumerate(suite)],
+        "check_no int, table_name string, check_name string, columns string, severity string")
+    r = F.broadcast(meta).join(failures, "check_no")
+    return r.select("check_no", "table_name", "check_name", "columns", "severity", "failures") \
+        .withColumn("status", F.when(F.col("failures") == 0, F.lit("PASS"))
+                    .when(F.col("severity") == "warn", F.lit("WARN")).otherwise(F.lit("FAIL")))
 
 
 def blocking_failures(report: DataFrame) -> DataFrame:
