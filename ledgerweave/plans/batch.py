@@ -9,7 +9,7 @@ Layout under the warehouse root::
     name_map/batch_id=B            append-only map, one partition per batch
     event_categories/batch_id=B    append-only event kinds, one partition per batch
     gold/<mart>                    published marts (replaced by rename after a full write)
-    archive/batch_id=B             raw lines of published batches
+    archive/batch_month=M          raw lines of published batches, one folder per landing month
     _done/<B>/<step>               step markers for restarts
 
 Every append-only table is written as its batch's own partition with dynamic partition
@@ -274,31 +274,38 @@ def archive_batch(wh: Warehouse, landed: Landed, b: int) -> None:
     """Copy every raw line of the files landed in the batches this run publishes, unchanged.
 
     A run of batch B publishes everything landed up to B, so it archives the batches after
-    the last completed archive, through B, in one write partitioned by batch. Each line table
-    keeps its own schema, so a line is stored as a JSON document with its source table, keyed
-    by file and line; replays (same line_id) are stored once. A rerun rewrites the same batch
-    partitions, so it never duplicates.
+    the last completed archive, through B. The archive is partitioned by landing month (one
+    folder per month, not per batch), so a run rewrites whole months: every batch of a month it
+    touches, up to B, is copied again from the landed tables and the month is replaced with
+    dynamic partition overwrite. A rerun therefore rewrites the same months with the same rows
+    and never duplicates. Each line table keeps its own schema, so a line is stored as a JSON
+    document with its source table and hash, keyed by file and line; replays are stored once.
     """
     since = _archived_through(wh)
     files = landed.table("landed_files").where(F.col("batch_id") <= b)
     if since is not None:
-        files = files.where(F.col("batch_id") > since)
-    files = files.select("file_id", "file_name", "batch_id")
+        first_month = (since + 1) // 100
+        files = files.where((F.col("batch_id") / 100).cast("long") >= first_month)
+    files = files.select("file_id", "file_name", "batch_id",
+                         (F.col("batch_id") / 100).cast("long").alias("batch_month"))
     parts = []
     for t in LINE_TABLES:
         lines = landed.table(t)
         doc = F.to_json(F.struct(*[F.col(c) for c in lines.columns]))
         parts.append(lines.select("file_id", "line_id", F.lit(t).alias("source_table"), doc.alias("line"),
                                   F.sha2(doc, 256).alias("line_sha256")))
-    all_lines = reduce(lambda a, c: a.unionByName(c), parts).join(files, "file_id") \
-        .dropDuplicates(["source_table", "line_id"])
-    all_lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("batch_id").parquet(wh.path("archive"))
-    counts = wh.read("archive").groupBy("batch_id", "file_id").agg(F.countDistinct("line_id").alias("lines"))
-    summary = files.join(counts, ["batch_id", "file_id"], "left") \
-        .select("file_id", "file_name", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"), "batch_id")
-    summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("batch_id").parquet(wh.path("archive_files"))
+    # Replayed lines are identical rows, so a hash distinct keeps each line once.
+    all_lines = reduce(lambda a, c: a.unionByName(c), parts).join(files, "file_id").distinct()
+    all_lines.repartition("batch_month", "file_id").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_month").parquet(wh.path("archive"))
+    months = files.select("batch_month").distinct()
+    counts = wh.read("archive").join(months, "batch_month", "left_semi") \
+        .groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+    summary = files.join(counts, "file_id", "left") \
+        .select("file_id", "file_name", "batch_id", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+                "batch_month")
+    summary.repartition("batch_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("batch_month").parquet(wh.path("archive_files"))
 
 
 def archived_files(wh: Warehouse) -> DataFrame:

@@ -84,7 +84,8 @@ class Build:
         return self._m("files", lambda: contracts.file_formats(self.landed_files()))
 
     def typed(self, fmt: fm.Format) -> DataFrame:
-        return self._m(("typed", fmt.key), lambda: ingest.typed_lines(self.table(fmt.lines), self.files(), fmt))
+        # Read by both the file acceptance and the bronze table, so converted once.
+        return self._shared(("typed", fmt.key), lambda: ingest.typed_lines(self.table(fmt.lines), self.files(), fmt))
 
     def status(self, fmts: tuple[fm.Format, ...] = fm.FORMATS) -> DataFrame:
         """Acceptance of the files of the given formats (all landed files for all formats)."""

@@ -100,3 +100,11 @@ def test_staged_masters_fold_and_dedupe(build):
     assert assets["XS0000000001"]["asset_class_cd"] == "FUND"
     assert build.stage_customers().count() == 1
     assert build.bronze(fm.CUSTOMERS).count() == 2
+
+
+def test_published_views_answer_sql(spark, build):
+    from ledgerweave.plans.publish import publish
+    names = publish(build, ("marts",))
+    assert "marts_daily_totals" in names
+    total = spark.sql("SELECT sum(daily_amount_gbp) AS s FROM marts_daily_totals").first()["s"]
+    assert total == build.fct_transactions().agg(F.sum("transaction_amount_gbp")).first()[0]
