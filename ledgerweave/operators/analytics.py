@@ -134,7 +134,7 @@ def _npv(rate: float, t: np.ndarray, f: np.ndarray) -> float:
 
 
 def smallest_root(t: np.ndarray, f: np.ndarray, lo: float = IRR_LOW, hi: float = IRR_HIGH,
-                  steps: int = 1200) -> float | None:
+                  steps: int = 600) -> float | None:
     """Smallest x in (lo, hi) with sum f (1+x)^t = 0: a vectorised grid scan for the first sign
     change, then bisection to machine precision."""
     if not ((f > 0).any() and (f < 0).any()):
