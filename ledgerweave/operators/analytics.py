@@ -8,7 +8,6 @@ a window partition holds at most one row per calendar day whatever the trade vol
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 import numpy as np
 import pandas as pd

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..formats import FORMATS, KIND_REASON, REASONS, Format
+from ..formats import KIND_REASON, REASONS, Format
 from ..functions.convert import CONVERTERS
 from .sizing import broadcast_if_small
 
@@ -99,6 +99,3 @@ REPORT_COLUMNS = ("file_id", "file_name", "rows_in", "rows_guarded", "rows_loade
 def load_report(status: DataFrame) -> DataFrame:
     return status.select(*REPORT_COLUMNS)
 
-
-def all_formats() -> tuple[Format, ...]:
-    return FORMATS
