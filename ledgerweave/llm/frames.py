@@ -60,3 +60,12 @@ def settled(df: DataFrame) -> DataFrame:
     costs no recomputation of what came before."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+BROADCAST_ROWS = 2_000_000  # of a few numbers each: the largest table sent to all executors
+
+
+def lookup(df: DataFrame) -> DataFrame:
+    """A settled table of narrow rows, marked for broadcast if its counted size allows. A larger
+    one is left to a shuffled join."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

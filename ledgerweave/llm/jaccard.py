@@ -22,16 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerweave.llm.frames import ARROW, map_batches, settled, texts
+from ledgerweave.llm.frames import ARROW, lookup, map_batches, settled, texts
 from ledgerweave.llm.signature_tree import pairs, signature, tree
 from ledgerweave.operators.graph import connected_components
 
 WORDS = 5
 PERCENT = 75
-KEYS = 6  # min-hash keys of step 2; more only shift work between steps
+KEYS = 3  # min-hash keys of step 2; more only shift work between steps
 SAMPLE = 10_000  # documents in which widespread shingles are counted
 SPREAD = 5  # documents of the sample that have a widespread shingle
-BROADCAST_ROWS = 2_000_000  # of 8 bytes: the largest table of shingles sent to all executors
 GROUP = 1000  # documents with a shingle in common that one signature tree holds
 CACHED_WORDS = 500_000
 
@@ -159,10 +158,8 @@ def links(found: set[tuple[int, int]]) -> pa.RecordBatch:
 def across_groups(sets: DataFrame) -> DataFrame:
     """Pairs of documents of different groups that may be linked (step 3)."""
     tokens = sets.select("doc_id", "component", F.explode("leading").alias("h"))
-    shared = settled(tokens.groupBy("h").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-                     .filter("low <> high").select("h", (F.ceil(F.col("n") / GROUP)).cast("int").alias("blocks")))
-    if shared.count() <= BROADCAST_ROWS:
-        shared = F.broadcast(shared)
+    shared = lookup(settled(tokens.groupBy("h").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+                     .filter("low <> high").select("h", (F.ceil(F.col("n") / GROUP)).cast("int").alias("blocks"))))
     # A shingle of many documents is dealt into pairs of blocks, each with a bounded number of them.
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = tokens.join(shared, "h").withColumn("own", own) \
@@ -196,13 +193,15 @@ def group_similar(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     firsts = profiles.filter("n > 0").groupBy("same").agg(F.min("doc_id").alias("first"))
     equal = settled(profiles.select("doc_id", "n", "same").join(firsts, "same", "left")
                     .select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")))
-    sets = profiles.filter("n > 0").join(equal.filter("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi")
+    # Only the few rows about copies travel; the wide profiles stay where they are.
+    copies = lookup(settled(equal.filter("doc_id <> first").select("doc_id").distinct()))
+    sets = profiles.filter("n > 0").join(copies, "doc_id", "left_anti")
 
     keyed = sets.select("doc_id", F.posexplode("keys").alias("place", "key"))
     leaders = keyed.groupBy("place", "key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).filter("n > 1").drop("n")
     led = keyed.join(leaders, ["place", "key"]).filter("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     near = settled(alike(settled(led), rows))
-    grouped = connected_components(near)
+    grouped = lookup(settled(connected_components(near)))
 
     labelled = sets.join(grouped, sets["doc_id"] == grouped["node"], "left").select(
         "doc_id", "n", "leading", "signature", F.coalesce("component", "doc_id").alias("component"))
