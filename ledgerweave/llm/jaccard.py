@@ -9,8 +9,9 @@ members of a group of copies:
    This joins most near copies to their group by one link each.
 3. Two linked documents must share one of the shingles that come first in a common order, in
    which widespread shingles come last. Shingles that only documents of one group have there
-   need no more work. For the others, signature trees find the pairs that may be similar, and
-   these are compared exactly. So every link between two groups is found.
+   need no more work. For the others, signature trees find the pairs that may be similar. How
+   many first shingles a pair has in common bounds what it can share in all; pairs that can
+   still be links are compared exactly. So every link between two groups is found.
 """
 
 from __future__ import annotations
@@ -72,22 +73,30 @@ def shingle_set(text: str) -> np.ndarray:
     return np.unique(mixed(total))
 
 
-def profile(text: str, common: np.ndarray) -> tuple[int, bytes | None, list[int], list[int], bytes | None]:
-    """Size, digest of the set, min-hash keys, leading shingles and signature of a text."""
+def later(n: int) -> int:
+    """How many shingles of a set of n come after its leading ones."""
+    return -(-PERCENT * n // 100) - 1
+
+
+def profile(text: str, common: np.ndarray) -> tuple[int, bytes | None, list[int], list[int], int, bytes | None]:
+    """Size, digest of the set, min-hash keys, leading shingles, the place of the last of these
+    in the common order, and signature of a text."""
     tokens = shingle_set(text)
     n = len(tokens)
     if not n:
-        return 0, None, [], [], None
+        return 0, None, [], [], 0, None
     keys = [int(mixed(tokens, 1 + salt).min().astype(np.int64)) for salt in range(KEYS)]
-    leading = n - -(-PERCENT * n // 100) + 1
+    leading, spread = n - later(n), 0
     if len(common):
         at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
         widespread = common[at] == tokens
         rare = tokens[~widespread][:leading]
         first = np.concatenate([rare, tokens[widespread][:leading - len(rare)]])
+        spread = int(len(rare) < leading)
     else:
         first = tokens[:leading]
-    return n, blake2b(tokens.tobytes(), digest_size=16).digest(), keys, first.astype(np.int64).tolist(), signature(tokens)
+    return n, blake2b(tokens.tobytes(), digest_size=16).digest(), keys, first.astype(np.int64).tolist(), \
+        spread << 62 | int(first[-1]) >> 2, signature(tokens)
 
 
 def widespread_shingles(rows: DataFrame) -> np.ndarray:
@@ -121,38 +130,52 @@ def alike(candidates: DataFrame, rows: DataFrame) -> DataFrame:
     return both.mapInArrow(compare, "a bigint, b bigint")
 
 
+def needed(a: list, b: list) -> int:
+    """How many leading shingles two members must have in common to be a link.
+
+    All that they share up to the place where the first of the two ends its leading shingles
+    is among the leading ones of both. Beyond, they share at most what that one has left.
+    """
+    (n, last), (m, other) = (a[3], a[4]), (b[3], b[4])
+    rest = later(n) if last < other else later(m) if other < last else max(later(n), later(m))
+    return -(-PERCENT * (n + m) // (100 + PERCENT)) - rest
+
+
 def tree_pairs(batches):
-    """Candidate pairs of different groups, from rows that arrive sorted by shingle and blocks."""
-    def found(key, members):
+    """Candidate pairs of different groups with the number of shingles by which they were
+    found, from rows that arrive sorted by shingle and blocks."""
+    found: dict[tuple[int, int], list[int]] = {}
+
+    def search(key, members):
         _, left, right = key
         sides = [[m for m in members if m[0] == side] for side in ((left,) if left == right else (left, right))]
         if not all(sides):
             return
-        trees = [tree([(m[3], m[4]) for m in side]) for side in sides]
+        trees = [tree([(m[3], m[5]) for m in side]) for side in sides]
         for i, j in pairs(trees[0], trees[-1], PERCENT):
             a, b = sides[0][i], sides[-1][j]
             if a[2] != b[2]:
-                yield min(a[1], b[1]), max(a[1], b[1])
+                found.setdefault((min(a[1], b[1]), max(a[1], b[1])), [0, needed(a, b)])[0] += 1
+
+    def ready():
+        rows = [(a, b, times, least) for (a, b), (times, least) in found.items()]
+        found.clear()
+        return pa.record_batch([pa.array(c, ARROW["bigint"]) for c in (zip(*rows) if rows else [()] * 4)],
+                               names=["a", "b", "times", "least"])
 
-    key, members, seen = None, [], set()
+    key, members = None, []
     for batch in batches:
         for h, left, right, *member in zip(*(c.to_pylist() for c in batch.columns)):
             if (h, left, right) != key:
                 if len(members) > 1:
-                    seen.update(found(key, members))
+                    search(key, members)
                 key, members = (h, left, right), []
             members.append(member)
-        if len(seen) > 100_000:
-            yield links(seen)
-            seen = set()
+        if len(found) > 100_000:
+            yield ready()
     if len(members) > 1:
-        seen.update(found(key, members))
-    yield links(seen)
-
-
-def links(found: set[tuple[int, int]]) -> pa.RecordBatch:
-    a, b = zip(*found) if found else ((), ())
-    return pa.record_batch([pa.array(a, ARROW["bigint"]), pa.array(b, ARROW["bigint"])], names=["a", "b"])
+        search(key, members)
+    yield ready()
 
 
 def across_groups(sets: DataFrame) -> DataFrame:
@@ -165,10 +188,12 @@ def across_groups(sets: DataFrame) -> DataFrame:
     dealt = tokens.join(shared, "h").withColumn("own", own) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .select("h", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "own", "doc_id", "component")
-    return dealt.join(sets.select("doc_id", "n", "signature"), "doc_id") \
-        .select("h", "left", "right", "own", "doc_id", "component", "n", "signature") \
+    return dealt.join(sets.select("doc_id", "n", "last", "signature"), "doc_id") \
+        .select("h", "left", "right", "own", "doc_id", "component", "n", "last", "signature") \
         .repartition("h", "left", "right").sortWithinPartitions("h", "left", "right") \
-        .mapInArrow(tree_pairs, "a bigint, b bigint").distinct()
+        .mapInArrow(tree_pairs, "a bigint, b bigint, times bigint, least bigint") \
+        .groupBy("a", "b").agg(F.sum("times").alias("times"), F.first("least").alias("least")) \
+        .filter("times >= least").select("a", "b")
 
 
 def group_similar(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -185,11 +210,11 @@ def group_similar(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     def describe(cols):
         found = [profile(t, common.value) for t in cols["text"]]
         return {"doc_id": cols["doc_id"]} | {name: [f[i] for f in found]
-                                            for i, name in enumerate(("n", "same", "keys", "leading", "signature"))}
+                                            for i, name in enumerate(("n", "same", "keys", "leading", "last", "signature"))}
 
     profiles = settled(map_batches(rows, describe, {
         "doc_id": "bigint", "n": "bigint", "same": "binary", "keys": "array<bigint>", "leading": "array<bigint>",
-        "signature": "binary"}, rows=500))
+        "last": "bigint", "signature": "binary"}, rows=500))
     firsts = profiles.filter("n > 0").groupBy("same").agg(F.min("doc_id").alias("first"))
     equal = settled(profiles.select("doc_id", "n", "same").join(firsts, "same", "left")
                     .select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")))
@@ -204,7 +229,7 @@ def group_similar(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     grouped = lookup(settled(connected_components(near)))
 
     labelled = sets.join(grouped, sets["doc_id"] == grouped["node"], "left").select(
-        "doc_id", "n", "leading", "signature", F.coalesce("component", "doc_id").alias("component"))
+        "doc_id", "n", "leading", "last", "signature", F.coalesce("component", "doc_id").alias("component"))
     rest = settled(alike(settled(across_groups(labelled)), rows))
     everything = connected_components(near.union(rest))
     return equal.join(everything, equal["first"] == everything["node"], "left") \
