@@ -126,7 +126,7 @@ class WordCoder:
         return ids
 
     def encode_word(self, word: str) -> list[int]:
-        spelt = word if word.isascii() else "".join(map(self.letters.__getitem__, word.encode()))
+        spelt = word if word.isascii() and word.isprintable() else "".join(map(self.letters.__getitem__, word.encode()))
         *first, last = self.fragments(spelt)
         ids = [i for part in first for i in self.encode_fragment(part, False)] + self.encode_fragment(last, True)
         if len(word) <= 100:
