@@ -199,6 +199,11 @@ def dim_wrapper(spark, root):
     return _b(spark, root).dim_wrapper()
 
 
+def dim_date(spark, root):
+    """The calendar, from the year of the earliest fact on."""
+    return _b(spark, root).dim_date()
+
+
 def dim_event_category(spark, root):
     return _b(spark, root).dim_event_category()
 
@@ -383,7 +388,7 @@ def fund_name_clusters(spark, root):
 
 def unmatched_names(spark, root):
     b = _b(spark, root)
-    return _matching.unmatched_names(b.local_names(), b.best_match(), b.trade_ledger(), b.keyed_assets())
+    return _matching.unmatched_names(_matching.resolve_assets(b.trade_ledger(), b.name_map()), b.keyed_assets())
 
 
 def name_map_full_rebuild(spark, root):

@@ -128,39 +128,32 @@ _IRR_SCHEMA = T.StructType([
 IRR_LOW, IRR_HIGH = -0.99, 10.0
 
 
-def _npv(rate: float, t: np.ndarray, f: np.ndarray) -> float:
-    return float(np.sum(f * np.power(1.0 + rate, t)))
+def smallest_root(t: np.ndarray, f: np.ndarray, lo: float = IRR_LOW, hi: float = IRR_HIGH) -> float | None:
+    """Smallest x in (lo, hi) with sum f (1+x)^t = 0, for t >= 0.
 
-
-def smallest_root(t: np.ndarray, f: np.ndarray, lo: float = IRR_LOW, hi: float = IRR_HIGH,
-                  steps: int = 600) -> float | None:
-    """Smallest x in (lo, hi) with sum f (1+x)^t = 0: a vectorised grid scan for the first sign
-    change, then bisection to machine precision."""
+    The sums of the positive and of the negative flows both rise with x. Their values at the
+    ends of an interval therefore bound the total inside it, and an interval is only left out
+    when these bounds exclude zero. The leftmost interval that remains is halved until it is a point.
+    """
     if not ((f > 0).any() and (f < 0).any()):
         return None
-    # Denser grid near zero, where returns usually lie.
-    grid = np.unique(np.concatenate([np.linspace(lo, hi, steps)[1:-1], np.linspace(-0.5, 0.5, steps)]))
-    with np.errstate(over="ignore", invalid="ignore"):
-        vals = np.power(1.0 + grid[:, None], t[None, :]) @ f
-    zero = np.flatnonzero(vals == 0)
-    change = np.flatnonzero(np.isfinite(vals[:-1]) & np.isfinite(vals[1:]) & (vals[:-1] * vals[1:] < 0))
-    first_zero = zero[0] if len(zero) else None
-    first_change = change[0] if len(change) else None
-    if first_zero is not None and (first_change is None or first_zero <= first_change):
-        return float(grid[first_zero])
-    if first_change is None:
-        return None
-    a, b, fa = grid[first_change], grid[first_change + 1], vals[first_change]
-    for _ in range(200):
+    gains, losses = np.where(f > 0, f, 0.0), np.where(f < 0, -f, 0.0)
+
+    def sums(u: float) -> tuple[float, float]:
+        p = np.power(u, t)
+        return float(p @ gains), float(p @ losses)
+
+    left = [(1.0 + lo, 1.0 + hi, sums(1.0 + lo), sums(1.0 + hi))]
+    while left:
+        a, b, low, high = left.pop()
+        if low[0] > high[1] or high[0] < low[1]:
+            continue
         m = 0.5 * (a + b)
-        fm = _npv(m, t, f)
-        if fm == 0 or b - a < 1e-15:
-            return float(m)
-        if fa * fm < 0:
-            b = m
-        else:
-            a, fa = m, fm
-    return float(0.5 * (a + b))
+        if b - a <= 1e-14 * b or m in (a, b):
+            return m - 1.0
+        middle = sums(m)
+        left += [(m, b, middle, high), (a, m, low, middle)]
+    return None
 
 
 def money_weighted_return(cash_ledger: DataFrame, valuation: DataFrame, on: dt.date) -> DataFrame:
@@ -268,39 +261,26 @@ def approx_amount_quantiles(fct_transactions: DataFrame, accuracy: int = 10000)
 
 def tax_year_contributions(cash_ledger: DataFrame, wrappers: DataFrame,
                            allowance: int = ISA_ALLOWANCE) -> DataFrame:
-    """Subscriptions into ISA-type accounts per customer and UK tax year against the allowance.
+    """Contributions into ISA-type accounts per customer and UK tax year, and the allowance left.
 
-    ``wrappers`` is the staged wrapper table; withdrawals are shown but do not restore allowance.
+    ``wrappers`` is the staged wrapper table. Withdrawals do not restore the allowance.
     """
     isa = wrappers.where(F.col("wrapper_type_cd") == "ISA").select("wrapper_key")
-    c = cash_ledger.join(isa, "wrapper_key", "left_semi") \
-        .where(F.col("transfer_subtype_cd").isin("NET CONTRIBUTION", "PAYMENT"))
-    amt = F.col("transfer_amount_gbp_num").cast(WIDE)
-    g = c.groupBy("customer_id", uk_fiscal_year("transfer_dt").alias("uk_fiscal_year")).agg(
-        F.coalesce(F.sum(F.when(F.col("transfer_subtype_cd") == "NET CONTRIBUTION", amt)), F.lit(0)).cast(TOTAL)
-        .alias("contributions"),
-        F.coalesce(F.sum(F.when(F.col("transfer_subtype_cd") == "PAYMENT", amt)), F.lit(0)).cast(TOTAL)
-        .alias("withdrawals"))
-    lim = F.lit(allowance).cast(TOTAL)
-    return g.select("customer_id", "uk_fiscal_year", "contributions", "withdrawals",
-                    (F.col("contributions") + F.col("withdrawals")).cast(TOTAL).alias("net_contributions"),
-                    lim.alias("allowance"), (lim - F.col("contributions")).cast(TOTAL).alias("allowance_remaining"),
-                    (F.col("contributions") > lim).alias("over_allowance"))
-
-
-def split_reconciliation(stage_workplace_cash: DataFrame, split: DataFrame, tolerance: str = "0.0001") -> DataFrame:
+    paid = cash_ledger.where(F.col("transfer_subtype_cd") == "NET CONTRIBUTION").join(F.broadcast(isa), "wrapper_key", "left_semi")
+    total = F.coalesce(F.sum(F.col("transfer_amount_gbp_num").cast(WIDE)), F.lit(0)).cast(TOTAL)
+    return paid.groupBy("customer_id", uk_fiscal_year("transfer_dt").alias("uk_fiscal_year")) \
+        .agg(total.alias("contributions")) \
+        .withColumn("allowance_left", (F.lit(allowance).cast(WIDE) - F.col("contributions")).cast(TOTAL))
+
+
+def split_reconciliation(stage_workplace_cash: DataFrame, split: DataFrame) -> DataFrame:
     """Per workplace contribution line: gross, the sum of its employer and employee rows, and
-    whether they agree within the tolerance."""
+    their difference, which rounding keeps within 0.0001."""
     contrib = stage_workplace_cash.where(F.col("transfer_type_cd") == "CONTRIBUTION").select(
         "line_id", (F.col("quantity_num") * F.col("unit_price_gbp_num")).cast(WIDE).alias("gross"))
-    parts = split.where(F.col("transfer_subtype_cd").isin("EMPLOYER CONTRIBUTION", "NET CONTRIBUTION")) \
-        .groupBy("line_id").agg(F.sum("transfer_amount_gbp_num").cast(WIDE).alias("split_total"),
-                                F.count(F.lit(1)).alias("split_rows"))
-    j = contrib.join(parts, "line_id", "left")
-    diff = (F.col("split_total") - F.col("gross")).cast(WIDE)
-    return j.select("line_id", "gross", "split_total", "split_rows", diff.alias("difference"),
-                    (F.coalesce(F.abs(diff) <= F.lit(tolerance).cast(WIDE), F.lit(False))
-                     & (F.col("split_rows") == 2)).alias("balanced"))
+    parts = split.groupBy("line_id").agg(F.sum("transfer_amount_gbp_num").cast(WIDE).alias("split_total"))
+    return contrib.join(parts, "line_id", "left").select(
+        "line_id", "gross", "split_total", (F.col("split_total") - F.col("gross")).cast(WIDE).alias("difference"))
 
 
 def _asof_last(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import first_keyword_rule
+from .sizing import broadcast_if_small
 
 AMOUNT = "decimal(28,8)"
 UNDEFINED = "UNDEFINED"
@@ -161,7 +162,8 @@ def split_platform_cash(staged: DataFrame, account_kinds: DataFrame) -> tuple[Da
     ``account_kinds`` is the staged wrapper table (folded key and type).
     """
     kinds = account_kinds.select("wrapper_key", (F.col("wrapper_type_cd") == "PENSION").alias("_pension"))
-    tagged = staged.join(kinds, "wrapper_key", "left")
+    # A dozen kinds cover all lines, so shuffling the lines by kind would crowd a few tasks.
+    tagged = staged.join(broadcast_if_small(kinds), "wrapper_key", "left")
     pension = F.coalesce(F.col("_pension"), F.lit(False))
     return (platform_cash(tagged.where(~pension), ISA_CASH_RULES),
             platform_cash(tagged.where(pension), PENSION_CASH_RULES))

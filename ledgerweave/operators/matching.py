@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.similarity import SCORE_DIGITS, jaro_winkler_cross
+from .graph import connected_components
 from .ledger import NAME_COLUMNS
 from ..session import checkpointed
 
@@ -143,7 +144,7 @@ def best_match(names: DataFrame, assets: DataFrame, threshold: float = THRESHOLD
     Names equal to an asset name score 1, the highest possible, so they are settled by an
     equi-join and only the rest are scored; the result is the same as scoring every pair.
     """
-    named = names.where(F.col("asset_local_name_txt").isNotNull())
+    named = names.where(F.col("asset_local_name_txt") != "")  # two empty names are not alike
     asset_names = assets.select("asset_id", "asset_name_txt").where(F.col("asset_name_txt").isNotNull())
     exact = named.join(asset_names, named["asset_local_name_txt"] == asset_names["asset_name_txt"]) \
         .select(*NAME_COLUMNS, "asset_id", "asset_name_txt", F.lit(1.0).alias("match_score"))
@@ -264,53 +265,31 @@ def approx_best_match(names: DataFrame, assets: DataFrame, threshold: float = TH
 CLUSTER_THRESHOLD = 0.92
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Smallest-label propagation: (node, label) with label the smallest node of its component.
-
-    Each round is a join and a min-aggregate; the labels are checkpointed to the shared
-    checkpoint folder every round so the lineage stays one round long, and the loop stops when
-    no label changes (at most the component diameter).
-    """
-    und = edges.select(F.col("src"), F.col("dst")).unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().transform(checkpointed)
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().transform(checkpointed)
-    for _ in range(max_rounds):
-        pushed = und.join(labels, und["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label")).transform(checkpointed)
-        changed = new.alias("n").join(labels.alias("o"), "node") \
-            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def fund_name_clusters(names: DataFrame, threshold: float = CLUSTER_THRESHOLD, block: int = BLOCK) -> DataFrame:
     """Groups of local-name spellings linked (transitively) by a score of at least ``threshold``."""
     nodes = names.where(F.col("asset_local_name_txt").isNotNull()).select(
         F.col("asset_local_name_txt").alias("node")).distinct()
     links = score_text_pairs(nodes, nodes, threshold, block, exclude_self=True, inclusive=True)
     edges = links.select(F.col("left_text").alias("src"), F.col("right_text").alias("dst"))
-    labels = connected_components(nodes, edges)
+    found = connected_components(edges, "src", "dst")
+    labels = nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("asset_local_name_txt"),
                                               F.col("label").alias("cluster_name"), "cluster_size")
 
 
-def unmatched_names(names: DataFrame, name_map: DataFrame, trades: DataFrame, assets: DataFrame,
-                    block: int = BLOCK) -> DataFrame:
-    """Local names with no mapped asset, their trade volume and their closest asset score."""
+def unmatched_names(fct_transactions_names: DataFrame, assets: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Local names with trades that no asset matched: trades, their amount and the best score of
+    any asset name. ``fct_transactions_names`` has the resolved trades with their local names.
+
+    Trades without a name form one row per company, with no score.
+    """
     keys = ["asset_local_name_txt", "company_number_key", "company_number_system_cd"]
-    missing = names.join(name_map.select("asset_local_name_id"), "asset_local_name_id", "left_anti")
-    volume = trades.groupBy(*keys).agg(F.count(F.lit(1)).alias("trades"),
-                                       F.sum(F.col("extended_transaction_amount_gbp_num").cast("decimal(28,8)"))
-                                       .cast("decimal(38,8)").alias("amount_gbp"))
+    volume = fct_transactions_names.where(F.col("asset_id").isNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.sum(F.col("extended_transaction_amount_gbp_num").cast("decimal(28,8)")).cast("decimal(38,8)").alias("amount_gbp"))
+    missing = volume.select("asset_local_name_txt").where(F.col("asset_local_name_txt").isNotNull()).distinct()
     asset_names = assets.select("asset_name_txt").where(F.col("asset_name_txt").isNotNull())
-    closest = score_text_pairs(missing.select("asset_local_name_txt"), asset_names, -1.0, block,
-                               inclusive=True, best_only=True) \
-        .groupBy("left_text").agg(F.max("match_score").alias("closest_score"),
-                                  F.min("right_text").alias("closest_asset_name"))
-    return missing.join(volume, keys, "left") \
-        .join(closest, missing["asset_local_name_txt"] == closest["left_text"], "left") \
-        .select("asset_local_name_id", *keys, F.coalesce("trades", F.lit(0)).alias("trades"), "amount_gbp",
-                "closest_score", "closest_asset_name")
+    closest = score_text_pairs(missing, asset_names, -1.0, block, inclusive=True, best_only=True) \
+        .groupBy(F.col("left_text").alias("asset_local_name_txt")).agg(F.max("match_score").alias("best_score"))
+    return volume.join(closest, "asset_local_name_txt", "left").select(*keys, "trades", "amount_gbp", "best_score")

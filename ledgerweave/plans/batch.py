@@ -4,13 +4,14 @@ gold export and raw archive, restartable step by step.
 Layout under the warehouse root::
 
     reports/<name>/batch_id=B      contract check, load report, quarantine, quality report
-    bronze/<format>                typed tables (replaced each run)
-    silver/<table>                 ledgers and staged masters (replaced each run)
+    batches/B/bronze/<format>      typed tables of the batch
+    batches/B/silver/<table>       its ledgers and staged masters
+    batches/B/gold/<mart>          its marts
     name_map/batch_id=B            append-only map, one partition per batch
     event_categories/batch_id=B    append-only event kinds, one partition per batch
-    gold/<mart>                    published marts (replaced by rename after a full write)
+    _published/<n>-B               the last of these markers names the batch that readers see
     archive/batch_month=M          raw lines of published batches, one folder per landing month
-    _done/<B>/<step>               step markers for restarts
+    _done/<B>/<attempt>/<step>     step markers for restarts; a failed quality gate starts a new attempt
 
 Every append-only table is written as its batch's own partition with dynamic partition
 overwrite, and its new rows exclude what other batches already stored, so rerunning a batch,
@@ -46,12 +47,32 @@ class QualityGateError(RuntimeError):
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    """The folder of all batches. Bronze, silver and gold tables are those of ``batch``, or of
+    the published one."""
+
+    def __init__(self, spark: SparkSession, root: str, batch: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.batch = batch
 
     def path(self, *parts) -> str:
-        return "/".join([self.root, *[str(p) for p in parts]])
+        own = str(parts[0]).split("/")[0] in ("bronze", "silver", "gold")
+        scope = ["batches", self.batch if self.batch is not None else self.published()] if own else []
+        return "/".join(map(str, [self.root, *scope, *parts]))
+
+    def found(self, *parts) -> list[str]:
+        """Names of the files that match a pattern, in order."""
+        fs, p = self._fs(self.path(*parts))
+        return sorted(s.getPath().getName() for s in fs.globStatus(p) or [])
+
+    def published(self) -> int | None:
+        markers = self.found("_published", "*")
+        return int(markers[-1].split("-")[1]) if markers else None
+
+    def publish(self, batch: int) -> None:
+        """Readers see all marts of the batch from the moment that its marker exists."""
+        fs, p = self._fs(self.path("_published", f"{len(self.found('_published', '*')):08d}-{batch}"))
+        fs.create(p, False).close()
 
     # -- file-system helpers (Hadoop FileSystem, so they work on any cluster store) ----------
     def _fs(self, path: str):
@@ -63,12 +84,20 @@ class Warehouse:
         fs, p = self._fs(path)
         return fs.exists(p)
 
+    def step_path(self, batch: int, step: str) -> str:
+        return self.path("_done", batch, len(self.found("_done", batch, "failed-*")), step)
+
     def mark(self, batch: int, step: str) -> None:
-        fs, p = self._fs(self.path("_done", batch, step))
+        fs, p = self._fs(self.step_path(batch, step))
         fs.create(p, True).close()
 
     def done(self, batch: int, step: str) -> bool:
-        return self.exists(self.path("_done", batch, step))
+        return self.exists(self.step_path(batch, step))
+
+    def fail(self, batch: int) -> None:
+        """The batch's next run starts from its first step."""
+        fs, p = self._fs(self.path("_done", batch, f"failed-{uuid.uuid4().hex}"))
+        fs.create(p, False).close()
 
     def replace_dir(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         """Write to a fresh folder, then swap it in by rename, so readers never see a partial table.
@@ -84,16 +113,19 @@ class Warehouse:
         w.parquet(tmp)
         fs, fp = self._fs(final)
         _, tp = self._fs(tmp)
+        if partition_by and not self.found(tmp.removeprefix(self.root + "/"), "*=*"):
+            df.limit(0).write.mode("overwrite").parquet(tmp)  # without rows, only this keeps the columns
         if fs.exists(fp):
             aside = self.path("_replaced", f"{name.replace('/', '_')}-{uuid.uuid4().hex}")
             _, ap = self._fs(aside)
             fs.mkdirs(ap.getParent())
-            fs.rename(fp, ap)
-            fs.mkdirs(fp.getParent())
-            fs.rename(tp, fp)
-        else:
-            fs.mkdirs(fp.getParent())
-            fs.rename(tp, fp)
+            self._rename(fs, fp, ap)
+        fs.mkdirs(fp.getParent())
+        self._rename(fs, tp, fp)
+
+    def _rename(self, fs, source, target) -> None:
+        if not fs.rename(source, target):
+            raise OSError(f"{source} could not be renamed to {target}")
 
     def write_batch_partition(self, df: DataFrame, name: str, batch: int) -> None:
         """(Re)write the batch's own partition of an append-only table."""
@@ -103,8 +135,12 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def read_grown(self, name: str, like: DataFrame) -> DataFrame:
+        """An append-only table, or an empty one like ``like`` if no batch has added a row."""
+        return self.read(name).drop("batch_id") if self.found(name, "batch_id=*") else like.limit(0)
+
     def read_other_batches(self, name: str, batch: int) -> DataFrame | None:
-        if not self.exists(self.path(name)):
+        if not self.found(name, "batch_id=*"):
             return None
         return self.read(name).where(F.col("batch_id") != batch)
 
@@ -141,8 +177,8 @@ def run_batch(spark: SparkSession, landed: Landed, warehouse_root: str, batch: i
     Steps already marked done for the batch are skipped, so a stopped run resumes; rerunning a
     finished batch changes nothing. Returns the published daily totals.
     """
-    wh = Warehouse(spark, warehouse_root)
     b = batch if batch is not None else _last_batch(landed)
+    wh = Warehouse(spark, warehouse_root, b)
     p = replace(params or Params(), up_to_batch=b)
 
     def step(name, fn):
@@ -166,18 +202,20 @@ def run_batch(spark: SparkSession, landed: Landed, warehouse_root: str, batch: i
                                                       "name_map", b))
     step("event_categories", lambda: wh.write_batch_partition(build.new_event_categories().select(*EVENT_COLUMNS),
                                                               "event_categories", b))
-    build.stored_name_map = wh.read("name_map").drop("batch_id")
+    build.stored_name_map = wh.read_grown("name_map", build.new_name_mappings().select(*matching.MAP_COLUMNS))
     build._memo.pop("new_name_mappings", None)
     build._memo["name_map"] = build.stored_name_map
-    events = wh.read("event_categories").drop("batch_id")
+    events = wh.read_grown("event_categories", build.new_event_categories().select(*EVENT_COLUMNS))
     build._memo["dim_event_category"] = marts.dim_event_category(events)
     # 4. Quality gate: errors stop the batch before anything is published.
     step("quality", lambda: _quality(wh, build, b))
     failing = wh.read(f"reports/quality/batch_id={b}").where(F.col("status") == "FAIL")
     if failing.limit(1).count():
+        wh.fail(b)
         raise QualityGateError(f"batch {b}: error checks failed; nothing published")
     # 5. Publish the marts, then 6. archive the batch's raw lines.
     step("gold", lambda: export_marts(wh, build))
+    step("publish", lambda: wh.publish(b))
     step("archive", lambda: archive_batch(wh, landed, b))
     return wh.read("gold/fct_transaction_total").select(
         "transaction_date_key", "customer_id", "wrapper_id", "asset_id", "total_quantity_held", "daily_amount_gbp")
@@ -264,9 +302,9 @@ LINE_TABLES = tuple(sorted({f.lines for f in fm.FORMATS}))
 
 def _archived_through(wh: Warehouse) -> int | None:
     """The latest batch whose archive step completed, from the step markers."""
-    fs, p = wh._fs(wh.path("_done", "*", "archive"))
+    fs, p = wh._fs(wh.path("_done", "*", "*", "archive"))
     found = fs.globStatus(p)
-    batches = [int(st.getPath().getParent().getName()) for st in (found or [])]
+    batches = [int(st.getPath().getParent().getParent().getName()) for st in (found or [])]
     return max(batches) if batches else None
 
 

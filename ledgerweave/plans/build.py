@@ -281,5 +281,6 @@ class Build:
     def dim_date(self):
         return self._m("dim_date", lambda: marts.calendar_covering(
             self.fct_transactions().select("transaction_date_key").unionByName(
-                self.fct_cash().select(F.col("transfer_date_key").alias("transaction_date_key")))
+                self.fct_cash().select(F.col("transfer_date_key").alias("transaction_date_key"))).unionByName(
+                self.fct_quotes().select(F.col("quotation_date_key").alias("transaction_date_key")))
             .select(F.to_date(F.col("transaction_date_key").cast("string"), "yyyyMMdd").alias("d")), "d"))

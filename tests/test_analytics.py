@@ -65,3 +65,21 @@ def test_running_balance(spark):
             for r in analytics.running_balance(fct).orderBy("transfer_date_key").collect()]
     assert rows == [(20240101, Decimal("10"), Decimal("10")), (20240105, Decimal("-3"), Decimal("7")),
                     (20240106, Decimal("0"), Decimal("7"))]
+
+
+def test_smallest_root_near_the_ends_and_of_close_roots():
+    assert analytics.smallest_root(np.array([1.0, 0.0]), np.array([-100.0, 2.0])) == pytest.approx(-0.98, abs=1e-9)
+    # (u - 1.1)(u - 1.1001) has two roots that lie closer than any practical grid.
+    close = analytics.smallest_root(np.array([2.0, 1.0, 0.0]), np.array([1.0, -2.2001, 1.1 * 1.1001]))
+    assert close == pytest.approx(0.1, abs=1e-6)
+
+
+def test_contributions_count_and_withdrawals_do_not(spark):
+    rows = [("c", "isa", "NET CONTRIBUTION", "2024-04-05", 100.0), ("c", "isa", "NET CONTRIBUTION", "2024-04-06", None),
+            ("c", "isa", "PAYMENT", "2022-05-01", -5.0), ("c", "gia", "NET CONTRIBUTION", "2024-04-06", 7.0)]
+    cash = spark.createDataFrame(rows, "customer_id string, wrapper_key string, transfer_subtype_cd string, d string, a double") \
+        .selectExpr("customer_id", "wrapper_key", "transfer_subtype_cd", "date(d) transfer_dt",
+                    "cast(a as decimal(18,4)) transfer_amount_gbp_num")
+    kinds = spark.createDataFrame([("isa", "ISA"), ("gia", "GENERAL")], "wrapper_key string, wrapper_type_cd string")
+    got = {r[1]: tuple(map(float, r[2:])) for r in analytics.tax_year_contributions(cash, kinds).collect()}
+    assert got == {"2023/2024": (100.0, 19900.0), "2024/2025": (0.0, 20000.0)}

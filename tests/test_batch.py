@@ -71,4 +71,19 @@ def test_error_check_blocks_publishing(spark):
     root = _wh(spark)
     with pytest.raises(QualityGateError):
         run_batch(spark, landed, root, params=PARAMS)
-    assert not Warehouse(spark, root).exists(f"{root}/gold/fct_transaction_total")
+    assert Warehouse(spark, root).published() is None
+    # The corrected batch starts anew and is published.
+    run_batch(spark, build_landed(spark), root, params=PARAMS)
+    assert Warehouse(spark, root).published() is not None
+
+
+def test_older_batch_keeps_its_own_rows(spark):
+    root, landed = _wh(spark), build_landed(spark)
+    batches = sorted(r[0] for r in landed.table("landed_files").select("batch_id").distinct().collect())
+    rows = lambda b: sorted((tuple(r) for r in run_batch(spark, landed, root, b, params=PARAMS).collect()), key=repr)
+    first = rows(batches[0])
+    last = rows(batches[-1])
+    assert rows(batches[0]) == first
+    assert sorted((tuple(r) for r in Warehouse(spark, root).read("gold/fct_transaction_total")
+                   .select("transaction_date_key", "customer_id", "wrapper_id", "asset_id", "total_quantity_held",
+                           "daily_amount_gbp").collect()), key=repr) == last
