@@ -3,15 +3,18 @@ the job's result as a DataFrame, built from the shared build graph (``plans.buil
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import formats as fm
-from .operators import analytics, quality, textmodel
+from .operators import analytics, quality, statements, textmodel, valuation
 from .operators import matching as _matching
 from .plans import batch as _batch
 from .plans import suite as _suite
 from .plans.build import Build
+from .session import checkpoint_dir, checkpointed
 from .sources.landed import Landed
 from .streaming import statements as _streams
 
@@ -55,6 +58,17 @@ def current_statements(spark: SparkSession, root: str) -> DataFrame:
     return _b(spark, root).current_statements()
 
 
+def statement_changes(spark: SparkSession, root: str, dropped_to: str | None = None) -> DataFrame:
+    """Lines that each statement file keeps, adds and drops compared with the one before it.
+
+    The dropped lines are written to ``dropped_to``, by default a new folder in the session's
+    shared one.
+    """
+    changes = _b(spark, root).line_changes().transform(checkpointed)
+    statements.dropped_lines(changes).write.parquet(dropped_to or f"{checkpoint_dir(spark)}/dropped-lines-{uuid.uuid4().hex}")
+    return statements.change_report(changes)
+
+
 def master_data_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The winning line per master entity and natural key."""
     return _b(spark, root).master_upsert()
@@ -331,10 +345,29 @@ def money_weighted_return(spark, root):
 def time_weighted_return(spark, root):
     """Chained sub-period returns between external cash flows per customer and account kind."""
     b = _b(spark, root)
-    return analytics.time_weighted_return(b.cash_ledger(), b.fct_transactions(), b.fct_quotes(),
+    return valuation.time_weighted_return(b.cash_ledger(), b.cash_moves(), b.fct_transactions(), b.fct_quotes(),
                                           b.params.valuation_date)
 
 
+def monthly_account_report(spark, root):
+    """Opening and closing value of each account kind month by month, and what changed it."""
+    b = _b(spark, root)
+    return valuation.monthly_report(b.cash_ledger(), b.cash_moves(), b.fct_transactions(), b.fct_quotes(),
+                                    b.params.valuation_date)
+
+
+def holdings_valuation_history(spark, root):
+    """Every holding valued at every month end."""
+    b = _b(spark, root)
+    return valuation.holdings_history(b.fct_transactions(), b.fct_quotes(), b.params.valuation_date)
+
+
+def taxable_gains(spark, root):
+    """Realised gains per customer, asset and UK tax year where capital tax is due."""
+    b = _b(spark, root)
+    return valuation.taxable_gains(b.fct_transactions(), b.dim_wrapper())
+
+
 def cutoff_period_totals(spark, root):
     return analytics.cutoff_period_totals(_b(spark, root).fct_transactions())
 

@@ -281,89 +281,3 @@ def split_reconciliation(stage_workplace_cash: DataFrame, split: DataFrame) -> D
     parts = split.groupBy("line_id").agg(F.sum("transfer_amount_gbp_num").cast(WIDE).alias("split_total"))
     return contrib.join(parts, "line_id", "left").select(
         "line_id", "gross", "split_total", (F.col("split_total") - F.col("gross")).cast(WIDE).alias("difference"))
-
-
-def _asof_last(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> DataFrame:
-    """Carry the last non-null value of each column forward in ``order`` within ``keys``."""
-    w = Window.partitionBy(*keys).orderBy(order, "_marker").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.select(*keys, order, "_marker", *[F.last(c, ignorenulls=True).over(w).alias(c) for c in cols])
-
-
-def time_weighted_return(cash_ledger: DataFrame, fct_transactions: DataFrame, fct_quotes: DataFrame,
-                         on: dt.date) -> DataFrame:
-    """Time-weighted return per (customer, account kind) up to ``on``.
-
-    Valuation points are the days with external flows (contributions, tax relief, transfers
-    in, payments out) and ``on``. The value at a point is the end-of-day cash balance plus the
-    holdings priced at the latest quote on or before it, else the holding's last trade price. Each sub-period's return
-    is (V_i - F_i) / V_{i-1} - 1 with F_i the flow on day i; sub-periods opening at zero are
-    skipped. Returns are chained by a product.
-
-    Every as-of lookup is a union of facts and valuation points followed by a forward-fill
-    window, per (group, asset) or per asset, so a window partition is bounded by calendar days.
-    """
-    v = int(on.strftime("%Y%m%d"))
-    flows = cash_ledger.where((F.col("transfer_dt") <= F.lit(on))
-                              & F.col("transfer_subtype_cd").isin(*MONEY_IN, *MONEY_OUT)) \
-        .groupBy("customer_id", "wrapper_id", F.col("transfer_dt").alias("d")) \
-        .agg(F.sum(F.col("transfer_amount_gbp_num").cast("double")).alias("flow"))
-    points = flows.select("customer_id", "wrapper_id", "d").unionByName(
-        flows.select("customer_id", "wrapper_id").distinct().withColumn("d", F.lit(on))).distinct()
-    trades = fct_transactions.where(F.col("asset_id").isNotNull() & (F.col("transaction_date_key") <= v)) \
-        .groupBy("customer_id", "wrapper_id", "asset_id", key_to_date("transaction_date_key").alias("d")) \
-        .agg(F.sum(F.col("quantity_held").cast("double")).alias("dq"),
-             F.max(F.struct("line_id", "market_unit_price_gbp")).getField("market_unit_price_gbp")
-             .cast("double").alias("trade_price"))
-    w_units = Window.partitionBy("customer_id", "wrapper_id", "asset_id").orderBy("d") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    held = trades.withColumn("units", F.sum("dq").over(w_units))
-    assets_of = held.select("customer_id", "wrapper_id", "asset_id").distinct()
-    marks = points.join(assets_of, ["customer_id", "wrapper_id"])
-    stream = held.select("customer_id", "wrapper_id", "asset_id", "d", "units", "trade_price",
-                         F.lit(0).alias("_marker")) \
-        .unionByName(marks.select("customer_id", "wrapper_id", "asset_id", "d", F.lit(None).cast("double").alias("units"),
-                                  F.lit(None).cast("double").alias("trade_price"), F.lit(1).alias("_marker")))
-    asof_units = _asof_last(stream, ["customer_id", "wrapper_id", "asset_id"], "d", ["units", "trade_price"]) \
-        .where(F.col("_marker") == 1)
-    need = asof_units.select("asset_id", "d").distinct()
-    quotes = fct_quotes.select("asset_id", key_to_date("quotation_date_key").alias("d"),
-                               F.col("market_unit_price_gbp").cast("double").alias("quote"), F.lit(0).alias("_marker"))
-    qstream = quotes.unionByName(need.select("asset_id", "d", F.lit(None).cast("double").alias("quote"),
-                                             F.lit(1).alias("_marker")))
-    asof_price = _asof_last(qstream, ["asset_id"], "d", ["quote"]).where(F.col("_marker") == 1).drop("_marker")
-    valued = asof_units.join(asof_price, ["asset_id", "d"], "left") \
-        .select("customer_id", "wrapper_id", "d",
-                (F.coalesce(F.col("units"), F.lit(0.0)) * F.coalesce(F.col("quote"), F.col("trade_price"), F.lit(0.0)))
-                .alias("v"))
-    holdings_value = valued.groupBy("customer_id", "wrapper_id", "d").agg(F.sum("v").alias("hv"))
-    # Cash held in the account is part of its value: the running balance of every cash movement
-    # (contributions, purchases, fees, income) as of each valuation point.
-    cash = cash_ledger.where(F.col("transfer_dt") <= F.lit(on)) \
-        .groupBy("customer_id", "wrapper_id", F.col("transfer_dt").alias("d")) \
-        .agg(F.sum(F.col("transfer_amount_gbp_num").cast("double")).alias("day_cash"))
-    w_cash = Window.partitionBy("customer_id", "wrapper_id").orderBy("d", "_marker") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cstream = cash.select("customer_id", "wrapper_id", "d", "day_cash", F.lit(0).alias("_marker")) \
-        .unionByName(points.select("customer_id", "wrapper_id", "d", F.lit(0.0).alias("day_cash"),
-                                   F.lit(1).alias("_marker")))
-    balance = cstream.withColumn("cash", F.sum("day_cash").over(w_cash)).where(F.col("_marker") == 1) \
-        .select("customer_id", "wrapper_id", "d", "cash")
-    value = balance.join(holdings_value, ["customer_id", "wrapper_id", "d"], "left") \
-        .select("customer_id", "wrapper_id", "d", (F.col("cash") + F.coalesce("hv", F.lit(0.0))).alias("value"))
-    series = points.join(value, ["customer_id", "wrapper_id", "d"], "left") \
-        .join(flows, ["customer_id", "wrapper_id", "d"], "left") \
-        .select("customer_id", "wrapper_id", "d", F.coalesce("value", F.lit(0.0)).alias("value"),
-                F.coalesce("flow", F.lit(0.0)).alias("flow"))
-    w = Window.partitionBy("customer_id", "wrapper_id").orderBy("d")
-    r = series.withColumn("prev", F.lag("value").over(w)) \
-        .withColumn("r", F.when(F.col("prev") > 0, (F.col("value") - F.col("flow")) / F.col("prev") - 1.0))
-    out = r.groupBy("customer_id", "wrapper_id").agg(
-        F.count("r").alias("periods"),
-        F.product(F.when(F.col("r").isNotNull(), 1.0 + F.col("r"))).alias("growth"),
-        F.min("d").alias("first_day"))
-    years = F.datediff(F.lit(on), F.col("first_day")) / 365.0
-    twr = F.when(F.col("periods") > 0, F.col("growth") - 1.0)
-    return out.select("customer_id", "wrapper_id", F.col("periods").cast("long").alias("periods"),
-                      twr.alias("twr"),
-                      F.when((F.col("periods") > 0) & (years > 0) & (F.col("growth") > 0),
-                             F.pow(F.col("growth"), 1.0 / years) - 1.0).alias("annualised_twr"))

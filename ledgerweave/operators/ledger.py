@@ -15,8 +15,11 @@ EVENT_COLUMNS = ("event_categorisation_id", "event_categorisation_type", "event_
 NAME_COLUMNS = ("asset_local_name_id", "asset_local_name_txt", "company_number_key", "company_number_system_cd")
 
 
-def _union(frames, columns) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), [f.select(*columns) for f in frames])
+def _union(feeds: dict[str, DataFrame], columns) -> DataFrame:
+    """The feeds' rows with the line table that each comes from. Every line table numbers its
+    own lines, so only both together name a line."""
+    return reduce(lambda a, b: a.unionByName(b),
+                  [f.select(F.lit(table).alias("source_table"), *columns) for table, f in feeds.items()])
 
 
 def _account_keys(df: DataFrame) -> DataFrame:
@@ -25,15 +28,15 @@ def _account_keys(df: DataFrame) -> DataFrame:
         .withColumn("wrapper_id", surrogate_key("wrapper_key"))
 
 
-def trade_ledger(*feeds: DataFrame) -> DataFrame:
-    """UNION ALL of the trade feeds with customer, company, wrapper and event keys."""
+def trade_ledger(feeds: dict[str, DataFrame]) -> DataFrame:
+    """UNION ALL of the trade feeds, by line table, with customer, company, wrapper and event keys."""
     u = _account_keys(_union(feeds, TRADE_COLUMNS))
     return u.withColumn("event_categorisation_id",
                         surrogate_key(F.lit("ORDER"), "order_type_cd", "order_subtype_cd"))
 
 
-def cash_ledger(*feeds: DataFrame) -> DataFrame:
-    """UNION ALL of the cash feeds with customer, company, wrapper and event keys."""
+def cash_ledger(feeds: dict[str, DataFrame]) -> DataFrame:
+    """UNION ALL of the cash feeds, by line table, with customer, company, wrapper and event keys."""
     u = _account_keys(_union(feeds, CASH_COLUMNS))
     return u.withColumn("event_categorisation_id",
                         surrogate_key(F.lit("TRANSFER"), "transfer_type_cd", "transfer_subtype_cd"))

@@ -3,7 +3,9 @@ account's owner, provider and account kind."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import fold
@@ -46,3 +48,50 @@ def account_stamps(accounts: DataFrame) -> DataFrame:
 def stamp(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the four account columns of each line's account (left join keeps every line)."""
     return lines.join(account_stamps(accounts), "account_id", "left")
+
+
+def line_values(stamped: DataFrame, lines: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per line its file, its date, and its normalised values as one text."""
+    staged = stage(stamped)
+    date = "transfer_dt" if "transfer_dt" in staged.columns else "transaction_dt"
+    kept = [c for c in staged.columns if c not in ("line_id", *STAMP_COLUMNS)]
+    return staged.select("line_id", F.col(date).alias("dated"), F.to_json(F.struct(*kept)).alias("line")) \
+        .join(lines.select("line_id", "file_id"), "line_id").drop("line_id")
+
+
+def line_changes(status: DataFrame, values: DataFrame) -> DataFrame:
+    """Every accepted statement file that has a predecessor, with each of its or the predecessor's
+    lines: how often the line occurs in the file (``now``) and in the predecessor (``before``).
+
+    A file without lines in either has one row with a null line.
+    """
+    in_order = Window.partitionBy("account_id", "file_name").orderBy("landed_at", "file_id")
+    files = status.where((F.col("status") == "LOADED") & F.col("account_id").isNotNull()) \
+        .select("file_id", "account_id", "file_name", F.lag("file_id").over(in_order).alias("previous_file_id")) \
+        .where("previous_file_id is not null")
+    counted = values.groupBy("file_id", "dated", "line").agg(F.count(F.lit(1)).alias("n"))
+    roles = files.select("file_id", F.col("file_id").alias("pair"), F.lit(True).alias("new")) \
+        .unionByName(files.select(F.col("previous_file_id").alias("file_id"), F.col("file_id").alias("pair"), F.lit(False).alias("new")))
+    sides = counted.join(roles, "file_id").groupBy(F.col("pair").alias("file_id"), "dated", "line").agg(
+        F.sum(F.when(F.col("new"), F.col("n")).otherwise(0)).alias("now"),
+        F.sum(F.when(F.col("new"), 0).otherwise(F.col("n"))).alias("before"))
+    return files.join(sides, "file_id", "left")
+
+
+def change_report(changes: DataFrame) -> DataFrame:
+    """Per file the lines kept, added and dropped, and the added ones that are dated on or before
+    the predecessor's latest date. Equal lines count as often as they occur."""
+    files = ["file_id", "previous_file_id", "account_id", "file_name"]
+    latest = changes.where("before > 0").groupBy("file_id").agg(F.max("dated").alias("latest"))
+    added = F.greatest(F.col("now") - F.col("before"), F.lit(0))
+    count = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return changes.join(latest, "file_id", "left").groupBy(*files).agg(
+        count(F.least("now", "before")).alias("kept"), count(added).alias("added"),
+        count(F.when(F.col("dated") <= F.col("latest"), added)).alias("backdated"),
+        count(F.greatest(F.col("before") - F.col("now"), F.lit(0))).alias("dropped"))
+
+
+def dropped_lines(changes: DataFrame) -> DataFrame:
+    """The lines that a file no longer has, with their values and how many are gone."""
+    return changes.where("before > now").select("file_id", "previous_file_id", "account_id", "file_name", "dated", "line",
+                                                (F.col("before") - F.col("now")).alias("times"))

@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import formats as fm
-from ..operators import classify, contracts, ingest, ledger, marts, masters, matching, staging, statements
+from ..operators import classify, contracts, ingest, ledger, marts, masters, matching, staging, statements, valuation
 from ..sources.landed import Landed
 from ..session import checkpointed
 
+# How the lines of each statement format are normalised before two files are compared.
+STAGED = {"share_plan": staging.stage_share_plan_cash, "workplace": staging.stage_workplace_trades,
+          "platform_trades": staging.stage_platform_trades, "platform_cash": staging.stage_platform_cash}
+
 
 @dataclass(frozen=True)
 class Params:
@@ -111,6 +115,14 @@ class Build:
         parts = [self.current(f) for f in fm.STATEMENTS]
         return reduce(lambda a, b: a.unionByName(b), parts)
 
+    def line_changes(self) -> DataFrame:
+        """How often each line occurs in a statement file and in the one before it."""
+        def values(fmt):
+            lines = self.bronze(fmt)
+            return statements.line_values(statements.stamp(lines, self.table("accounts")), lines, STAGED[fmt.key])
+        return statements.line_changes(self.status(fm.STATEMENTS),
+                                       reduce(lambda a, b: a.unionByName(b), [values(f) for f in fm.STATEMENTS]))
+
     def lines(self, fmt: fm.Format) -> DataFrame:
         """Current bronze lines of a statement format, stamped with their account."""
         return self._m(("lines", fmt.key), lambda: statements.stamp(
@@ -192,12 +204,17 @@ class Build:
 
     # -- ledgers -------------------------------------------------------------------------
     def trade_ledger(self):
-        return self._shared("trade_ledger", lambda: ledger.trade_ledger(
-            self.share_plan_trades(), self.workplace_trades(), self.platform_trades()))
+        return self._shared("trade_ledger", lambda: ledger.trade_ledger({
+            fm.SHARE_PLAN.lines: self.share_plan_trades(), fm.WORKPLACE.lines: self.workplace_trades(),
+            fm.PLATFORM_TRADES.lines: self.platform_trades()}))
 
     def cash_ledger(self):
-        return self._shared("cash_ledger", lambda: ledger.cash_ledger(
-            self.share_plan_cash(), self.contribution_split(), self.isa_cash(), self.pension_cash()))
+        return self._shared("cash_ledger", lambda: ledger.cash_ledger({
+            fm.SHARE_PLAN.lines: self.share_plan_cash(), fm.WORKPLACE.lines: self.contribution_split(),
+            fm.PLATFORM_CASH.lines: self.isa_cash().unionByName(self.pension_cash())}))
+
+    def cash_moves(self):
+        return self._m("cash_moves", lambda: valuation.cash_moves(self.cash_ledger(), self.trade_ledger()))
 
     def local_names(self):
         return self._m("local_names", lambda: ledger.local_names(self.trade_ledger()))

@@ -134,9 +134,10 @@ cash_rows AS (
     FROM cash_base
 ),
 rows AS (
-    SELECT * FROM plan_rows UNION ALL SELECT * FROM work_rows UNION ALL SELECT * FROM cash_rows
+    SELECT 'plan_allocations' AS source_table, * FROM plan_rows UNION ALL SELECT 'workplace_lines', * FROM work_rows
+    UNION ALL SELECT 'platform_cash_lines', * FROM cash_rows
 )
-SELECT r.line_id, r.dt AS transfer_dt, s.email AS customer_email_txt, s.num AS company_number_key,
+SELECT r.source_table, r.line_id, r.dt AS transfer_dt, s.email AS customer_email_txt, s.num AS company_number_key,
        s.sys AS company_number_system_cd, s.wrap AS wrapper_key, r.ttype AS transfer_type_cd,
        r.sub AS transfer_subtype_cd, r.amount AS transfer_amount_gbp_num,
        md5(coalesce(s.email, '_dbt_utils_surrogate_key_null_')) AS customer_id,

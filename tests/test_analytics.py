@@ -32,15 +32,6 @@ def case(spark):
     return cash, trades, quotes
 
 
-def test_time_weighted_return(case):
-    cash, trades, quotes = case
-    r = analytics.time_weighted_return(cash, trades, quotes, D(2024, 12, 31)).first()
-    units = 18.3333
-    expected = ((units * 120 - 1000) / 1000) * (units * 132 / (units * 120)) - 1
-    assert r["periods"] == 2
-    assert r["twr"] == pytest.approx(expected, abs=1e-9)
-
-
 def test_asof_valuation(case):
     _, trades, quotes = case
     r = analytics.asof_valuation(trades, quotes, D(2024, 12, 31)).first()
