@@ -29,6 +29,12 @@ def total(amount: str | Column, when: Column | None = None) -> Column:
     return F.coalesce(F.sum(value), F.lit(0)).cast(TOTAL)
 
 
+def narrow(column: str) -> Column:
+    """The value, 0 for null, with room for the sum's extra digit: at full precision, Spark
+    gives up a decimal place for it."""
+    return F.coalesce(column, F.lit(0)).cast(WIDE)
+
+
 def carried(facts: DataFrame, marks: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """``marks`` (keys and day ``d``) with the last non-null value of each column up to that day."""
     empty = [F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in columns]
@@ -100,7 +106,7 @@ def values_at(points: DataFrame, moves: DataFrame, fct_transactions: DataFrame,
         .select(*GROUP, "d", F.sum("change").over(so_far).cast(TOTAL).alias("cash"))
     held = holdings_at(points, fct_transactions, fct_quotes).groupBy(*GROUP, "d").agg(F.sum("value").alias("held"))
     return carried(balance, points, list(GROUP), ["cash"]).join(held, [*GROUP, "d"], "left") \
-        .select(*GROUP, "d", (F.coalesce("cash", F.lit(0)) + F.coalesce("held", F.lit(0))).cast(TOTAL).alias("value"))
+        .select(*GROUP, "d", (narrow("cash") + narrow("held")).cast(TOTAL).alias("value"))
 
 
 def external(cash_ledger: DataFrame, on: dt.date) -> DataFrame:
@@ -148,7 +154,7 @@ def monthly_report(cash_ledger: DataFrame, moves: DataFrame, fct_transactions: D
     opening = F.coalesce(F.lag("value").over(Window.partitionBy(*GROUP).orderBy("d")), F.lit(0)).cast(TOTAL)
     rows = values_at(points, moves, fct_transactions, fct_quotes).join(months, [*GROUP, "d"], "left") \
         .select(*GROUP, F.col("d").alias("month_end"), opening.alias("opening_value"), *sums, F.col("value").alias("closing_value"))
-    gain = F.col("closing_value") - F.col("opening_value") - F.col("money_in") - F.col("money_out")
+    gain = narrow("closing_value") - narrow("opening_value") - narrow("money_in") - narrow("money_out")
     return rows.select(*GROUP, "month_end", "opening_value", "money_in", "money_out", "income", "fees",
                        gain.cast(TOTAL).alias("gain"), "closing_value")
 

@@ -31,6 +31,8 @@ def test_money_already_invested_is_not_also_cash(spark, table):
             (table, "c", "w", D(2024, 7, 1), "NET CONTRIBUTION", Decimal(1200))]
     if table == "platform_cash_lines":  # only platforms list the cash side of a trade
         cash += [(t, c, w, d, "PURCHASE", -a) for t, c, w, d, _, a in cash]
+    tiny = Decimal("0.00000001")
+    cash.append((table, "c", "w", D(2024, 3, 5), "DIVIDEND", tiny))
     trades = [(trade_table, 1, "c", "w", D(2024, 1, 1), "a", Decimal(10), Decimal(100), Decimal(1000)),
               (trade_table, 2, "c", "w", D(2024, 7, 1), "a", Decimal(10), Decimal(120), Decimal(1200))]
     case = account(spark, cash, trades, [("a", 20240701, Decimal(120)), ("a", 20241231, Decimal(132)), ("a", 20240702, None)])
@@ -40,7 +42,8 @@ def test_money_already_invested_is_not_also_cash(spark, table):
     assert len(months) == 12 and D(2024, 12, 30) in months
     assert months[D(2024, 2, 29)]["closing_value"] == 1000 and months[D(2024, 2, 29)]["gain"] == 0
     july = months[D(2024, 7, 31)]
-    assert (july["opening_value"], july["money_in"], july["gain"], july["closing_value"]) == (1000, 1200, 200, 2400)
+    assert (july["opening_value"], july["money_in"], july["gain"], july["closing_value"]) == (1000 + tiny, 1200, 200, 2400 + tiny)
+    assert months[D(2024, 3, 31)]["gain"] == months[D(2024, 3, 31)]["income"] == tiny
 
 
 def test_holdings_at_month_ends(spark):
