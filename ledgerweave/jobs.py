@@ -29,16 +29,24 @@ def contract_check(spark: SparkSession, root: str) -> DataFrame:
     return _b(spark, root).contract_check()
 
 
-def bronze_load(spark: SparkSession, root: str) -> DataFrame:
-    """Per-file typed-load report over every landed file."""
-    return _b(spark, root).load_report()
+def _warehouse(spark: SparkSession, landed: Landed, warehouse: str | None) -> _batch.Warehouse:
+    return _batch.Warehouse(spark, warehouse or _batch.scratch_warehouse(spark), _batch.last_batch(landed))
+
+
+def bronze_load(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Writes all typed tables to the warehouse and reports per landed file."""
+    b = _b(spark, root)
+    wh = _warehouse(spark, b.landed, warehouse)
+    _batch.load(wh, b, wh.batch)
+    return wh.read(f"reports/load/batch_id={wh.batch}")
 
 
 def _ingest(fmt: fm.Format):
-    def job(spark: SparkSession, root: str) -> DataFrame:
-        return _b(spark, root).bronze(fmt)
+    def job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+        b = _b(spark, root)
+        return _batch.load_format(_warehouse(spark, b.landed, warehouse), b, fmt)
     job.__name__ = "ingest_" + fmt.key
-    job.__doc__ = f"Bronze table of the {fmt.contract} format: kept lines of accepted files, typed."
+    job.__doc__ = f"Writes and returns the typed table of the {fmt.contract} format: kept lines of accepted files."
     return job
 
 
@@ -69,9 +77,10 @@ def statement_changes(spark: SparkSession, root: str, dropped_to: str | None = N
     return statements.change_report(changes)
 
 
-def master_data_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The winning line per master entity and natural key."""
-    return _b(spark, root).master_upsert()
+def master_data_upsert(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Writes the current master tables; returns the winning line per entity and natural key."""
+    b = _b(spark, root)
+    return _batch.upsert_masters(_warehouse(spark, b.landed, warehouse), b)
 
 
 # -- staging ----------------------------------------------------------------------------------
@@ -374,7 +383,7 @@ def cutoff_period_totals(spark, root):
 
 def cash_balance_reconciliation(spark, root):
     b = _b(spark, root)
-    lines = b.bronze(fm.PLATFORM_CASH).join(b.current(fm.PLATFORM_CASH).select("file_id"), "file_id", "left_semi")
+    lines = b.bronze(fm.PLATFORM_CASH, b.current(fm.PLATFORM_CASH))
     with_no = lines.join(b.table(fm.PLATFORM_CASH.lines).select("line_id", "line_no").distinct(), "line_id")
     return analytics.cash_balance_reconciliation(with_no)
 
@@ -424,9 +433,11 @@ def unmatched_names(spark, root):
     return _matching.unmatched_names(_matching.resolve_assets(b.trade_ledger(), b.name_map()), b.keyed_assets())
 
 
-def name_map_full_rebuild(spark, root):
-    """Every local name with its current best asset, ignoring any stored map."""
-    return _b(spark, root).best_match()
+def name_map_full_rebuild(spark, root, warehouse: str | None = None):
+    """Replaces the stored name map by every local name's current best asset."""
+    b = _b(spark, root)
+    wh = _warehouse(spark, b.landed, warehouse)
+    return _batch.rebuild_name_map(wh, b, wh.batch)
 
 
 # -- batch plans -----------------------------------------------------------------------------------

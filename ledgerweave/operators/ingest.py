@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..formats import KIND_REASON, REASONS, Format
@@ -19,41 +19,43 @@ from .sizing import broadcast_if_small
 _ERR = "_err_"
 
 
-def typed_lines(lines: DataFrame, files: DataFrame, fmt: Format) -> DataFrame:
-    """Convert one format's landed lines; one row per distinct line_id.
-
-    ``files`` is the per-file table from ``file_formats``; only lines of files of this format
-    are taken. Adds ``_guarded`` (the guard column is null) and one failure flag per reason,
-    counted on kept lines only.
-    """
-    own = files.where(F.col("format_key") == fmt.key).select("file_id", "account_id")
-    # Replayed lines are identical rows, so a hash distinct over the raw columns removes them
-    # exactly (and, unlike dropDuplicates on text columns, stays a hash aggregate).
-    raw = lines.select("line_id", "file_id", *[f.source for f in fmt.fields if f.kind != "skip"]).distinct()
-    base = raw.join(broadcast_if_small(own), "file_id")
-    guarded = F.col(fmt.guard).isNull()
-    cols = [F.col("line_id"), F.col("file_id"), F.col("account_id"), guarded.alias("_guarded")]
-    flags: dict[str, list] = {r: [] for r in KIND_REASON.values()}
+def failures(fmt: Format) -> dict[str, Column]:
+    """Per reason, whether a kept line has a value that does not convert."""
+    kept = F.col(fmt.guard).isNotNull()
+    flags: dict[str, list] = {r: [F.lit(False)] for r in KIND_REASON.values()}
     for fld in fmt.fields:
-        if fld.kind == "skip":
-            continue
-        value, failed = CONVERTERS[fld.kind](F.col(fld.source))
-        if fld.output:
-            cols.append(value.alias(fld.output))
         if fld.kind in KIND_REASON:
-            flags[KIND_REASON[fld.kind]].append(failed)
-    for reason, conds in flags.items():
-        any_failed = reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
-        cols.append((~guarded & any_failed).alias(_ERR + reason))
-    return base.select(*cols)
+            flags[KIND_REASON[fld.kind]].append(CONVERTERS[fld.kind](F.col(fld.source))[1])
+    return {reason: kept & reduce(lambda a, b: a | b, conds) for reason, conds in flags.items()}
+
+
+def accepted_files(lines: DataFrame, files: DataFrame, fmt: Format) -> DataFrame:
+    """The files of one format whose header and values are all good.
+
+    ``files`` is the per-file table from ``file_formats``. Only failing lines leave the scan;
+    a replayed line fails like its first copy, so replays need not be removed for this.
+    """
+    bad = lines.where(reduce(lambda a, b: a | b, failures(fmt).values())).select("file_id").distinct()
+    own = files.where((F.col("format_key") == fmt.key) & F.col("contract_ok"))
+    return own.join(bad, "file_id", "left_anti").select("file_id", "file_name", "account_id", "landed_at")
+
+
+def lines_of(lines: DataFrame, files: DataFrame, fmt: Format) -> DataFrame:
+    """One format's landed lines of the given files, each distinct line once, with its account.
+
+    Other files' lines go before the shuffle. Replayed lines are identical rows, so a hash
+    distinct over the raw columns removes them exactly.
+    """
+    return lines.select("line_id", "file_id", *[f.source for f in fmt.fields if f.kind != "skip"]) \
+        .join(broadcast_if_small(files.select("file_id", "account_id")), "file_id").distinct()
 
 
-def file_stats(typed: DataFrame) -> DataFrame:
+def file_stats(lines: DataFrame, fmt: Format) -> DataFrame:
     """Per file: distinct lines, guarded lines and whether each kind of conversion failed."""
-    return typed.groupBy("file_id").agg(
+    return lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("rows_in"),
-        F.sum(F.col("_guarded").cast("long")).alias("rows_guarded"),
-        *[F.max(F.col(_ERR + r)).alias(_ERR + r) for r in KIND_REASON.values()],
+        F.count_if(F.col(fmt.guard).isNull()).alias("rows_guarded"),
+        *[F.max(failed).alias(_ERR + reason) for reason, failed in failures(fmt).items()],
     )
 
 
@@ -80,11 +82,11 @@ def file_status(files: DataFrame, stats: DataFrame) -> DataFrame:
                                        F.col("rows_in") - F.col("rows_guarded")).otherwise(F.lit(0)).cast("long"))
 
 
-def bronze(typed: DataFrame, status: DataFrame, fmt: Format) -> DataFrame:
-    """The bronze table of one format: kept lines of accepted files, typed."""
-    accepted = status.where(F.col("status") == "LOADED").select("file_id")
-    return typed.where(~F.col("_guarded")).join(accepted, "file_id", "left_semi") \
-        .select(*fmt.bronze_columns)
+def bronze(lines: DataFrame, files: DataFrame, fmt: Format) -> DataFrame:
+    """The typed table of one format: kept lines of the given accepted files."""
+    kept = lines_of(lines, files, fmt).where(F.col(fmt.guard).isNotNull())
+    typed = {f.output: CONVERTERS[f.kind](F.col(f.source))[0].alias(f.output) for f in fmt.fields if f.output}
+    return kept.select(*[typed.get(c, F.col(c)) for c in fmt.bronze_columns])
 
 
 def quarantine(status: DataFrame) -> DataFrame:

@@ -28,15 +28,14 @@ def _key_expr(col: str) -> F.Column:
     return F.col(col) if col == "quotation_date" else fold(col)
 
 
-def latest_per_key(bronze: DataFrame, status: DataFrame, kind: str) -> DataFrame:
+def latest_per_key(bronze: DataFrame, files: DataFrame, kind: str) -> DataFrame:
     """One bronze row per folded natural key, from the newest delivery.
 
-    Uses a max over a (landed_at, file_id, line order, row) struct: a hash aggregate with
-    partial aggregation, so a key repeated in every delivery costs one row per task in the
-    shuffle, and no window sort is needed.
+    Uses a max over a (landed_at, file_id, line order, row) struct with partial aggregation, so
+    a key repeated in every delivery costs one row per task in the shuffle.
     """
     keys = NATURAL_KEYS[kind]
-    files = status.select("file_id", "landed_at")
+    files = files.select("file_id", "landed_at")
     data_cols = [c for c in bronze.columns]
     j = bronze.join(files, "file_id")
     key_cols = [_key_expr(k).alias("_k_" + k) for k in keys]

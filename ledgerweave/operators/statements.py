@@ -13,7 +13,7 @@ from ..functions.text import fold
 STAMP_COLUMNS = ("customer_email_txt", "company_number_key", "company_number_system_cd", "wrapper_key")
 
 
-def current_files(status: DataFrame) -> DataFrame:
+def current_files(accepted: DataFrame) -> DataFrame:
     """Per (account_id, file_name), the accepted statement file with the latest landed_at,
     ties to the greater file_id; every statement file holds the account's whole history, so
     it supersedes the others.
@@ -21,9 +21,8 @@ def current_files(status: DataFrame) -> DataFrame:
     One aggregate with map-side combining, so an account with thousands of files still
     reduces to one row per task before the shuffle.
     """
-    accepted = status.where((F.col("status") == "LOADED") & F.col("account_id").isNotNull())
-    best = accepted.groupBy("account_id", "file_name").agg(
-        F.max(F.struct("landed_at", "file_id", "rows_in")).alias("best"),
+    best = accepted.where(F.col("account_id").isNotNull()).groupBy("account_id", "file_name").agg(
+        F.max(F.struct("landed_at", "file_id")).alias("best"),
         F.count(F.lit(1)).alias("files"),
     )
     return best.select(
@@ -31,7 +30,6 @@ def current_files(status: DataFrame) -> DataFrame:
         F.col("best.file_id").alias("file_id"),
         F.col("best.landed_at").alias("landed_at"),
         (F.col("files") - 1).cast("int").alias("superseded"),
-        F.col("best.rows_in").cast("long").alias("lines"),
     )
 
 
@@ -59,14 +57,14 @@ def line_values(stamped: DataFrame, lines: DataFrame, stage: Callable[[DataFrame
         .join(lines.select("line_id", "file_id"), "line_id").drop("line_id")
 
 
-def line_changes(status: DataFrame, values: DataFrame) -> DataFrame:
+def line_changes(accepted: DataFrame, values: DataFrame) -> DataFrame:
     """Every accepted statement file that has a predecessor, with each of its or the predecessor's
     lines: how often the line occurs in the file (``now``) and in the predecessor (``before``).
 
     A file without lines in either has one row with a null line.
     """
     in_order = Window.partitionBy("account_id", "file_name").orderBy("landed_at", "file_id")
-    files = status.where((F.col("status") == "LOADED") & F.col("account_id").isNotNull()) \
+    files = accepted.where(F.col("account_id").isNotNull()) \
         .select("file_id", "account_id", "file_name", F.lag("file_id").over(in_order).alias("previous_file_id")) \
         .where("previous_file_id is not null")
     counted = values.groupBy("file_id", "dated", "line").agg(F.count(F.lit(1)).alias("n"))

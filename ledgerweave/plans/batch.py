@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import formats as fm
-from ..operators import ingest, marts, matching, quality
+from ..operators import ingest, marts, masters, matching, quality
 from ..operators.ledger import EVENT_COLUMNS
 from ..sources.landed import Landed
 from .build import Build, Params
@@ -162,7 +162,7 @@ def _parallel(tasks) -> None:
             f.result()
 
 
-def _last_batch(landed: Landed) -> int:
+def last_batch(landed: Landed) -> int:
     return int(landed.table("landed_files").agg(F.max("batch_id")).first()[0])
 
 
@@ -177,7 +177,7 @@ def run_batch(spark: SparkSession, landed: Landed, warehouse_root: str, batch: i
     Steps already marked done for the batch are skipped, so a stopped run resumes; rerunning a
     finished batch changes nothing. Returns the published daily totals.
     """
-    b = batch if batch is not None else _last_batch(landed)
+    b = batch if batch is not None else last_batch(landed)
     wh = Warehouse(spark, warehouse_root, b)
     p = replace(params or Params(), up_to_batch=b)
 
@@ -190,7 +190,7 @@ def run_batch(spark: SparkSession, landed: Landed, warehouse_root: str, batch: i
 
     build = Build(landed, p)
     # 1. Header contracts and typed load, with rejected files quarantined.
-    step("load", lambda: _load(wh, build, b))
+    step("load", lambda: load(wh, build, b))
     build = _bronze_build(wh, landed, p)
     # 2. Ledgers and staged masters, written once and read back so later steps share them.
     step("silver", lambda: _silver(wh, build))
@@ -221,25 +221,53 @@ def run_batch(spark: SparkSession, landed: Landed, warehouse_root: str, batch: i
         "transaction_date_key", "customer_id", "wrapper_id", "asset_id", "total_quantity_held", "daily_amount_gbp")
 
 
-def _load(wh: Warehouse, build: Build, b: int) -> None:
-    status = build.status()
-    wh.replace_dir(status, "silver/file_status")
+def load(wh: Warehouse, build: Build, b: int) -> None:
+    """Writes the typed table of every format, and reports on the files; rejected ones load nothing."""
+    wh.replace_dir(build.status(), "silver/file_status")
     status = wh.read("silver/file_status")
+    typed = Build(build.landed, build.params)
+    _use_status(typed, status)
     tasks = [lambda: wh.replace_dir(build.contract_check(), f"reports/contract_check/batch_id={b}"),
              lambda: wh.replace_dir(ingest.load_report(status), f"reports/load/batch_id={b}"),
              lambda: wh.replace_dir(ingest.quarantine(status), f"reports/quarantine/batch_id={b}")]
     for fmt in fm.FORMATS:
-        tasks.append(lambda fmt=fmt: wh.replace_dir(ingest.bronze(build.typed(fmt), status, fmt), f"bronze/{fmt.key}"))
+        tasks.append(lambda fmt=fmt: wh.replace_dir(typed.bronze(fmt), f"bronze/{fmt.key}"))
     _parallel(tasks)
 
 
+def load_format(wh: Warehouse, build: Build, fmt: fm.Format) -> DataFrame:
+    """Writes the typed table of one format and, beside it, which of its files were rejected."""
+    own = build.files().where(F.col("format_key") == fmt.key)
+    wh.replace_dir(own.join(build.accepted(fmt), "file_id", "left_anti"), f"bronze/rejected_{fmt.key}")
+    wh.replace_dir(build.bronze(fmt), f"bronze/{fmt.key}")
+    return wh.read(f"bronze/{fmt.key}")
+
+
+def upsert_masters(wh: Warehouse, build: Build) -> DataFrame:
+    """Writes the current row per natural key of every master; returns the line that each came from."""
+    for kind in masters.ENTITY_NAMES:
+        wh.replace_dir(build.latest(kind), f"silver/current_{kind}")
+    return masters.upsert_report({kind: wh.read(f"silver/current_{kind}") for kind in masters.ENTITY_NAMES})
+
+
+def rebuild_name_map(wh: Warehouse, build: Build, b: int) -> DataFrame:
+    """Replaces the stored name map, whatever batches it came from, by every name's best match now."""
+    wh.replace_dir(build.best_match().select(*matching.MAP_COLUMNS, F.lit(b).cast("long").alias("batch_id")),
+                   "name_map", ["batch_id"])
+    return wh.read("name_map").drop("batch_id")
+
+
+def _use_status(build: Build, status: DataFrame) -> None:
+    for fmt in fm.FORMATS:
+        build._memo[("accepted", fmt.key)] = status.where((F.col("format_key") == fmt.key) & (F.col("status") == "LOADED")) \
+            .select("file_id", "file_name", "account_id", "landed_at")
+    build._memo["status"] = status
+
+
 def _bronze_build(wh: Warehouse, landed: Landed, p: Params) -> Build:
     build = Build(landed, p)
-    status = wh.read("silver/file_status")
-    for fmt in fm.FORMATS:
-        build._memo[("bronze", fmt.key)] = wh.read(f"bronze/{fmt.key}")
-        build._memo[("status", (fmt.key,))] = status.where(F.col("format_key") == fmt.key)
-    build._memo[("status", tuple(f.key for f in fm.FORMATS))] = status
+    _use_status(build, wh.read("silver/file_status"))
+    build.stored_bronze = {fmt.key: wh.read(f"bronze/{fmt.key}") for fmt in fm.FORMATS}
     return build
 
 

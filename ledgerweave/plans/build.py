@@ -51,6 +51,7 @@ class Build:
         # Stored append-only tables from earlier runs; None means a first run.
         self.stored_name_map = name_map
         self.stored_events = event_table
+        self.stored_bronze: dict[str, DataFrame] = {}
 
     @classmethod
     def from_dir(cls, spark: SparkSession, root: str, params: Params | None = None) -> "Build":
@@ -87,52 +88,58 @@ class Build:
     def files(self) -> DataFrame:
         return self._m("files", lambda: contracts.file_formats(self.landed_files()))
 
-    def typed(self, fmt: fm.Format) -> DataFrame:
-        # Read by both the file acceptance and the bronze table, so converted once.
-        return self._shared(("typed", fmt.key), lambda: ingest.typed_lines(self.table(fmt.lines), self.files(), fmt))
+    def accepted(self, fmt: fm.Format) -> DataFrame:
+        """The accepted files of one format."""
+        return self._shared(("accepted", fmt.key), lambda: ingest.accepted_files(self.table(fmt.lines), self.files(), fmt))
 
-    def status(self, fmts: tuple[fm.Format, ...] = fm.FORMATS) -> DataFrame:
-        """Acceptance of the files of the given formats (all landed files for all formats)."""
+    def status(self) -> DataFrame:
+        """Acceptance of every landed file, with its line counts."""
         def make():
-            stats = reduce(lambda a, b: a.unionByName(b), [ingest.file_stats(self.typed(f)) for f in fmts])
-            files = self.files()
-            if tuple(fmts) != fm.FORMATS:
-                files = files.where(F.col("format_key").isin([f.key for f in fmts]))
-            return ingest.file_status(files, stats)
-        return self._shared(("status", tuple(f.key for f in fmts)), make)
-
-    def bronze(self, fmt: fm.Format) -> DataFrame:
-        return self._m(("bronze", fmt.key), lambda: ingest.bronze(self.typed(fmt), self.status((fmt,)), fmt))
+            stats = [ingest.file_stats(ingest.lines_of(self.table(f.lines), self.files().where(F.col("format_key") == f.key), f), f)
+                     for f in fm.FORMATS]
+            return ingest.file_status(self.files(), reduce(lambda a, b: a.unionByName(b), stats))
+        return self._shared("status", make)
+
+    def bronze(self, fmt: fm.Format, files: DataFrame | None = None) -> DataFrame:
+        """Typed lines of one format, of all accepted files or of some of them. A table that an
+        earlier step stored is read instead of converting the lines again."""
+        if fmt.key in self.stored_bronze:
+            stored = self.stored_bronze[fmt.key]
+            return stored if files is None else statements.current_lines(stored, files)
+        return ingest.bronze(self.table(fmt.lines), self.accepted(fmt) if files is None else files, fmt)
 
     def load_report(self) -> DataFrame:
         return ingest.load_report(self.status())
 
     # -- statements ----------------------------------------------------------------------
     def current(self, fmt: fm.Format) -> DataFrame:
-        return self._m(("current", fmt.key), lambda: statements.current_files(self.status((fmt,))))
+        return self._shared(("current", fmt.key), lambda: statements.current_files(self.accepted(fmt)))
 
     def current_statements(self) -> DataFrame:
-        parts = [self.current(f) for f in fm.STATEMENTS]
-        return reduce(lambda a, b: a.unionByName(b), parts)
+        status = self.status()
+        current = statements.current_files(status.where(
+            (F.col("status") == "LOADED") & F.col("format_key").isin([f.key for f in fm.STATEMENTS])))
+        return current.join(status.select("file_id", F.col("rows_in").alias("lines")), "file_id") \
+            .select("account_id", "file_name", "file_id", "landed_at", "superseded", "lines")
 
     def line_changes(self) -> DataFrame:
         """How often each line occurs in a statement file and in the one before it."""
         def values(fmt):
             lines = self.bronze(fmt)
             return statements.line_values(statements.stamp(lines, self.table("accounts")), lines, STAGED[fmt.key])
-        return statements.line_changes(self.status(fm.STATEMENTS),
-                                       reduce(lambda a, b: a.unionByName(b), [values(f) for f in fm.STATEMENTS]))
+        union = lambda frames: reduce(lambda a, b: a.unionByName(b), frames)
+        return statements.line_changes(union([self.accepted(f) for f in fm.STATEMENTS]), union([values(f) for f in fm.STATEMENTS]))
 
     def lines(self, fmt: fm.Format) -> DataFrame:
-        """Current bronze lines of a statement format, stamped with their account."""
+        """Typed lines of the current files of a statement format, stamped with their account.
+        Lines of superseded files are dropped as they are read."""
         return self._m(("lines", fmt.key), lambda: statements.stamp(
-            statements.current_lines(self.bronze(fmt), self.current(fmt)), self.table("accounts")))
+            self.bronze(fmt, self.current(fmt)), self.table("accounts")))
 
     # -- masters -------------------------------------------------------------------------
     def latest(self, kind: str) -> DataFrame:
         fmt = fm.BY_KEY[kind]
-        return self._m(("latest", kind), lambda: masters.latest_per_key(
-            self.bronze(fmt), self.status((fmt,)), kind))
+        return self._shared(("latest", kind), lambda: masters.latest_per_key(self.bronze(fmt), self.accepted(fmt), kind))
 
     def stage_assets(self):
         return self._m("stage_assets", lambda: masters.stage_assets(self.latest("assets")))
@@ -149,9 +156,6 @@ class Build:
     def stage_quotes(self):
         return self._m("stage_quotes", lambda: masters.stage_quotes(self.latest("quotes")))
 
-    def master_upsert(self) -> DataFrame:
-        return masters.upsert_report({k: self.latest(k) for k in ("assets", "companies", "customers", "wrappers")})
-
     def keyed_assets(self):
         return self._m("keyed_assets", lambda: masters.keyed_assets(self.stage_assets()))
 
