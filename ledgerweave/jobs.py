@@ -310,12 +310,9 @@ def check_composite_relationship(spark, root):
 
 
 def quality_report(spark, root):
-    """The declared suite evaluated over staged and ledger tables."""
-    b = _b(spark, root)
-    tables = {n: getattr(b, n)() for n in ("stage_assets", "stage_companies", "stage_customers",
-                                          "stage_wrappers", "stage_quotes", "trade_ledger", "cash_ledger",
-                                          "fct_transactions")}
-    return quality.quality_report(tables, _suite.default_suite())
+    """Every declared check of staged, classified and ledger tables; errors block publishing."""
+    tables = _suite.checked_tables(_b(spark, root))
+    return quality.quality_report(tables, _suite.default_suite(tables)).transform(checkpointed)
 
 
 # -- analytics ------------------------------------------------------------------------------------

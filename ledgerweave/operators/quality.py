@@ -104,7 +104,7 @@ def check_composite_relationship(targets: list[tuple[str, DataFrame, list[str],
 class Check:
     """One declared check of a suite; ``severity`` is error (blocks publishing) or warn."""
     table: str
-    kind: str            # not_null, unique, unique_combination, accepted_values, relationship
+    kind: str            # not_null, unique, accepted_values, relationship
     columns: tuple[str, ...]
     severity: str = "error"
     values: tuple[str, ...] = ()
@@ -112,26 +112,6 @@ class Check:
     parent_columns: tuple[str, ...] = ()
 
 
-def _failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
-    df = tables[check.table]
-    cols = list(check.columns)
-    if check.kind == "not_null":
-        return df.agg(F.count_if(F.col(cols[0]).isNull()).alias("failures"))
-    if check.kind in ("unique", "unique_combination"):
-        src = df.where(F.col(cols[0]).isNotNull()) if check.kind == "unique" else df
-        g = src.groupBy(*cols).count().where(F.col("count") > 1)
-        return g.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("failures"))
-    if check.kind == "accepted_values":
-        return df.agg(F.count_if(F.col(cols[0]).isNotNull() & ~F.col(cols[0]).isin(list(check.values)))
-                      .alias("failures"))
-    if check.kind == "relationship":
-        parent = tables[check.parent]
-        present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        keys = parent.select(*[F.col(f).alias(c) for f, c in zip(check.parent_columns, cols)]).distinct()
-        return df.where(present).join(keys, cols, "left_anti").agg(F.count(F.lit(1)).alias("failures"))
-    raise ValueError(f"unknown check kind {check.kind}")
-
-
 def _count_expr(check: Check):
     c = F.col(check.columns[0])
     if check.kind == "not_null":
@@ -139,36 +119,47 @@ def _count_expr(check: Check):
     return F.count_if(c.isNotNull() & ~c.isin(list(check.values)))
 
 
+def _key(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The rows' values in the given columns as one; rows with a null there are left out."""
+    return df.dropna(subset=list(columns)).select(F.array(*[F.col(c).cast("string") for c in columns]).alias("key"))
+
+
+def _keys_by_check(checks: list[tuple[int, Check]], tables: dict[str, DataFrame]) -> DataFrame:
+    """How often each key occurs in the table of each check. All tables share one shuffle, in which
+    a hot key costs one row per task."""
+    return _union([_key(tables[c.table], c.columns).withColumn("check_no", F.lit(i)) for i, c in checks]) \
+        .groupBy("check_no", "key").agg(F.count(F.lit(1)).alias("n"))
+
+
 def quality_report(tables: dict[str, DataFrame], suite: list[Check]) -> DataFrame:
-    """One row per declared check: table, check, columns, severity, failures and status.
+    """One row per declared check: its table, type, columns and severity, the number of failures
+    (rows, or for ``unique`` repeated keys), and the status PASS, WARN or ERROR.
 
-    Null and accepted-value checks of one table are evaluated together in a single aggregate
-    over that table and unpivoted; uniqueness and relationship checks each need their own
-    aggregate or anti-join. Status is PASS, WARN (a failing warning) or FAIL (a failing error,
-    which blocks publishing).
+    Nulls fail only ``not_null``. A failing error blocks publishing.
     """
+    numbered = list(enumerate(suite))
     parts = []
-    by_table: dict[str, list[tuple[int, Check]]] = {}
-    for i, c in enumerate(suite):
-        if c.kind in ("not_null", "accepted_values"):
-            by_table.setdefault(c.table, []).append((i, c))
-        else:
-            parts.append(_failures(c, tables).select(F.lit(i).alias("check_no"),
-                                                     F.col("failures").cast("long").alias("failures")))
-    for table, checks in by_table.items():
-        counts = tables[table].agg(*[_count_expr(c).alias(f"c{i}") for i, c in checks])
-        long = counts.unpivot([], [f"c{i}" for i, _ in checks], "check", "failures")
-        parts.append(long.select(F.substring("check", 2, 10).cast("int").alias("check_no"),
-                                 F.col("failures").cast("long").alias("failures")))
-    failures = _union(parts)
-    meta = failures.sparkSession.createDataFrame(
-        [(i, c.table, c.kind, ",".join(c.columns), c.severity) for i, c in enumerate(suite)],
-        "check_no int, table_name string, check_name string, columns string, severity string")
-    r = F.broadcast(meta).join(failures, "check_no")
-    return r.select("check_no", "table_name", "check_name", "columns", "severity", "failures") \
-        .withColumn("status", F.when(F.col("failures") == 0, F.lit("PASS"))
-                    .when(F.col("severity") == "warn", F.lit("WARN")).otherwise(F.lit("FAIL")))
+    for table in {c.table: None for c in suite}:
+        checks = [(i, c) for i, c in numbered if c.table == table and c.kind in ("not_null", "accepted_values")]
+        if checks:
+            counts = tables[table].agg(*[_count_expr(c).alias(str(i)) for i, c in checks])
+            parts.append(counts.unpivot([], [f"`{i}`" for i, _ in checks], "check_no", "failures")
+                         .select(F.col("check_no").cast("int").alias("check_no"), "failures"))
+    unique = [(i, c) for i, c in numbered if c.kind == "unique"]
+    if unique:
+        parts.append(_keys_by_check(unique, tables).where("n > 1").groupBy("check_no").agg(F.count(F.lit(1)).alias("failures")))
+    for parent, columns in {(c.parent, c.parent_columns): None for c in suite if c.kind == "relationship"}:
+        checks = [(i, c) for i, c in numbered if (c.parent, c.parent_columns) == (parent, columns)]
+        orphans = _keys_by_check(checks, tables).join(_key(tables[parent], columns).distinct(), "key", "left_anti")
+        parts.append(orphans.groupBy("check_no").agg(F.sum("n").alias("failures")))
+    declared = tables[suite[0].table].sparkSession.createDataFrame(
+        [(i, c.table, c.kind, ",".join(c.columns), c.severity) for i, c in numbered],
+        "check_no int, table_name string, check_type string, columns_checked string, severity string")
+    failures = F.coalesce("failures", F.lit(0)).cast("bigint")
+    return declared.join(_union(parts), "check_no", "left") \
+        .select("table_name", "check_type", "columns_checked", "severity", failures.alias("failures")) \
+        .withColumn("status", F.when(F.col("failures") == 0, "PASS").otherwise(F.upper("severity")))
 
 
 def blocking_failures(report: DataFrame) -> DataFrame:
-    return report.where(F.col("status") == "FAIL")
+    return report.where(F.col("status") == "ERROR")

@@ -33,7 +33,7 @@ from ..operators import ingest, marts, masters, matching, quality
 from ..operators.ledger import EVENT_COLUMNS
 from ..sources.landed import Landed
 from .build import Build, Params
-from .suite import default_suite
+from .suite import checked_tables, default_suite
 
 MARTS = ("dim_asset", "dim_company", "dim_customer", "dim_wrapper", "dim_event_category", "dim_date",
          "fct_quotes", "fct_transactions", "fct_transaction_total", "fct_cash")
@@ -209,8 +209,7 @@ def run_batch(spark: SparkSession, landed: Landed, warehouse_root: str, batch: i
     build._memo["dim_event_category"] = marts.dim_event_category(events)
     # 4. Quality gate: errors stop the batch before anything is published.
     step("quality", lambda: _quality(wh, build, b))
-    failing = wh.read(f"reports/quality/batch_id={b}").where(F.col("status") == "FAIL")
-    if failing.limit(1).count():
+    if not quality.blocking_failures(wh.read(f"reports/quality/batch_id={b}")).isEmpty():
         wh.fail(b)
         raise QualityGateError(f"batch {b}: error checks failed; nothing published")
     # 5. Publish the marts, then 6. archive the batch's raw lines.
@@ -289,10 +288,8 @@ def _silver_build(wh: Warehouse, landed: Landed, p: Params) -> Build:
 
 
 def _quality(wh: Warehouse, build: Build, b: int) -> None:
-    tables = {name: getattr(build, name)() for name in SILVER}
-    tables["fct_transactions"] = build.fct_transactions()
-    report = quality.quality_report(tables, default_suite())
-    wh.replace_dir(report, f"reports/quality/batch_id={b}")
+    tables = checked_tables(build)
+    wh.replace_dir(quality.quality_report(tables, default_suite(tables)), f"reports/quality/batch_id={b}")
 
 
 def export_marts(wh: Warehouse, build: Build) -> DataFrame:

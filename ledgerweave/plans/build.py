@@ -136,6 +136,11 @@ class Build:
         return self._m(("lines", fmt.key), lambda: statements.stamp(
             self.bronze(fmt, self.current(fmt)), self.table("accounts")))
 
+    def settle_lines(self) -> None:
+        """Writes the current lines of every statement format out once, for jobs that read them often."""
+        for fmt in fm.STATEMENTS:
+            self._memo[("lines", fmt.key)] = checkpointed(self.lines(fmt))
+
     # -- masters -------------------------------------------------------------------------
     def latest(self, kind: str) -> DataFrame:
         fmt = fm.BY_KEY[kind]

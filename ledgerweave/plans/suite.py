@@ -1,14 +1,18 @@
-"""The declared data-quality suite of a batch.
+"""The declared data-quality suite of a batch, over staged tables, classified feeds, both ledgers
+and the trades with their assets.
 
-Structural breaks of the star schema (missing keys, duplicate dimension keys, ledger rows of
-unknown customers, companies or account kinds) are errors and block publishing. Findings about
-provider content (codes outside the accepted lists, unclassified events, unmatched fund names,
-prices of unknown assets) are warnings: they are reported but the batch still publishes.
+Structural breaks of the star schema (repeated keys, masters without a key, and rows of unknown
+customers, companies or account kinds) are errors and block publishing. Findings about provider
+content (codes outside the accepted lists, missing values, unknown assets) are warnings: they are
+reported but the batch still publishes.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from ..operators.quality import Check
+from .build import Build
 
 # Accepted code lists of the staged master data.
 ASSET_CLASSES = ("EQUITY", "FUND", "DERIVATIVE", "FIXED INCOME", "CRYPTOCURRENCY")
@@ -23,12 +27,6 @@ WRAPPER_TYPES = ("GIA", "ISA", "PENSION", "PREMIUM BONDS")
 WRAPPER_SUBTYPES = ("GIA", "SIP", "CASH ISA", "INNOVATIVE FINANCE ISA", "JUNIOR ISA", "LIFETIME ISA",
                     "STOCKS AND SHARES ISA", "WORKPLACE PENSION", "SIPP", "PREMIUM BONDS")
 TAX_REGIMES = ("TAX FREE", "CAPITAL TAX", "INCOME TAX")
-ORDER_TYPES = ("BUY", "SELL")
-ORDER_SUBTYPES = ("ASSET ACQUISITION", "ACCOUNT FEE", "SWITCH IN", "SWITCH OUT")
-TRANSFER_TYPES = ("DEPOSIT", "WITHDRAWAL", "SWITCH")
-TRANSFER_SUBTYPES = ("NET CONTRIBUTION", "EMPLOYER CONTRIBUTION", "DIVIDEND", "PURCHASE",
-                     "CASH ACCOUNT INTEREST", "ACCOUNT FEE", "PAYMENT", "TAX RELIEF", "TRANSFER IN",
-                     "TRANSFER OUT", "SWITCH IN", "SWITCH OUT")
 
 ACCEPTED = (
     ("stage_assets", "asset_class_cd", ASSET_CLASSES),
@@ -43,31 +41,71 @@ ACCEPTED = (
 )
 
 
-def default_suite() -> list[Check]:
-    s: list[Check] = []
-    for table, key in (("stage_assets", ("isin",)), ("stage_customers", ("customer_email_txt",)),
-                       ("stage_wrappers", ("wrapper_key",)),
-                       ("stage_companies", ("company_number_key", "company_number_system_cd")),
-                       ("stage_quotes", ("quotation_dt", "isin"))):
-        s.append(Check(table, "unique_combination", key))
-        s.append(Check(table, "not_null", key[:1]))
-    for table, col, values in ACCEPTED:
-        s.append(Check(table, "accepted_values", (col,), "warn", values))
-    for col in ("line_id", "transaction_dt", "customer_email_txt", "company_number_key", "wrapper_key"):
-        s.append(Check("trade_ledger", "not_null", (col,)))
-    for col in ("line_id", "transfer_dt", "customer_email_txt", "company_number_key", "wrapper_key"):
-        s.append(Check("cash_ledger", "not_null", (col,)))
-    s.append(Check("trade_ledger", "not_null", ("asset_local_name_txt",), "warn"))
-    s.append(Check("trade_ledger", "accepted_values", ("order_type_cd",), "warn", ORDER_TYPES))
-    s.append(Check("trade_ledger", "accepted_values", ("order_subtype_cd",), "warn", ORDER_SUBTYPES))
-    s.append(Check("cash_ledger", "accepted_values", ("transfer_type_cd",), "warn", TRANSFER_TYPES))
-    s.append(Check("cash_ledger", "accepted_values", ("transfer_subtype_cd",), "warn", TRANSFER_SUBTYPES))
-    for ledger in ("trade_ledger", "cash_ledger"):
-        s.append(Check(ledger, "relationship", ("customer_email_txt",), "error", (), "stage_customers",
-                       ("customer_email_txt",)))
-        s.append(Check(ledger, "relationship", ("wrapper_key",), "error", (), "stage_wrappers", ("wrapper_key",)))
-        s.append(Check(ledger, "relationship", ("company_number_key", "company_number_system_cd"), "error", (),
-                       "stage_companies", ("company_number_key", "company_number_system_cd")))
-    s.append(Check("stage_quotes", "relationship", ("isin",), "warn", (), "stage_assets", ("isin",)))
-    s.append(Check("fct_transactions", "not_null", ("asset_id",), "warn"))
-    return s
+# Accepted codes of the statement tables.
+STATEMENT_CODES = (
+    ("stage_share_plan_trades", "order_type_cd", ("BUY",)),
+    ("stage_share_plan_trades", "order_subtype_cd", ("ASSET ACQUISITION",)),
+    ("stage_workplace_trades", "transaction_type_cd", ("CONTRIBUTION", "SWITCH IN", "SWITCH OUT")),
+    ("stage_share_plan_cash", "transfer_subtype_cd", ("PURCHASE", "DIVIDEND")),
+    ("stage_workplace_cash", "transfer_type_cd", ("CONTRIBUTION", "SWITCH IN", "SWITCH OUT")),
+    ("share_plan_trades", "order_type_cd", ("BUY", "SELL")),
+    ("share_plan_trades", "order_subtype_cd", ("ASSET ACQUISITION", "ACCOUNT FEE", "SWITCH IN", "SWITCH OUT")),
+    ("workplace_trades", "order_type_cd", ("BUY", "SELL")),
+    ("workplace_trades", "order_subtype_cd", ("ASSET ACQUISITION", "SWITCH IN", "SWITCH OUT")),
+    ("platform_trades", "order_type_cd", ("BUY", "SELL")),
+    ("platform_trades", "order_subtype_cd", ("ASSET ACQUISITION", "ACCOUNT FEE")),
+    ("share_plan_cash", "transfer_type_cd", ("DEPOSIT",)),
+    ("share_plan_cash", "transfer_subtype_cd", ("NET CONTRIBUTION", "DIVIDEND")),
+    ("contribution_split", "transfer_type_cd", ("DEPOSIT", "SWITCH")),
+    ("contribution_split", "transfer_subtype_cd", ("NET CONTRIBUTION", "EMPLOYER CONTRIBUTION", "SWITCH IN", "SWITCH OUT")),
+    ("isa_cash", "transfer_type_cd", ("DEPOSIT", "WITHDRAWAL")),
+    ("isa_cash", "transfer_subtype_cd", ("NET CONTRIBUTION", "DIVIDEND", "PURCHASE", "CASH ACCOUNT INTEREST", "ACCOUNT FEE",
+                                         "PAYMENT")),
+    ("pension_cash", "transfer_type_cd", ("DEPOSIT", "WITHDRAWAL")),
+    ("pension_cash", "transfer_subtype_cd", ("NET CONTRIBUTION", "TAX RELIEF", "TRANSFER IN", "DIVIDEND", "CASH ACCOUNT INTEREST",
+                                             "PURCHASE", "TRANSFER OUT", "ACCOUNT FEE", "PAYMENT")),
+)
+
+# What identifies a row of each table. Line ids are unique within one landed table only.
+KEYS = {
+    "stage_assets": ("isin",),
+    "stage_companies": ("company_number_key", "company_number_system_cd"),
+    "stage_customers": ("customer_email_txt",),
+    "stage_wrappers": ("wrapper_key",),
+    "stage_quotes": ("quotation_dt", "isin"),
+    **dict.fromkeys(("stage_share_plan_trades", "stage_workplace_trades", "stage_platform_trades", "stage_share_plan_cash",
+                     "stage_workplace_cash", "stage_platform_cash", "share_plan_trades", "workplace_trades", "platform_trades",
+                     "share_plan_cash", "isa_cash", "pension_cash"), ("line_id",)),
+    "contribution_split": ("line_id", "transfer_subtype_cd"),
+    "trade_ledger": ("source_table", "line_id"),
+    "cash_ledger": ("source_table", "line_id", "transfer_subtype_cd"),
+    "resolve_assets": ("source_table", "line_id"),
+}
+MASTERS = ("stage_customers", "stage_companies", "stage_wrappers")
+
+
+def checked_tables(build: Build) -> dict[str, DataFrame]:
+    """The tables that the suite covers. Many of them come from the current statement lines, so
+    these are typed once."""
+    build.settle_lines()
+    tables = {name: getattr(build, name)() for name in KEYS if name != "resolve_assets"}
+    return tables | {"resolve_assets": build.resolved().select("source_table", *build.resolve_assets().columns)}
+
+
+def default_suite(tables: dict[str, DataFrame]) -> list[Check]:
+    """No nulls in any column, unique keys, accepted codes, and known owners, companies, account
+    kinds and assets."""
+    suite = []
+    for table, df in tables.items():
+        for col in df.columns:
+            vital = table in (*MASTERS, "stage_assets") and col in KEYS[table]
+            suite.append(Check(table, "not_null", (col,), "error" if vital else "warn"))
+        suite.append(Check(table, "unique", KEYS[table]))
+        if table not in MASTERS:
+            suite += [Check(table, "relationship", KEYS[m], "error", (), m, KEYS[m])
+                      for m in MASTERS if set(KEYS[m]) <= set(df.columns)]
+    suite += [Check(table, "accepted_values", (col,), "warn", values) for table, col, values in ACCEPTED + STATEMENT_CODES]
+    suite.append(Check("stage_quotes", "relationship", ("isin",), "warn", (), "stage_assets", ("isin",)))
+    suite.append(Check("stage_workplace_trades", "relationship", ("asset_local_name_txt",), "warn", (), "stage_assets",
+                       ("asset_name_txt",)))
+    return suite
