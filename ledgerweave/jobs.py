@@ -418,7 +418,7 @@ def split_reconciliation(spark, root):
 # -- matching extras ------------------------------------------------------------------------------
 def approx_name_matching(spark, root):
     b = _b(spark, root)
-    return _matching.approx_best_match(b.local_names(), b.keyed_assets(), b.params.match_threshold)
+    return _matching.best_match(b.local_names(), b.keyed_assets(), b.params.match_threshold)
 
 
 def fund_name_clusters(spark, root):

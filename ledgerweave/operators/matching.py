@@ -137,23 +137,6 @@ def best_per_name(pairs: DataFrame) -> DataFrame:
     return best.select("b.asset_local_name_id", *keys, "b.asset_id", "b.asset_name_txt", "b.match_score")
 
 
-def best_match(names: DataFrame, assets: DataFrame, threshold: float = THRESHOLD,
-               block: int = BLOCK) -> DataFrame:
-    """The best asset per local name, or nothing when no score exceeds the threshold.
-
-    Names equal to an asset name score 1, the highest possible, so they are settled by an
-    equi-join and only the rest are scored; the result is the same as scoring every pair.
-    """
-    named = names.where(F.col("asset_local_name_txt") != "")  # two empty names are not alike
-    asset_names = assets.select("asset_id", "asset_name_txt").where(F.col("asset_name_txt").isNotNull())
-    exact = named.join(asset_names, named["asset_local_name_txt"] == asset_names["asset_name_txt"]) \
-        .select(*NAME_COLUMNS, "asset_id", "asset_name_txt", F.lit(1.0).alias("match_score"))
-    settled = exact.select("asset_local_name_txt").distinct()
-    rest = named.join(settled, "asset_local_name_txt", "left_anti")
-    fuzzy = similarity_join(rest, assets, threshold, block)
-    return best_per_name(exact.unionByName(fuzzy)).select(*MAP_COLUMNS)
-
-
 def resolve_assets(trades: DataFrame, name_map: DataFrame) -> DataFrame:
     """Every ledger trade with its matched asset_id (null when unmapped); row count unchanged.
 
@@ -168,7 +151,7 @@ def resolve_assets(trades: DataFrame, name_map: DataFrame) -> DataFrame:
     return keyed.join(m, "asset_local_name_id", "left")
 
 
-# -- approximate matching ------------------------------------------------------------------------
+# -- best matches ------------------------------------------------------------------------
 RARE_TOKENS = 3
 
 
@@ -206,9 +189,10 @@ _BEST_SCHEMA = T.StructType([
 ])
 
 
-def approx_best_match(names: DataFrame, assets: DataFrame, threshold: float = THRESHOLD,
-                      rare_tokens: int = RARE_TOKENS, block: int = BLOCK) -> DataFrame:
-    """Best asset per local name without scoring every pair.
+def best_match(names: DataFrame, assets: DataFrame, threshold: float = THRESHOLD,
+               rare_tokens: int = RARE_TOKENS, block: int = BLOCK) -> DataFrame:
+    """The best asset per local name, or nothing when no score exceeds the threshold, without
+    scoring every pair.
 
     Exact names settle by equi-join. For the rest: (1) the assets sharing one of the name's
     ``rare_tokens`` rarest words are scored, which gives a floor for the name's best score;
@@ -218,7 +202,7 @@ def approx_best_match(names: DataFrame, assets: DataFrame, threshold: float = TH
     exhaustive best match, while most pairs are never scored.
     """
     from ..functions.similarity import best_above_floor
-    named = names.where(F.col("asset_local_name_txt").isNotNull())
+    named = names.where(F.col("asset_local_name_txt") != "")  # two empty names are not alike
     asset_names = assets.select("asset_id", "asset_name_txt").where(F.col("asset_name_txt").isNotNull())
     exact = named.join(asset_names, named["asset_local_name_txt"] == asset_names["asset_name_txt"]) \
         .select(*NAME_COLUMNS, "asset_id", "asset_name_txt", F.lit(1.0).alias("match_score"))

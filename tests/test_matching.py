@@ -35,24 +35,15 @@ def test_similarity_join_equals_brute_force(build, brute):
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
 
 
-def test_best_match_is_the_top_score(build, brute, texts):
-    _, assets = texts
-    for r in build.best_match().collect():
-        name = r["asset_local_name_txt"]
-        top = max(v for (n, _), v in brute.items() if n == name)
-        assert abs(r["match_score"] - top) < 1e-9
-
-
-def test_approx_matching_precision_and_recall(build, brute):
-    approx = {r["asset_local_name_txt"] + "|" + r["company_number_key"]: r
-              for r in matching.approx_best_match(build.local_names(), build.keyed_assets()).collect()}
-    exact = {r["asset_local_name_txt"] + "|" + r["company_number_key"]: r for r in build.best_match().collect()}
-    assert set(approx) <= set(exact)
-    for k, r in approx.items():
-        assert r["match_score"] > 0.7
-        assert abs(brute[(r["asset_local_name_txt"], r["asset_name_txt"])] - r["match_score"]) < 1e-9
-    hits = sum(1 for k, r in exact.items() if k in approx and abs(approx[k]["match_score"] - r["match_score"]) < 1e-9)
-    assert hits >= 0.99 * len(exact)
+def test_best_match_equals_brute_force(build, brute, texts):
+    names, assets = texts
+    expected = {}
+    for n in names:
+        score, asset = min((-brute[n, a], assets[a]) for a in assets)
+        if -score > 0.7:
+            expected[n] = (round(-score, 9), asset)
+    got = {r["asset_local_name_txt"]: (round(r["match_score"], 9), r["asset_id"]) for r in build.best_match().collect()}
+    assert got == expected
 
 
 def test_name_clusters_equal_brute_force_components(build, texts):
