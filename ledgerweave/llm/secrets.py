@@ -1,9 +1,9 @@
 """Finds credentials in texts: fixed patterns, and automata inferred from labelled examples.
 
 For each labelled format a prefix tree of its examples is folded into a probabilistic
-automaton: states whose outgoing frequencies agree within a Hoeffding bound become one. A
-candidate string is a credential if an automaton finds it about as likely as the examples that
-it was learnt from, compared with random letters.
+automaton: states whose outgoing frequencies agree within a Hoeffding bound become one. Part
+of a candidate string is a credential if an automaton finds it, with its end, about as likely as
+the examples that it was learnt from, compared with random letters. Its length is not limited.
 """
 
 from __future__ import annotations
@@ -26,31 +26,33 @@ BASE = {
 }
 KINDS = [*BASE, "format"]
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-][A-Za-z0-9_.-]{14,}[A-Za-z0-9_-]")
-ALPHABET = 65  # letters that candidates are made of
+SEPARATOR = re.compile(r"[._-]")
+LEAST = 16  # letters in a credential
+ALPHABET = 66  # letters that candidates are made of, and the end
 
-# Published shapes of credentials: pieces of fixed text, or an alphabet and a length.
+# Published shapes of credentials: pieces of fixed text, or an alphabet and the least and greatest length.
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 ALNUM = UPPER + LOWER + DIGITS
 SHAPES = {
-    "ghp": ["ghp_", (ALNUM, 36)],
-    "gho": ["gho_", (ALNUM, 36)],
-    "ghs": ["ghs_", (ALNUM, 36)],
-    "glpat": ["glpat-", (ALNUM + "_-", 20)],
-    "xoxb": ["xoxb-", (DIGITS, 12), "-", (DIGITS, 12), "-", (ALNUM, 24)],
-    "xoxp": ["xoxp-", (DIGITS, 12), "-", (DIGITS, 12), "-", (ALNUM, 24)],
-    "sk_live": ["sk_live_", (ALNUM, 24)],
-    "AIza": ["AIza", (ALNUM + "_-", 35)],
-    "npm": ["npm_", (ALNUM, 36)],
-    "SG": ["SG.", (ALNUM + "_-", 22), ".", (ALNUM + "_-", 43)],
-    "ASIA": ["ASIA", (UPPER + DIGITS, 16)],
-    "jwt": ["eyJhbGciOi", (ALNUM, 26), ".eyJ", (ALNUM + "_-", 60), ".", (ALNUM + "_-", 43)],
+    "ghp": ["ghp_", (ALNUM, 36, 60)],
+    "gho": ["gho_", (ALNUM, 36, 60)],
+    "ghs": ["ghs_", (ALNUM, 36, 60)],
+    "glpat": ["glpat-", (ALNUM + "_-", 20, 50)],
+    "xoxb": ["xoxb-", (DIGITS, 10, 13), "-", (DIGITS, 10, 13), "-", (ALNUM, 24, 34)],
+    "xoxp": ["xoxp-", (DIGITS, 10, 13), "-", (DIGITS, 10, 13), "-", (ALNUM, 24, 34)],
+    "sk_live": ["sk_live_", (ALNUM, 24, 99)],
+    "AIza": ["AIza", (ALNUM + "_-", 35, 35)],
+    "npm": ["npm_", (ALNUM, 36, 36)],
+    "SG": ["SG.", (ALNUM + "_-", 22, 22), ".", (ALNUM + "_-", 43, 43)],
+    "ASIA": ["ASIA", (UPPER + DIGITS, 16, 16)],
+    "jwt": ["eyJ", (ALNUM, 17, 60), ".eyJ", (ALNUM + "_-", 20, 200), ".", (ALNUM + "_-", 43, 86)],
 }
 
 
-def examples(each: int = 80, seed: int = 7) -> list[tuple[str, str]]:
+def examples(each: int = 240, seed: int = 7) -> list[tuple[str, str]]:
     """Invented credentials of the published shapes, labelled with their format."""
     rng = random.Random(seed)
-    return [(name, "".join(p if isinstance(p, str) else "".join(rng.choices(p[0], k=p[1])) for p in parts))
+    return [(name, "".join(p if isinstance(p, str) else "".join(rng.choices(p[0], k=rng.randint(*p[1:]))) for p in parts))
             for name, parts in SHAPES.items() for _ in range(each)]
 
 
@@ -60,14 +62,14 @@ class State:
     passed: dict[str, int] = field(default_factory=dict)  # by next letter, "" for the end
     kids: dict[str, State] = field(default_factory=dict)
 
-    def chance(self, letter: str) -> float:
+    def chance(self, letter: str | None) -> float:
         """Log-probability of the next letter. The more letters have followed just once, the
         likelier is a new one (Good and Turing's estimate)."""
         once = max(sum(n == 1 for n in self.passed.values()), 0.1)
         n = self.passed.get(letter, 0)
         return math.log((n or once / max(ALPHABET - len(self.passed), 1)) / (self.seen + once))
 
-    def follow(self, letter: str) -> State:
+    def follow(self, letter: str | None) -> State:
         """The next state; after a letter not seen here, the one that follows most often."""
         return self.kids.get(letter) or (self.kids[max(self.kids, key=self.passed.get)] if self.kids else self)
 
@@ -105,43 +107,77 @@ def fold(a: State, b: State) -> None:
             a.kids[c] = kid
 
 
-def infer(strings: list[str], alpha: float = 0.05) -> State:
+def likelihood(state: State, tree: State) -> float:
+    """Log-likelihood under ``state`` of all that the examples below ``tree`` go on with."""
+    total, waiting = 0.0, [(state, tree)]
+    while waiting:
+        at, node = waiting.pop()
+        for c, n in node.passed.items():
+            total += n * at.chance(c)
+            if c:
+                waiting.append((at.follow(c), node.kids[c]))
+    return total
+
+
+def infer(strings: list[str], alpha: float = 0.001) -> State:
     """The start of the automaton that merging compatible states of the prefix tree leaves."""
     root = prefix_tree(strings)
-    settled, waiting = [root], [(root, c) for c in sorted(root.kids)]
-    while waiting:
-        parent, letter = waiting.pop(0)
+    settled = {root: None}
+    # Merging can hang new branches on any settled state, so all of them are looked at each time.
+    while waiting := [(kid.seen, s, c) for s in settled for c, kid in sorted(s.kids.items()) if kid not in settled]:
+        _, parent, letter = max(waiting, key=lambda w: w[0])
         state = parent.kids[letter]
-        if any(state is s for s in settled):
-            continue
-        fits = [s for s in settled if agree(s, state, alpha)]
+        # Nothing joins the start, as only a credential's first letters tell where it begins.
+        fits = [s for s in settled if s is not root and agree(s, state, alpha)]
         if fits:
-            # Of several compatible states, that under which the next letters are likeliest.
-            best = max(fits, key=lambda s: sum(n * s.chance(c) for c, n in state.passed.items()))
+            # Of several compatible states, that under which the examples' other letters are likeliest.
+            best = max(fits, key=lambda s: likelihood(s, state))
             parent.kids[letter] = best
             fold(best, state)
-            known = {(id(p), c) for p, c in waiting}
-            waiting += [(best, c) for c, kid in sorted(best.kids.items())
-                        if (id(best), c) not in known and not any(kid is s for s in settled)]
         else:
-            settled.append(state)
-            waiting += [(state, c) for c in sorted(state.kids)]
+            settled[state] = None
     return root
 
 
 @dataclass
 class Format:
-    start: State
-    least: float  # likelihood ratio that a credential needs
-    lengths: tuple[int, int]
-
-    def ratio(self, s: str) -> float:
-        """Log-likelihood under the automaton minus that of random letters."""
-        state, total = self.start, 0.0
-        for c in s:
-            total += state.chance(c) + math.log(ALPHABET)
-            state = state.follow(c)
-        return total
+    """An automaton as tables: per state the gain and next state of each letter, and of any
+    other letter under None. A gain is the log-likelihood minus that of random letters. It is 0
+    for known letters less than twice as likely as random ones, so that long random parts, which
+    credentials mostly consist of, count neither for nor against them."""
+
+    steps: list[dict[str | None, tuple[float, int]]]
+    ends: list[float]
+    least: float = 0.0  # likelihood ratio that a credential needs
+
+    @classmethod
+    def of(cls, start: State) -> Format:
+        places, states = {start: 0}, [start]
+        for state in states:
+            for kid in state.kids.values():
+                if kid not in places:
+                    places[kid] = len(states)
+                    states.append(kid)
+        gain = lambda state, letter: state.chance(letter) + math.log(ALPHABET)
+        known = lambda g: g if g > math.log(2) else 0.0
+        return cls([{**{c: (known(gain(s, c)), places[kid]) for c, kid in s.kids.items()},
+                     None: (gain(s, None), places[s.follow(None)])} for s in states],
+                   [gain(s, "") for s in states])
+
+    def ratios(self, s: str, start: int, ends: list[int]) -> list[tuple[int, float]]:
+        """The likelihood ratio of the part from ``start`` to each of the rising ``ends``, as long
+        as what is read is likelier than random letters."""
+        found, state, total, at = [], 0, 0.0, start
+        for end in ends:
+            for c in s[at:end]:
+                step = self.steps[state]
+                gain, state = step.get(c) or step[None]
+                total += gain
+                if total < 0:
+                    return found
+            found.append((end, total + self.ends[state]))
+            at = end
+        return found
 
 
 def learn(labelled: list[tuple[str, str]]) -> list[Format]:
@@ -150,9 +186,8 @@ def learn(labelled: list[tuple[str, str]]) -> list[Format]:
     formats = []
     for label in sorted({k for k, _ in labelled}):
         strings = [s for k, s in labelled if k == label]
-        found = Format(infer([s for i, s in enumerate(strings) if i % 3] or strings), 0.0,
-                       (min(map(len, strings)), max(map(len, strings))))
-        least = min(map(found.ratio, strings[::3]))
+        found = Format.of(infer([s for i, s in enumerate(strings) if i % 3] or strings))
+        least = min(r for s in strings[::3] for _, r in found.ratios(s, 0, [len(s)]) or [(0, 0.0)])
         found.least = max(5.0, 0.9 * least)
         formats.append(found)
     return formats
@@ -168,16 +203,21 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def format_spans(text: str, formats: dict[str, list[Format]], taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Spans of candidates that a learnt format accepts and that no fixed pattern has found."""
+def format_spans(text: str, formats: list[Format], taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Spans that a learnt format accepts and that no fixed pattern covers. They begin and end
+    where a candidate does or at a separator inside it; of several ends the last counts."""
     spans = []
     for m in CANDIDATE.finditer(text):
-        s = m[0]
-        for f in formats.get(s[0], ()):
-            if f.lengths[0] <= len(s) <= f.lengths[1] and f.ratio(s) >= f.least:
-                if not any(a < m.end() and m.start() < b for a, _, b in taken):
-                    spans.append((m.start(), len(BASE), m.end()))
-                break
+        cuts = [c.start() for c in SEPARATOR.finditer(text, m.start(), m.end())]
+        ends, done = [*cuts, m.end()], m.start()
+        for k, start in enumerate([m.start(), *(c + 1 for c in cuts)]):
+            if start < done or m.end() - start < LEAST:
+                continue
+            end = max((e for f in formats for e, r in f.ratios(text, start, ends[k:]) if r >= f.least and e - start >= LEAST), default=0)
+            if end:
+                done = end
+                if not any(a <= start and end <= b for a, _, b in taken):
+                    spans.append((start, len(BASE), end))
     return spans
 
 
@@ -203,11 +243,7 @@ def find_secrets(df: DataFrame, labelled: list[tuple[str, str]] | None = None, i
     A null or empty text has no spans. Repeated rows give repeated results. Extra columns are
     ignored, or with ``carry`` handed on in a struct named ``row``. ``labelled`` replaces the built-in examples.
     """
-    formats: dict[str, list[Format]] = {}
-    for f in learn(labelled or examples()):
-        for c in f.start.kids:
-            formats.setdefault(c, []).append(f)
-    shared = df.sparkSession.sparkContext.broadcast(formats)
+    shared = df.sparkSession.sparkContext.broadcast(learn(labelled or examples()))
 
     def find(cols):
         base = list(map(base_spans, cols["text"]))
