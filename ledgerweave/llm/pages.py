@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -27,7 +29,10 @@ p pre search section select summary table tbody td tfoot th thead title tr ul"""
 SILENT = frozenset("head script style template noscript svg math iframe object textarea select title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # A start tag ends an open element of the same group, as HTML lets authors leave out end tags.
-ENDED_BY = {tag: group for group in (("li",), ("dt", "dd"), ("td", "th"), ("tr",), ("option",), ("p",)) for tag in group}
+ENDED_BY = {tag: group for group in (("li",), ("dt", "dd"), ("option",), ("p",)) for tag in group}
+# Parts of a table end all open ones of these that the same table holds.
+ENDED_IN_TABLE = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th"),
+                  **dict.fromkeys(("tbody", "thead", "tfoot"), ("tbody", "thead", "tfoot", "tr", "td", "th"))}
 ENDS_P = BLOCK - {"td", "th", "tr", "tbody", "thead", "tfoot", "li", "dd", "dt", "option", "caption", "html", "body", "head"}
 
 TOKEN = re.compile(r"""
@@ -52,8 +57,10 @@ def blocks(html: str) -> list[Block]:
     """The page's text blocks in order, white space inside each turned into one blank."""
     found: list[Block] = []
     stack: list[tuple[str, frozenset[str], bool]] = [("", frozenset(), False)]
+    places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements in the stack, by tag
+    outer = [0]  # places of the open block-level elements
     parts: list[str] = []
-    links = linked = 0
+    linked = 0
 
     def close() -> None:
         nonlocal linked
@@ -65,9 +72,10 @@ def blocks(html: str) -> list[Block]:
         linked = 0
 
     def leave(depth: int) -> None:
-        nonlocal links
-        links -= sum(e[0] == "a" for e in stack[depth:])
-        del stack[depth:]
+        while len(stack) > depth:
+            places[stack.pop()[0]].pop()
+        while outer[-1] >= depth:
+            outer.pop()
 
     for m in TOKEN.finditer(html):
         tag = m[3]
@@ -76,7 +84,7 @@ def blocks(html: str) -> list[Block]:
             if piece[0] != "<" or piece == "<":
                 if not stack[-1][2]:
                     parts.append(piece)
-                    if links:
+                    if places["a"]:
                         linked += len(piece)
             continue
         tag = tag.lower()
@@ -85,32 +93,29 @@ def blocks(html: str) -> list[Block]:
         if tag in BLOCK:
             close()
         if m[2]:
-            for depth in range(len(stack) - 1, max(0, len(stack) - 200), -1):
-                if stack[depth][0] == tag:
-                    leave(depth)
-                    break
-                if tag not in BLOCK and stack[depth][0] in BLOCK:
-                    break  # an inline end tag does not reach across blocks
+            # An inline end tag does not reach across blocks.
+            if places[tag] and (tag in BLOCK or places[tag][-1] > outer[-1]):
+                leave(places[tag][-1])
             continue
         if tag in VOID:
             continue
         ended = ENDED_BY.get(tag, ()) or (("p",) if tag in ENDS_P else ())
         if tag in ENDS_P:
             ended = (*ended, "p")
-        if ended:
-            for depth in range(len(stack) - 1, max(0, len(stack) - 200), -1):
-                if stack[depth][0] in ended:
-                    leave(depth)
-                    break
-                if stack[depth][0] in BLOCK:
-                    break
+        if stack[outer[-1]][0] in ended:
+            leave(outer[-1])
+        if tag in ENDED_IN_TABLE:
+            table = places["table"][-1] if places["table"] else 0
+            leave(min((places[t][bisect(places[t], table)] for t in ENDED_IN_TABLE[tag] if places[t] and places[t][-1] > table),
+                      default=len(stack)))
         _, above, silent = stack[-1]
         attributes = m[4]
         if tag in BLOCK:
             words = {w.lower() for names in NAMES.findall(attributes) for w in WORD.findall("".join(names))} if attributes else ()
             above = above | {f"<{tag}>", *(f".{w}" for w in words)}
+            outer.append(len(stack))
+        places[tag].append(len(stack))
         stack.append((tag, above, silent or tag in SILENT or bool(attributes and HIDDEN.search(attributes))))
-        links += tag == "a"
     close()
     return found
 

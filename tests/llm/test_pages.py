@@ -35,6 +35,20 @@ def test_main_text(site):
     assert len(got) == 9
 
 
+@pytest.mark.parametrize("inside", ["<table>" + "<tr><td>cell<td><p>cell" * 300 + "</table>", "<b>" * 300 + "cell",
+                                    "<div><i>" * 300 + "cell" + "</div>" * 300])
+def test_end_tags_find_their_element_at_any_depth(inside):
+    found = pages.blocks(f"<main><div hidden>{inside}</div><section class=comments>{inside}</section><p>After</main>End")
+    assert [b.text for b in found if b.text != "cell"] == ["After", "End"]
+    assert found[-2].above == {"<main>", "<p>"} and found[-1].above == set()
+
+
+def test_a_row_ends_the_open_cell_of_its_own_table():
+    found = pages.blocks("<table><tr><td>a<table><tr><th>b<tr><td>c</table>d<tr class=x hidden><td>e<tr><td>f</table>")
+    assert [b.text for b in found] == ["a", "b", "c", "d", "f"]
+    assert found[-1].above == {"<table>", "<tr>", "<td>"}
+
+
 def test_blocks_of_new_layouts_are_labelled_right():
     field = pages.train(labelled_pages())
     right = total = 0
