@@ -90,7 +90,7 @@ def test_nearest_equal_a_full_search(spark, block):
 def test_contamination_equals_a_search_of_all_windows(spark):
     rng = random.Random(7)
     words = [f"w{i}" for i in range(500)]
-    items = [rng.choices(words, k=rng.randint(12, 40)) for _ in range(12)]
+    items = [rng.choices(words, k=rng.randint(12, 40)) for _ in range(12)] + [rng.choices(words, k=k) for k in (40, 60)]
     texts = []
     for i in range(60):
         text = rng.choices(words, k=rng.randint(0, 150))
@@ -101,6 +101,9 @@ def test_contamination_equals_a_search_of_all_windows(spark):
             at = rng.randint(0, len(text))
             text[at:at] = passage
         texts.append(" ".join(text).upper())
+    for item in items[-2:]:
+        half = len(item) // 2
+        texts.append(" ".join(rng.choices(words, k=50) + item[half:] + item[:half] + rng.choices(words, k=50)))
     shingles = lambda w: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))}
     want = set()
     for d, text in enumerate(texts):
@@ -114,6 +117,18 @@ def test_contamination_equals_a_search_of_all_windows(spark):
                                  "doc_id long, text string, item_id int")
     bench = spark.createDataFrame([*((i, " ".join(w)) for i, w in enumerate(items)), (50, None), (51, "")], "item_id long, text string")
     got = contamination.contaminated(docs, bench).collect()
+    assert {(60, 12), (61, 13)} <= want
     assert len(want) > 20 and {(r.doc_id, r.item_id) for r in got} == want
     assert contamination.contaminated(docs, bench.limit(0)).collect() == []
     assert contamination.contaminated(docs.limit(0), bench).collect() == []
+
+
+def test_contamination_by_repeated_and_by_few_words(spark):
+    words = [f"w{i}" for i in range(400)]
+    # 396 of 436 shingles in common; most others are one that repeats.
+    item, changed = words + ["a"] * 40, words + ["b"] * 40
+    docs = spark.createDataFrame([(1, " ".join(["x", *changed, "y"])), (2, "so New York it is"), (3, "new york"), (4, "york new"),
+                                  (5, "new"), (5, "in new york")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, "New York"), (3, "it")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (round(r.similarity, 3), r.first_word) for r in contamination.contaminated(docs, bench).collect()}
+    assert got == {(1, 1): (round(396 / 476, 3), 0), (2, 2): (1, 1), (2, 3): (1, 3), (3, 2): (1, 0), (5, 2): (1, 1)}
