@@ -18,8 +18,11 @@ from ledgerweave.llm.jobs import tokenizer
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a language; fills in missing languages."""
-    found = language.identify(docs, language.learn(docs), carry=True).filter("lang_pred <> 'und'")
+    """Drops documents without a language; fills in missing languages. If no document names its
+    language, there is nothing to learn from: all texts with letters stay, as ``und``."""
+    model = language.learn(docs)
+    found = language.identify(docs, model, carry=True) \
+        .filter(F.col("lang_pred") != "und" if model.languages else F.col("row.text").rlike(r"\p{L}"))
     return found.select(*(F.coalesce("row.lang", "lang_pred").alias("lang") if c == "lang" else F.col(f"row.{c}")
                           for c in docs.columns))
 
