@@ -65,7 +65,7 @@ def settled(df: DataFrame) -> DataFrame:
 BROADCAST_ROWS = 2_000_000  # of a few numbers each: the largest table sent to all executors
 
 
-def lookup(df: DataFrame) -> DataFrame:
+def lookup(df: DataFrame, size: int | None = None) -> DataFrame:
     """A settled table of narrow rows, marked for broadcast if its counted size allows. A larger
-    one is left to a shuffled join."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    one is left to a shuffled join. Where rows hold arrays, ``size`` is the number of all elements."""
+    return F.broadcast(df) if (df.count() if size is None else size) <= BROADCAST_ROWS else df

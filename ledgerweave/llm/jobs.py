@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerweave.llm import bpe, contamination, jaccard, language, neighbours, pages, quality, secrets, token_counts, warc
+from ledgerweave.llm import bpe, contamination, jaccard, language, neighbours, pages, quality, secrets, simhash, token_counts, warc
 from ledgerweave.llm.frames import table
 
 QUALITY_BAR = 0.3  # score from which a text counts as good
@@ -83,3 +83,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard.group_similar(table(spark, folder, "documents"))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the group that near fingerprints link it to."""
+    found = simhash.group_by_fingerprint(table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
