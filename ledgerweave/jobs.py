@@ -13,7 +13,7 @@ from .operators import analytics, quality, statements, textmodel, valuation
 from .operators import matching as _matching
 from .plans import batch as _batch
 from .plans import suite as _suite
-from .plans.build import Build
+from .plans.build import Build, Params
 from .session import checkpoint_dir, checkpointed
 from .sources.landed import Landed
 from .streaming import statements as _streams
@@ -35,9 +35,9 @@ def _warehouse(spark: SparkSession, landed: Landed, warehouse: str | None) -> _b
 
 def bronze_load(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Writes all typed tables to the warehouse and reports per landed file."""
-    b = _b(spark, root)
-    wh = _warehouse(spark, b.landed, warehouse)
-    _batch.load(wh, b, wh.batch)
+    landed = Landed(spark, root)
+    wh = _warehouse(spark, landed, warehouse)
+    _batch.load(wh, landed, Params(up_to_batch=wh.batch), wh.batch)
     return wh.read(f"reports/load/batch_id={wh.batch}")
 
 
@@ -475,13 +475,13 @@ def _run_through(spark, root, warehouse, batch, step):
 def name_map_update(spark, root, warehouse: str | None = None, batch: int | None = None):
     """The persistent fund-name map after this batch's append (publishing is not needed for it)."""
     wh = _run_through(spark, root, warehouse, batch, "name_map")
-    return wh.read("name_map").drop("batch_id")
+    return wh.grown("name_map").read()
 
 
 def event_category_update(spark, root, warehouse: str | None = None, batch: int | None = None):
     """The persistent event-category table after this batch's append."""
     wh = _run_through(spark, root, warehouse, batch, "event_categories")
-    return wh.read("event_categories").drop("batch_id")
+    return wh.grown("event_categories").read()
 
 
 def gold_export(spark, root, warehouse: str | None = None, batch: int | None = None):

@@ -4,24 +4,22 @@ gold export and raw archive, restartable step by step.
 Layout under the warehouse root::
 
     reports/<name>/batch_id=B      contract check, load report, quarantine, quality report
-    batches/B/bronze/<format>      typed tables of the batch
+    loaded                         state of every file and typed lines, grown by each batch's new files
     batches/B/silver/<table>       its ledgers and staged masters
     batches/B/gold/<mart>          its marts
-    name_map/batch_id=B            append-only map, one partition per batch
-    event_categories/batch_id=B    append-only event kinds, one partition per batch
+    name_map, event_categories     tables that grow by the new names and event kinds of each batch
     _published/<n>-B               the last of these markers names the batch that readers see
-    archive/batch_month=M          raw lines of published batches, one folder per landing month
+    archive                        raw lines of published batches, a table that only grows
     _done/<B>/<attempt>/<step>     step markers for restarts; a failed quality gate starts a new attempt
 
-Every append-only table is written as its batch's own partition with dynamic partition
-overwrite, and its new rows exclude what other batches already stored, so rerunning a batch,
-after any interruption, replaces exactly its own rows: the end state equals one clean run.
+The tables that grow (see ``grown``) get each batch's rows in one commit, without what other
+batches already stored. Rerunning a batch, after any interruption, replaces exactly its own
+rows: the end state equals one clean run, also if two batches run at the same time.
 """
 
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
 
@@ -29,14 +27,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import formats as fm
-from ..operators import ingest, marts, masters, matching, quality
+from ..operators import ingest, marts, masters, matching, quality, statements
 from ..operators.ledger import EVENT_COLUMNS
+from ..operators.sizing import broadcast_if_small
+from ..session import checkpointed
 from ..sources.landed import Landed
 from .build import Build, Params
+from .grown import GrownTable, parallel
 from .suite import checked_tables, default_suite
 
 MARTS = ("dim_asset", "dim_company", "dim_customer", "dim_wrapper", "dim_event_category", "dim_date",
          "fct_quotes", "fct_transactions", "fct_transaction_total", "fct_cash")
+LINE_TABLES = tuple(sorted({f.lines for f in fm.FORMATS}))
 # Facts are split by year on export so readers prune by date.
 YEAR_SPLIT = {"fct_transactions": "transaction_date_key", "fct_transaction_total": "transaction_date_key",
               "fct_cash": "transfer_date_key", "fct_quotes": "quotation_date_key"}
@@ -127,39 +129,17 @@ class Warehouse:
         if not fs.rename(source, target):
             raise OSError(f"{source} could not be renamed to {target}")
 
-    def write_batch_partition(self, df: DataFrame, name: str, batch: int) -> None:
-        """(Re)write the batch's own partition of an append-only table."""
-        df.withColumn("batch_id", F.lit(batch).cast("long")).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path(name))
+    def grown(self, name: str) -> GrownTable:
+        return GrownTable(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def read_grown(self, name: str, like: DataFrame) -> DataFrame:
-        """An append-only table, or an empty one like ``like`` if no batch has added a row."""
-        return self.read(name).drop("batch_id") if self.found(name, "batch_id=*") else like.limit(0)
-
-    def read_other_batches(self, name: str, batch: int) -> DataFrame | None:
-        if not self.found(name, "batch_id=*"):
-            return None
-        return self.read(name).where(F.col("batch_id") != batch)
-
-
-# Independent writes of a step are submitted as concurrent Spark jobs from this many threads,
-# so small tables do not leave the cluster idle between jobs.
-WRITE_THREADS = 4
-
-
-def _parallel(tasks) -> None:
-    """Run independent write tasks as concurrent Spark jobs; re-raise the first failure."""
-    tasks = list(tasks)
-    if len(tasks) <= 1:
-        for t in tasks:
-            t()
-        return
-    with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, len(tasks))) as pool:
-        for f in [pool.submit(t) for t in tasks]:
-            f.result()
+    def failed_batches(self) -> list[int]:
+        """Batches that the quality gate stopped and that no later run of theirs published."""
+        fs, p = self._fs(self.path("_done", "*", "failed-*"))
+        failed = {int(s.getPath().getParent().getName()) for s in fs.globStatus(p) or []}
+        return sorted(failed - {int(name.split("-")[1]) for name in self.found("_published", "*")})
 
 
 def last_batch(landed: Landed) -> int:
@@ -188,25 +168,28 @@ def run_batch(spark: SparkSession, landed: Landed, warehouse_root: str, batch: i
         if name == stop_after:
             raise StoppedRun(name)
 
-    build = Build(landed, p)
     # 1. Header contracts and typed load, with rejected files quarantined.
-    step("load", lambda: load(wh, build, b))
+    step("load", lambda: load(wh, landed, p, b))
     build = _bronze_build(wh, landed, p)
     # 2. Ledgers and staged masters, written once and read back so later steps share them.
     step("silver", lambda: _silver(wh, build))
     build = _silver_build(wh, landed, p)
-    # 3. Append-only name map and event kinds (this batch's partition only).
-    build.stored_name_map = wh.read_other_batches("name_map", b)
-    build.stored_events = wh.read_other_batches("event_categories", b)
-    step("name_map", lambda: wh.write_batch_partition(build.new_name_mappings().select(*matching.MAP_COLUMNS),
-                                                      "name_map", b))
-    step("event_categories", lambda: wh.write_batch_partition(build.new_event_categories().select(*EVENT_COLUMNS),
-                                                              "event_categories", b))
-    build.stored_name_map = wh.read_grown("name_map", build.new_name_mappings().select(*matching.MAP_COLUMNS))
-    build._memo.pop("new_name_mappings", None)
-    build._memo["name_map"] = build.stored_name_map
-    events = wh.read_grown("event_categories", build.new_event_categories().select(*EVENT_COLUMNS))
-    build._memo["dim_event_category"] = marts.dim_event_category(events)
+    # 3. The name map and event kinds grow by what no other batch has stored.
+    names, kinds = wh.grown("name_map"), wh.grown("event_categories")
+
+    def new_names(others):
+        build.store_name_map(others())
+        return {"rows": build.new_name_mappings().select(*matching.MAP_COLUMNS)}
+
+    def new_kinds(others):
+        build.stored_events = others()
+        return {"rows": build.new_event_categories().select(*EVENT_COLUMNS)}
+
+    step("name_map", lambda: names.append(str(b), new_names))
+    step("event_categories", lambda: kinds.append(str(b), new_kinds))
+    build.store_name_map(names.read())
+    build._memo["name_map"] = names.read()
+    build._memo["dim_event_category"] = marts.dim_event_category(kinds.read())
     # 4. Quality gate: errors stop the batch before anything is published.
     step("quality", lambda: _quality(wh, build, b))
     if not quality.blocking_failures(wh.read(f"reports/quality/batch_id={b}")).isEmpty():
@@ -220,18 +203,39 @@ def run_batch(spark: SparkSession, landed: Landed, warehouse_root: str, batch: i
         "transaction_date_key", "customer_id", "wrapper_id", "asset_id", "total_quantity_held", "daily_amount_gbp")
 
 
-def load(wh: Warehouse, build: Build, b: int) -> None:
-    """Writes the typed table of every format, and reports on the files; rejected ones load nothing."""
-    wh.replace_dir(build.status(), "silver/file_status")
-    status = wh.read("silver/file_status")
-    typed = Build(build.landed, build.params)
-    _use_status(typed, status)
-    tasks = [lambda: wh.replace_dir(build.contract_check(), f"reports/contract_check/batch_id={b}"),
-             lambda: wh.replace_dir(ingest.load_report(status), f"reports/load/batch_id={b}"),
-             lambda: wh.replace_dir(ingest.quarantine(status), f"reports/quarantine/batch_id={b}")]
-    for fmt in fm.FORMATS:
-        tasks.append(lambda fmt=fmt: wh.replace_dir(typed.bronze(fmt), f"bronze/{fmt.key}"))
-    _parallel(tasks)
+def load(wh: Warehouse, landed: Landed, p: Params, b: int) -> None:
+    """Types the lines of files that no earlier batch loaded, and reports on all files up to ``b``.
+
+    The table ``loaded`` holds the state of every file and the typed lines of each format, and
+    grows by one commit. Rejected files load nothing, but are not looked at again.
+    """
+    def new(loaded):
+        files = Build(landed, p).landed_files()
+        if loaded("status") is not None:
+            files = files.join(loaded("status"), "file_id", "left_anti")
+        files = files.transform(checkpointed)
+        if files.isEmpty():
+            return None
+        first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+        # The range skips stored blocks of other files; the join with the new files does the rest.
+        lines = {t: landed.table(t).where(F.col("file_id").between(first, last)) for t in LINE_TABLES}
+        fresh = Build(landed.with_tables(landed_files=files, **lines), p)
+        _use_status(fresh, fresh.status())
+        return {"status": fresh.status(), **{fmt.key: fresh.bronze(fmt) for fmt in fm.FORMATS}}
+
+    wh.grown("loaded").append(f"{b}-{uuid.uuid4().hex}", new)
+    status = loaded_files(wh, b)
+    parallel([lambda: wh.replace_dir(Build(landed, p).contract_check(), f"reports/contract_check/batch_id={b}"),
+              lambda: wh.replace_dir(ingest.load_report(status), f"reports/load/batch_id={b}"),
+              lambda: wh.replace_dir(ingest.quarantine(status), f"reports/quarantine/batch_id={b}")])
+
+
+def loaded_files(wh: Warehouse, b: int) -> DataFrame:
+    """The state of every file landed up to a batch."""
+    status = wh.grown("loaded").read("status")
+    if status is None:
+        raise ValueError(f"no file has landed up to batch {b}")
+    return status.where(F.col("batch_id") <= b)
 
 
 def load_format(wh: Warehouse, build: Build, fmt: fm.Format) -> DataFrame:
@@ -251,9 +255,9 @@ def upsert_masters(wh: Warehouse, build: Build) -> DataFrame:
 
 def rebuild_name_map(wh: Warehouse, build: Build, b: int) -> DataFrame:
     """Replaces the stored name map, whatever batches it came from, by every name's best match now."""
-    wh.replace_dir(build.best_match().select(*matching.MAP_COLUMNS, F.lit(b).cast("long").alias("batch_id")),
-                   "name_map", ["batch_id"])
-    return wh.read("name_map").drop("batch_id")
+    names = wh.grown("name_map")
+    names.append(str(b), lambda others: {"rows": build.best_match().select(*matching.MAP_COLUMNS)}, alone=True)
+    return names.read()
 
 
 def _use_status(build: Build, status: DataFrame) -> None:
@@ -265,8 +269,13 @@ def _use_status(build: Build, status: DataFrame) -> None:
 
 def _bronze_build(wh: Warehouse, landed: Landed, p: Params) -> Build:
     build = Build(landed, p)
-    _use_status(build, wh.read("silver/file_status"))
-    build.stored_bronze = {fmt.key: wh.read(f"bronze/{fmt.key}") for fmt in fm.FORMATS}
+    status = loaded_files(wh, p.up_to_batch).transform(checkpointed)
+    _use_status(build, status)
+    loaded = wh.grown("loaded")
+    later = not loaded.read("status").where(F.col("batch_id") > p.up_to_batch).isEmpty()
+    for fmt in fm.FORMATS:
+        lines = loaded.read(fmt.key)
+        build.stored_bronze[fmt.key] = statements.current_lines(lines, status) if later else lines
     return build
 
 
@@ -276,7 +285,7 @@ SILVER = ("stage_assets", "stage_companies", "stage_customers", "stage_wrappers"
 
 def _silver(wh: Warehouse, build: Build) -> None:
     frames = {name: getattr(build, name)() for name in SILVER}
-    _parallel([lambda n=n, df=df: wh.replace_dir(df, f"silver/{n}") for n, df in frames.items()])
+    parallel([lambda n=n, df=df: wh.replace_dir(df, f"silver/{n}") for n, df in frames.items()])
 
 
 def _silver_build(wh: Warehouse, landed: Landed, p: Params) -> Build:
@@ -302,7 +311,7 @@ def export_marts(wh: Warehouse, build: Build) -> DataFrame:
             wh.replace_dir(df.withColumn("year", (F.col(key) / 10000).cast("int")), f"gold/{name}", ["year"])
         else:
             wh.replace_dir(df, f"gold/{name}")
-    _parallel([lambda n=n, df=df: write(n, df) for n, df in frames.items()])
+    parallel([lambda n=n, df=df: write(n, df) for n, df in frames.items()])
     return export_report(wh)
 
 
@@ -322,58 +331,44 @@ def export_report(wh: Warehouse) -> DataFrame:
     return reduce(lambda a, c: a.unionByName(c), parts)
 
 
-LINE_TABLES = tuple(sorted({f.lines for f in fm.FORMATS}))
-
-
-def _archived_through(wh: Warehouse) -> int | None:
-    """The latest batch whose archive step completed, from the step markers."""
-    fs, p = wh._fs(wh.path("_done", "*", "*", "archive"))
-    found = fs.globStatus(p)
-    batches = [int(st.getPath().getParent().getParent().getName()) for st in (found or [])]
-    return max(batches) if batches else None
-
-
 def archive_batch(wh: Warehouse, landed: Landed, b: int) -> None:
-    """Copy every raw line of the files landed in the batches this run publishes, unchanged.
-
-    A run of batch B publishes everything landed up to B, so it archives the batches after
-    the last completed archive, through B. The archive is partitioned by landing month (one
-    folder per month, not per batch), so a run rewrites whole months: every batch of a month it
-    touches, up to B, is copied again from the landed tables and the month is replaced with
-    dynamic partition overwrite. A rerun therefore rewrites the same months with the same rows
-    and never duplicates. Each line table keeps its own schema, so a line is stored as a JSON
-    document with its source table and hash, keyed by file and line; replays are stored once.
+    """Adds every raw line of the files that this run published to the archive, unchanged.
+
+    A run of batch B publishes the files landed up to B. Those not archived yet are added in one
+    commit, so batches may run in any order and again. Files of batches that the quality gate
+    stopped wait until a run of their own batch is published. Each line table keeps its own
+    schema, so a line is stored as a JSON document with its source table and hash; replays are
+    stored once.
     """
-    since = _archived_through(wh)
-    files = landed.table("landed_files").where(F.col("batch_id") <= b)
-    if since is not None:
-        first_month = (since + 1) // 100
-        files = files.where((F.col("batch_id") / 100).cast("long") >= first_month)
-    files = files.select("file_id", "file_name", "batch_id",
-                         (F.col("batch_id") / 100).cast("long").alias("batch_month"))
-    parts = []
-    for t in LINE_TABLES:
-        lines = landed.table(t)
-        doc = F.to_json(F.struct(*[F.col(c) for c in lines.columns]))
-        parts.append(lines.select("file_id", "line_id", F.lit(t).alias("source_table"), doc.alias("line"),
-                                  F.sha2(doc, 256).alias("line_sha256")))
-    # Replayed lines are identical rows, so a hash distinct keeps each line once.
-    all_lines = reduce(lambda a, c: a.unionByName(c), parts).join(files, "file_id").distinct()
-    all_lines.repartition("batch_month", "file_id").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_month").parquet(wh.path("archive"))
-    months = files.select("batch_month").distinct()
-    counts = wh.read("archive").join(months, "batch_month", "left_semi") \
-        .groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
-    summary = files.join(counts, "file_id", "left") \
-        .select("file_id", "file_name", "batch_id", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
-                "batch_month")
-    summary.repartition("batch_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("batch_month").parquet(wh.path("archive_files"))
+    def new(archived):
+        files = landed.table("landed_files").where((F.col("batch_id") <= b) & ~F.col("batch_id").isin(wh.failed_batches())) \
+            .select("batch_id", "file_id", "file_name")
+        if archived("files") is not None:
+            files = files.join(archived("files"), "file_id", "left_anti")
+        files = files.transform(checkpointed)
+        if files.isEmpty():
+            return None
+        first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+        own = broadcast_if_small(files.select("batch_id", "file_id"))
+        parts = []
+        for t in LINE_TABLES:
+            lines = landed.table(t).where(F.col("file_id").between(first, last))  # skips stored blocks of other files
+            doc = F.to_json(F.struct(*[F.col(c) for c in lines.columns]))
+            parts.append(lines.select("file_id", "line_id", F.lit(t).alias("source_table"), doc.alias("line"))
+                         .join(own, "file_id"))
+        # Replayed lines are identical rows, so a hash distinct keeps each line once.
+        lines = reduce(lambda a, c: a.unionByName(c), parts).distinct().withColumn("line_sha256", F.sha2("line", 256)) \
+            .transform(checkpointed)
+        counts = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+        return {"lines": lines, "files": files.join(counts, "file_id", "left").select(
+            "batch_id", "file_id", "file_name", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"))}
+
+    wh.grown("archive").append(f"{b}-{uuid.uuid4().hex}", new)
 
 
 def archived_files(wh: Warehouse) -> DataFrame:
-    return wh.read("archive_files").select(F.col("batch_id").cast("long").alias("batch_id"), "file_id",
-                                           "file_name", "lines")
+    """Every archived file with its number of distinct lines."""
+    return wh.grown("archive").read("files")
 
 
 def scratch_warehouse(spark: SparkSession) -> str:

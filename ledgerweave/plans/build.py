@@ -260,6 +260,12 @@ class Build:
             return matching.best_match(names, self.keyed_assets(), self.params.match_threshold)
         return self._m("new_name_mappings", make)
 
+    def store_name_map(self, stored: DataFrame | None) -> None:
+        """Takes another stored map to start from."""
+        self.stored_name_map = stored
+        self._memo.pop("new_name_mappings", None)
+        self._memo.pop("name_map", None)
+
     def name_map(self):
         """The map after this run: stored rows unchanged plus the new mappings."""
         def make():
