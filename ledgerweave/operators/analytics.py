@@ -91,9 +91,9 @@ def principal_vs_value(cash_ledger: DataFrame, fct_cash: DataFrame, valuation: D
     groups = fct_cash.select("customer_id", "wrapper_id").unionByName(
         valuation.select("customer_id", "wrapper_id")).distinct()
     j = groups.join(principal, ["customer_id", "wrapper_id"], "left").join(value, ["customer_id", "wrapper_id"], "left")
-    p = F.coalesce(F.col("principal"), F.lit(0)).cast(TOTAL)
-    val = F.coalesce(F.col("value"), F.lit(0)).cast(TOTAL)
-    return j.select("customer_id", "wrapper_id", p.alias("principal"), val.alias("value"),
+    # The difference of two decimals of full precision would lose a decimal place.
+    p, val = (F.coalesce(F.col(c), F.lit(0)).cast(WIDE) for c in ("principal", "value"))
+    return j.select("customer_id", "wrapper_id", p.cast(TOTAL).alias("principal"), val.cast(TOTAL).alias("value"),
                     (val - p).cast(TOTAL).alias("gain"))
 
 
@@ -266,11 +266,11 @@ def tax_year_contributions(cash_ledger: DataFrame, wrappers: DataFrame,
     ``wrappers`` is the staged wrapper table. Withdrawals do not restore the allowance.
     """
     isa = wrappers.where(F.col("wrapper_type_cd") == "ISA").select("wrapper_key")
-    paid = cash_ledger.where(F.col("transfer_subtype_cd") == "NET CONTRIBUTION").join(F.broadcast(isa), "wrapper_key", "left_semi")
+    paid = cash_ledger.where(F.col("transfer_subtype_cd") == "NET CONTRIBUTION").join(isa, "wrapper_key", "left_semi")
     total = F.coalesce(F.sum(F.col("transfer_amount_gbp_num").cast(WIDE)), F.lit(0)).cast(TOTAL)
     return paid.groupBy("customer_id", uk_fiscal_year("transfer_dt").alias("uk_fiscal_year")) \
         .agg(total.alias("contributions")) \
-        .withColumn("allowance_left", (F.lit(allowance).cast(WIDE) - F.col("contributions")).cast(TOTAL))
+        .withColumn("allowance_left", (F.lit(allowance).cast(WIDE) - F.col("contributions").cast(WIDE)).cast(TOTAL))
 
 
 def split_reconciliation(stage_workplace_cash: DataFrame, split: DataFrame) -> DataFrame:

@@ -37,12 +37,13 @@ def pipeline() -> Pipeline:
     ])
 
 
-def train(labelled: DataFrame, holdout: float = 0.2, seed: int = 7) -> tuple[PipelineModel, float]:
-    """Fit on the keyword-classified rows; return the model and held-out accuracy."""
+def train(labelled: DataFrame, holdout: int = 20) -> tuple[PipelineModel, float]:
+    """Fit on the keyword-classified rows; return the model and its accuracy on the ``holdout``
+    percent of texts that it has not seen. Rows of equal text stay on one side."""
+    held_out = F.pmod(F.xxhash64("transfer_details_txt"), F.lit(100)) < holdout
     known = labelled.where(F.col("transfer_subtype_cd") != "UNDEFINED")
-    tr, te = known.randomSplit([1 - holdout, holdout], seed)
-    model = pipeline().fit(tr)
-    scored = model.transform(te)
+    model = pipeline().fit(known.where(~held_out))
+    scored = model.transform(known.where(held_out))
     acc = scored.agg(F.avg((F.col("prediction") == F.col("_label")).cast("double"))).first()[0]
     return model, float(acc) if acc is not None else 0.0
 

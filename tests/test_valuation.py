@@ -79,7 +79,7 @@ def test_statement_changes(spark):
     status = spark.createDataFrame(files, "file_id bigint, status string, account_id bigint, file_name string, landed_at int")
     lines = [(1, 1, "a"), (1, 1, "a"), (1, 5, "b"), (2, 1, "a"), (2, 5, "b"), (2, 5, "new"), (2, 6, "late"), (3, 1, "x"), (5, 1, "y")]
     values = spark.createDataFrame([(f, D(2024, 1, d), v) for f, d, v in lines], "file_id bigint, dated date, line string")
-    changes = statements.line_changes(status, values)
+    changes = statements.line_changes(status.where("status = 'LOADED'"), values)
     got = sorted(tuple(r) for r in statements.change_report(changes).collect())
     assert got == [(2, 1, 7, "s.csv", 2, 2, 1, 1), (4, 2, 7, "s.csv", 0, 0, 0, 4)]
     assert {(r["file_id"], r["line"], r["times"]) for r in statements.dropped_lines(changes).collect()} == \
