@@ -37,15 +37,23 @@ ENDS_P = BLOCK - {"td", "th", "tr", "tbody", "thead", "tfoot", "li", "dd", "dt",
 
 TOKEN = re.compile(r"""
     <!--.*?(?:-->|\Z)
-  | <(script|style|textarea|title|template|noscript|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)
+  | <(script|style|textarea|title|template|iframe)(?=[\s/>])(?:(?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>.*?(?:</\1\s*>|\Z)
   | <(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>
   | <[!?/][^>]*>
   | [^<]+ | <""", re.X | re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+FOREIGN = ("svg", "math")  # elements that may end with their start tag, as may those inside them
 WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
+def hidden(attributes: str) -> bool:
+    """Whether an element is not shown, by the names of its attributes or its own style."""
+    return any(name.lower() == "hidden" or name.lower() == "style" and NOT_SHOWN.search(value) is not None
+               for name, value in ATTRIBUTE.findall(attributes))
+
+
 @dataclass
 class Block:
     text: str
@@ -97,8 +105,12 @@ def blocks(html: str) -> list[Block]:
             if places[tag] and (tag in BLOCK or places[tag][-1] > outer[-1]):
                 leave(places[tag][-1])
             continue
-        if tag in VOID:
+        attributes = m[4]
+        foreign = [places[t][0] for t in FOREIGN if places[t]]
+        if tag in VOID or attributes.endswith("/") and (foreign or tag in FOREIGN):
             continue
+        if foreign and tag in BLOCK and not places["foreignobject"]:
+            leave(min(foreign))  # a drawing that was never ended
         ended = ENDED_BY.get(tag, ()) or (("p",) if tag in ENDS_P else ())
         if tag in ENDS_P:
             ended = (*ended, "p")
@@ -109,13 +121,12 @@ def blocks(html: str) -> list[Block]:
             leave(min((places[t][bisect(places[t], table)] for t in ENDED_IN_TABLE[tag] if places[t] and places[t][-1] > table),
                       default=len(stack)))
         _, above, silent = stack[-1]
-        attributes = m[4]
         if tag in BLOCK:
             words = {w.lower() for names in NAMES.findall(attributes) for w in WORD.findall("".join(names))} if attributes else ()
             above = above | {f"<{tag}>", *(f".{w}" for w in words)}
             outer.append(len(stack))
         places[tag].append(len(stack))
-        stack.append((tag, above, silent or tag in SILENT or bool(attributes and HIDDEN.search(attributes))))
+        stack.append((tag, above, silent or tag in SILENT or bool(attributes and hidden(attributes))))
     close()
     return found
 

@@ -3,7 +3,8 @@
 For each labelled format a prefix tree of its examples is folded into a probabilistic
 automaton: states whose outgoing frequencies agree within a Hoeffding bound become one. Part
 of a candidate string is a credential if an automaton finds it, with its end, about as likely as
-the examples that it was learnt from, compared with random letters. Its length is not limited.
+the examples that it was learnt from, compared with random letters, and if its random letters
+are likelier to come from the automaton than from ordinary words. Its length is not limited.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -28,6 +30,7 @@ KINDS = [*BASE, "format"]
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-][A-Za-z0-9_.-]{14,}[A-Za-z0-9_-]")
 SEPARATOR = re.compile(r"[._-]")
 LEAST = 16  # letters in a credential
+MARGIN = 0.4  # in the log-likelihood of a letter; those of words are over 1 apart
 ALPHABET = 66  # letters that candidates are made of, and the end
 
 # Published shapes of credentials: pieces of fixed text, or an alphabet and the least and greatest length.
@@ -48,6 +51,42 @@ SHAPES = {
     "jwt": ["eyJ", (ALNUM, 17, 60), ".eyJ", (ALNUM + "_-", 20, 200), ".", (ALNUM + "_-", 43, 86)],
 }
 
+# Everyday words, from which the letters of ordinary text are estimated.
+WORDS = """about access account after again all also always analysis and another application area available back bank because
+before between board book both business but call can case change check children city class close code come common company
+configuration control could country course dashboard data date day description design development different document does down
+each economics education end even every example experience fact family few file find first follow form from function general
+get give global good government great group growth hand have head help high history home house how important income index
+information institute interest into issue just keep know large last later learn let level life like line list little long look
+made main make management many market matching may means member method might minister money month more most much must name
+national need network never new next night not now number office often old one only open option order other our out over own
+package page part party pattern people person place plan play point policy possible power present problem process product
+program project provide public question quite rate read really reason region report research result right room same say school
+search second section security see service set several should show since small social software some start state still story
+student study such system take tell test than that the their them then there these they thing think this three through time
+today together trade under until use user value version very want water way week well what when where which while who why will
+with without woman word work world would write year you young your"""
+
+
+def letter_pairs(words: str) -> dict[tuple[str, str], float]:
+    """Log-probability of each letter after another one in ordinary words."""
+    pairs, before = Counter(zip(words, words[1:])), Counter(words)
+    return {(a, b): math.log((pairs[a, b] + 0.2) / (before[a] + 0.2 * 27))
+            for a in LOWER + " " for b in LOWER + " "}
+
+
+PAIRS = letter_pairs(" ".join(WORDS.split()))
+
+
+def in_words(a: str, b: str) -> float:
+    """Log-probability that ``b`` follows ``a`` in names made of ordinary words: mostly in the same
+    case, or a small letter after the capital of a word. Digits are rare but come together."""
+    if b.isdigit():
+        return math.log(0.02 if a.isdigit() else 0.003)
+    fold = lambda c: c.lower() if c.isalpha() else " "
+    changes = a.isalpha() and b.isalpha() and a.isupper() != b.isupper()
+    return PAIRS[fold(a), fold(b)] + (math.log(0.2 if a.isupper() else 0.03) if changes else 0.0)
+
 
 def examples(each: int = 240, seed: int = 7) -> list[tuple[str, str]]:
     """Invented credentials of the published shapes, labelled with their format."""
@@ -147,6 +186,7 @@ class Format:
     credentials mostly consist of, count neither for nor against them."""
 
     steps: list[dict[str | None, tuple[float, int]]]
+    chances: list[dict[str | None, float]]  # log-likelihoods of the letters that do not count, else 0
     ends: list[float]
     least: float = 0.0  # likelihood ratio that a credential needs
 
@@ -160,25 +200,38 @@ class Format:
                     states.append(kid)
         gain = lambda state, letter: state.chance(letter) + math.log(ALPHABET)
         known = lambda g: g if g > math.log(2) else 0.0
+        open_letters = lambda s: {c: 0.0 if known(gain(s, c)) else s.chance(c) for c in s.kids} | {None: s.chance(None)}
         return cls([{**{c: (known(gain(s, c)), places[kid]) for c, kid in s.kids.items()},
-                     None: (gain(s, None), places[s.follow(None)])} for s in states],
+                     None: (gain(s, None), places[s.follow(None)])} for s in states], [open_letters(s) for s in states],
                    [gain(s, "") for s in states])
 
-    def ratios(self, s: str, start: int, ends: list[int]) -> list[tuple[int, float]]:
-        """The likelihood ratio of the part from ``start`` to each of the rising ``ends``, as long
-        as what is read is likelier than random letters."""
+    def ratios(self, s: str, start: int, ends: list[int], first: int = 0) -> list[tuple[int, float]]:
+        """The likelihood ratio of the part from ``start`` to each of the rising ``ends`` from the
+        ``first`` on, as long as what is read is likelier than random letters."""
         found, state, total, at = [], 0, 0.0, start
-        for end in ends:
-            for c in s[at:end]:
+        for k in range(first, len(ends)):
+            for c in s[at:ends[k]]:
                 step = self.steps[state]
                 gain, state = step.get(c) or step[None]
                 total += gain
                 if total < 0:
                     return found
-            found.append((end, total + self.ends[state]))
-            at = end
+            at = ends[k]
+            found.append((at, total + self.ends[state]))
         return found
 
+    def is_random(self, s: str, start: int, end: int) -> bool:
+        """Whether the letters that the format leaves open are about as likely in it as in words, or
+        likelier. Merged states blur their likelihoods, hence the margin."""
+        state, total = 0, 0.0
+        for at in range(start, end):
+            chance = self.chances[state].get(s[at], self.chances[state][None])
+            if chance and at > start:
+                total += chance - in_words(s[at - 1], s[at]) + MARGIN
+            step = self.steps[state]
+            state = (step.get(s[at]) or step[None])[1]
+        return total >= 0
+
 
 def learn(labelled: list[tuple[str, str]]) -> list[Format]:
     """One automaton per label, inferred from two thirds of its examples. The threshold is a
@@ -203,7 +256,17 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def format_spans(text: str, formats: list[Format], taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+def by_first_letter(formats: list[Format]) -> dict[str, list[Format]]:
+    """The formats in which a credential may begin with each letter."""
+    found: dict[str, list[Format]] = {}
+    for f in formats:
+        for c, (gain, _) in f.steps[0].items():
+            if c and gain > 0:
+                found.setdefault(c, []).append(f)
+    return found
+
+
+def format_spans(text: str, formats: dict[str, list[Format]], taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Spans that a learnt format accepts and that no fixed pattern covers. They begin and end
     where a candidate does or at a separator inside it; of several ends the last counts."""
     spans = []
@@ -211,13 +274,14 @@ def format_spans(text: str, formats: list[Format], taken: list[tuple[int, int, i
         cuts = [c.start() for c in SEPARATOR.finditer(text, m.start(), m.end())]
         ends, done = [*cuts, m.end()], m.start()
         for k, start in enumerate([m.start(), *(c + 1 for c in cuts)]):
-            if start < done or m.end() - start < LEAST:
+            if start < done or m.end() - start < LEAST or text[start] not in formats:
+                continue
+            found = [(e, f) for f in formats[text[start]] for e, r in f.ratios(text, start, ends, k) if r >= f.least and e - start >= LEAST]
+            if not found:
                 continue
-            end = max((e for f in formats for e, r in f.ratios(text, start, ends[k:]) if r >= f.least and e - start >= LEAST), default=0)
-            if end:
-                done = end
-                if not any(a <= start and end <= b for a, _, b in taken):
-                    spans.append((start, len(BASE), end))
+            done = end = max(e for e, _ in found)
+            if any(f.is_random(text, start, e) for e, f in found if e == end) and not any(a <= start and end <= b for a, _, b in taken):
+                spans.append((start, len(BASE), end))
     return spans
 
 
@@ -243,7 +307,7 @@ def find_secrets(df: DataFrame, labelled: list[tuple[str, str]] | None = None, i
     A null or empty text has no spans. Repeated rows give repeated results. Extra columns are
     ignored, or with ``carry`` handed on in a struct named ``row``. ``labelled`` replaces the built-in examples.
     """
-    shared = df.sparkSession.sparkContext.broadcast(learn(labelled or examples()))
+    shared = df.sparkSession.sparkContext.broadcast(by_first_letter(learn(labelled or examples())))
 
     def find(cols):
         base = list(map(base_spans, cols["text"]))

@@ -2,6 +2,7 @@
 
 import gzip
 from hashlib import sha256
+from itertools import product
 
 import pytest
 
@@ -84,3 +85,29 @@ def test_loser_tree(runs):
 def test_url_keys():
     assert warc.url_key("https://www.News.example.com/A?b=C#d") == "com,example,news)/a?b=c"
     assert warc.url_key(None) == ")/"
+
+
+def test_only_elements_that_are_not_shown_lose_their_text():
+    html = """<main><nav><svg class="icon"/></nav><p>See <a title="The hidden cost of cars" href=/a>cars</a> and
+        <a data-hidden=1 href=x>boats</a></p><title-card>A card</title-card><svg viewBox="0 0 1 1"><title>t</title><path d="M0"/><text>no</text></svg>
+        <section data-note='display: none'><p>Shown</section><p HIDDEN>gone</p><p style="color:red;display:none">gone</p><p hidden="">gone
+        <template><p>gone</p></template><noscript><img src=x>gone</noscript><svg><g><p>After a drawing without end</p></main>"""
+    assert [b.text for b in pages.blocks(html)] == ["See cars and boats", "A card", "Shown", "After a drawing without end"]
+
+
+def test_labels_are_the_likeliest_of_all():
+    """Viterbi's labels against every labelling of short pages, with the weights learnt from composed pages."""
+    field = pages.train(labelled_pages())
+
+    def score(features, labels):
+        total = field.first if labels[0] else 0.0
+        for i, (f, label) in enumerate(zip(features, labels)):
+            total += sum(field.weight.get(x, 0.0) for x in f) if label else 0.0
+            total += field.follow[labels[i - 1]][label] if i else 0.0
+        return total
+
+    for html, _ in labelled_pages(40, seed=5):
+        page = pages.blocks(html)[:9]
+        features = pages.traits(page)
+        best = max(score(features, c) for c in product((0, 1), repeat=len(page)))
+        assert score(features, [int(x) for x in field.labels(page)]) == pytest.approx(best)
