@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerweave.llm import bpe, contamination, jaccard, language, secrets
-from ledgerweave.llm.frames import shared_folder, table
+from ledgerweave.llm.frames import lookup, settled, shared_folder, table
 from ledgerweave.llm.jobs import tokenizer
 
 
@@ -28,9 +28,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    kept = jaccard.group_similar(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keeps the document with the smallest id of each group of near copies. Of rows that repeat an
+    id and its text one stays, and so do all documents without an id."""
+    first = jaccard.group_similar(docs).filter("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(first, "doc_id", "left_semi")
+    repeated = lookup(settled(docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")))
+    return kept.join(repeated, "doc_id", "left_anti") \
+        .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])) \
+        .unionByName(docs.filter("doc_id is null"), allowMissingColumns=True).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
