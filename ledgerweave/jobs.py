@@ -12,6 +12,7 @@ from . import formats as fm
 from .operators import analytics, quality, statements, textmodel, valuation
 from .operators import matching as _matching
 from .plans import batch as _batch
+from .plans import publish as _publish
 from .plans import suite as _suite
 from .plans.build import Build, Params
 from .session import checkpoint_dir, checkpointed
@@ -498,6 +499,11 @@ def raw_archive(spark, root, warehouse: str | None = None, batch: int | None = N
     return _batch.archived_files(_batch.Warehouse(spark, wh))
 
 
+def layer_publish(spark, root, folder: str | None = None):
+    """Publishes all layers as named tables and views, and counts their rows by SQL."""
+    return _publish.publish(_b(spark, root), folder or _batch.scratch_warehouse(spark)).transform(checkpointed)
+
+
 # -- streaming -------------------------------------------------------------------------------------
 def streaming_trade_ledger(spark, root):
     """Trade fact kept current by a stream over the landed trade lines."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerweave import formats as fm
 from ledgerweave.functions.keys import surrogate_key
+from ledgerweave.plans import publish
 from ledgerweave.plans.build import Build, Params
 
 from .landed_case import build_landed
@@ -102,9 +103,15 @@ def test_staged_masters_fold_and_dedupe(build):
     assert build.bronze(fm.CUSTOMERS).count() == 2
 
 
-def test_published_views_answer_sql(spark, build):
-    from ledgerweave.plans.publish import publish
-    names = publish(build, ("marts",))
-    assert "marts_daily_totals" in names
-    total = spark.sql("SELECT sum(daily_amount_gbp) AS s FROM marts_daily_totals").first()["s"]
-    assert total == build.fct_transactions().agg(F.sum("transaction_amount_gbp")).first()[0]
+def test_published_tables_answer_sql(spark, build, monkeypatch):
+    folder = f"{spark.sparkContext.getCheckpointDir()}/layers"
+    for _ in range(2):
+        counts = {(r.layer, r.table_name): (r.kind, r.row_count) for r in publish.publish(build, folder).collect()}
+    assert len(counts) == 33 and counts["staging", "stage_customers"] == ("VIEW", 1) and counts["intermediate", "trade_ledger"] == ("TABLE", 10)
+    total = "SELECT sum(daily_amount_gbp) AS s FROM marts.fct_transaction_total"
+    before = spark.sql(total).first()["s"]
+    assert before == build.fct_transactions().agg(F.sum("transaction_amount_gbp")).first()[0]
+    monkeypatch.setattr(publish.quality, "blocking_failures", lambda report: report)  # every check fails
+    with pytest.raises(publish.QualityGateError):
+        publish.publish(build, folder)
+    assert spark.sql(total).first()["s"] == before and spark.sql("SHOW TABLES IN marts").where("not isTemporary").count() == 10
