@@ -474,9 +474,11 @@ def _run_through(spark, root, warehouse, batch, step):
 
 
 def name_map_update(spark, root, warehouse: str | None = None, batch: int | None = None):
-    """The persistent fund-name map after this batch's append (publishing is not needed for it)."""
-    wh = _run_through(spark, root, warehouse, batch, "name_map")
-    return wh.grown("name_map").read()
+    """Extends the stored fund-name map by what all batches up to ``batch`` add, in their order."""
+    landed = Landed(spark, root)
+    wh = _warehouse(spark, landed, warehouse)
+    b = batch or wh.batch
+    return _batch.extend_name_map(wh, Build(landed, Params(up_to_batch=b)), b)
 
 
 def event_category_update(spark, root, warehouse: str | None = None, batch: int | None = None):

@@ -28,12 +28,13 @@ from pyspark.sql import functions as F
 
 from .. import formats as fm
 from ..operators import ingest, marts, masters, matching, quality, statements
-from ..operators.ledger import EVENT_COLUMNS
+from ..operators.ledger import EVENT_COLUMNS, new_rows
 from ..operators.sizing import broadcast_if_small
 from ..session import checkpointed
 from ..sources.landed import Landed
 from .build import Build, Params
 from .grown import GrownTable, parallel
+from .name_history import grown_name_map
 from .suite import checked_tables, default_suite
 
 MARTS = ("dim_asset", "dim_company", "dim_customer", "dim_wrapper", "dim_event_category", "dim_date",
@@ -260,6 +261,17 @@ def rebuild_name_map(wh: Warehouse, build: Build, b: int) -> DataFrame:
     return names.read()
 
 
+def extend_name_map(wh: Warehouse, build: Build, b: int) -> DataFrame:
+    """Adds the mappings that the batches up to ``b`` make, one after the other. Stored ones stay."""
+    def new(others):
+        found = grown_name_map(build).select(*matching.MAP_COLUMNS)
+        found = new_rows(found, others(), ["asset_local_name_id"]).transform(checkpointed)
+        return None if others() and found.isEmpty() else {"rows": found}
+
+    wh.grown("name_map").append(f"up to {b}, {uuid.uuid4().hex}", new)
+    return wh.grown("name_map").read()
+
+
 def _use_status(build: Build, status: DataFrame) -> None:
     for fmt in fm.FORMATS:
         build._memo[("accepted", fmt.key)] = status.where((F.col("format_key") == fmt.key) & (F.col("status") == "LOADED")) \
