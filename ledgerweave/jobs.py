@@ -481,6 +481,14 @@ def name_map_update(spark, root, warehouse: str | None = None, batch: int | None
     return _batch.extend_name_map(wh, Build(landed, Params(up_to_batch=b)), b)
 
 
+def restated_totals(spark, root, warehouse: str | None = None, batch: int | None = None):
+    """What every batch added to the published daily totals, changed in them or removed."""
+    landed = Landed(spark, root)
+    wh = _warehouse(spark, landed, warehouse)
+    b = batch or wh.batch
+    return _batch.restate_totals(wh, landed, Params(up_to_batch=b), b)
+
+
 def event_category_update(spark, root, warehouse: str | None = None, batch: int | None = None):
     """The persistent event-category table after this batch's append."""
     wh = _run_through(spark, root, warehouse, batch, "event_categories")

@@ -34,7 +34,7 @@ from ..session import checkpointed
 from ..sources.landed import Landed
 from .build import Build, Params
 from .grown import GrownTable, parallel
-from .name_history import grown_name_map
+from .name_history import grown_name_map, restated_totals
 from .suite import checked_tables, default_suite
 
 MARTS = ("dim_asset", "dim_company", "dim_customer", "dim_wrapper", "dim_event_category", "dim_date",
@@ -272,6 +272,21 @@ def extend_name_map(wh: Warehouse, build: Build, b: int) -> DataFrame:
     return wh.grown("name_map").read()
 
 
+def restate_totals(wh: Warehouse, landed: Landed, p: Params, b: int) -> DataFrame:
+    """Brings the stored changes of the daily totals up to batch ``b``; only new files are loaded."""
+    load(wh, landed, p, b)
+
+    def new(others):
+        found, stored = restated_totals(_bronze_build(wh, landed, p)), others()
+        if stored is not None:
+            found = found.where(F.col("batch_id") > (stored.agg(F.max("batch_id")).first()[0] or 0))
+        found = found.transform(checkpointed)
+        return None if stored is not None and found.isEmpty() else {"rows": found}
+
+    wh.grown("restated_totals").append(f"up to {b}, {uuid.uuid4().hex}", new)
+    return wh.grown("restated_totals").read()
+
+
 def _use_status(build: Build, status: DataFrame) -> None:
     for fmt in fm.FORMATS:
         build._memo[("accepted", fmt.key)] = status.where((F.col("format_key") == fmt.key) & (F.col("status") == "LOADED")) \
