@@ -31,11 +31,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Keeps the document with the smallest id of each group of near copies. Of rows that repeat an
     id and its text one stays, and so do all documents without an id."""
     first = jaccard.group_similar(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi")
-    repeated = lookup(settled(docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")))
+    kept = docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    odd = settled(docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select("doc_id"))
+    if odd.isEmpty():
+        return kept
+    repeated = lookup(odd.filter("doc_id is not null"))
     return kept.join(repeated, "doc_id", "left_anti") \
         .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])) \
-        .unionByName(docs.filter("doc_id is null"), allowMissingColumns=True).select(docs.columns)
+        .unionByName(docs.filter("doc_id is null")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
