@@ -33,7 +33,7 @@ KEYS = 3  # min-hash keys of step 2; more only shift work between steps
 SAMPLE = 10_000  # documents in which widespread shingles are counted
 SPREAD = 5  # documents of the sample that have a widespread shingle
 GROUP = 1000  # documents with a shingle in common that one signature tree holds
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F],
                dtype=np.uint64)
