@@ -50,10 +50,10 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes every page to web archives and reads the records back by the merged index."""
+    """Writes every page to web archives and reads the records back, each with its place in its URL's history."""
     runs = warc.write_archives(table(spark, folder, "pages"))
     return warc.read_records(warc.capture_history(runs)).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured")
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured", "capture")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

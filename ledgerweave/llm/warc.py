@@ -2,7 +2,8 @@
 
 Each task writes archive files and, for each, a run of index entries sorted by URL key and
 time. The runs are dealt by ranges of (URL key, time, page), and each range merges its slices of
-all runs with a loser tree, which gives every URL's capture history in one global order.
+all runs with a loser tree, which gives every URL's capture history in one global order. Each
+capture gets its place in that history, and the records are read back with it.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerweave.llm.frames import ARROW, settled, shared_folder
@@ -28,8 +29,9 @@ SMALLEST = 100  # bytes of a payload from which repeats are stored as revisits
 
 INDEX = {"url_key": "string", "captured": "string", "page_id": "bigint", "file": "string", "offset": "bigint",
          "length": "bigint"}
+HISTORY = INDEX | {"capture": "bigint"}
 RECORD = {"page_id": "bigint", "url_key": "string", "captured": "string", "payload_bytes": "bigint",
-          "payload_digest": "string", "record_type": "string", "refers_to": "bigint"}
+          "payload_digest": "string", "record_type": "string", "refers_to": "bigint", "capture": "bigint"}
 
 
 def ddl(columns: dict[str, str]) -> str:
@@ -75,7 +77,7 @@ def record(page_id: int, url: str | None, captured: str, payload: bytes, digest:
 
 
 def parse(member: bytes, key: str) -> tuple:
-    """The fields of RECORD from one gzip member; a response's digest is taken from its payload."""
+    """The fields of RECORD but the last, from one gzip member; a response's digest is taken from its payload."""
     raw = zlib.decompress(member, wbits=31)
     head, _, rest = raw.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
@@ -155,21 +157,24 @@ class LoserTree:
 
 
 def merge_runs(batches) -> Iterator[pa.RecordBatch]:
-    """Merges one range's slices of the runs. A run's entries share their file."""
+    """Merges one range's slices of the runs, and numbers each URL's captures in the range from 1.
+    A run's entries share their file."""
     runs: dict[str, list[tuple]] = {}
     for b in batches:
         for entry in zip(*(b.column(c).to_pylist() for c in INDEX)):
             runs.setdefault(entry[3], []).append(entry)
     for run in runs.values():
         run.sort()  # already in order unless the shuffle delivered parts of a run out of turn
-    merged = []
+    merged, url, capture = [], None, 0
     for entry in LoserTree([iter(r) for r in runs.values()]):
-        merged.append(entry)
+        capture = capture + 1 if entry[0] == url else 1
+        url = entry[0]
+        merged.append((*entry, capture))
         if len(merged) == 10_000:
-            yield batch(INDEX, merged)
+            yield batch(HISTORY, merged)
             merged = []
     if merged:
-        yield batch(INDEX, merged)
+        yield batch(HISTORY, merged)
 
 
 def write_archives(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z", id_col: str = "page_id",
@@ -197,27 +202,40 @@ def write_archives(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z", id_
     return settled(ready.mapInArrow(lambda it: write_runs(it, folder), ddl(INDEX)))
 
 
-def capture_history(runs: DataFrame) -> DataFrame:
-    """The index entries of all runs in global order of URL key, time and page."""
-    parts = -(-runs.count() // CAPTURES) or 1
-    return runs.repartitionByRange(parts, "url_key", "captured", "page_id").mapInArrow(merge_runs, ddl(INDEX))
+def capture_history(runs: DataFrame, most: int = CAPTURES) -> DataFrame:
+    """The index entries of all runs in global order of URL key, time and page, as merged and
+    written once to the shared folder. ``capture`` is the place in the URL's history, from 1.
 
-
-def read_records(index: DataFrame) -> DataFrame:
-    """Reads the indexed records, each archive file by one task from front to back."""
+    About ``most`` entries are merged by one task, so a URL with many captures has several tasks.
+    """
+    parts = -(-runs.count() // most) or 1
+    merged = settled(runs.repartitionByRange(parts, "url_key", "captured", "page_id").mapInArrow(merge_runs, ddl(HISTORY))
+                     .withColumn("part", F.spark_partition_id()))
+    # Only the URL that a range begins with can have captures in earlier ranges.
+    begun = merged.groupBy("part").agg(F.min("url_key").alias("url_key")).select("url_key").distinct()
+    earlier = Window.partitionBy("url_key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = merged.join(F.broadcast(begun), "url_key").groupBy("url_key", "part").agg(F.max("capture").alias("n")) \
+        .select("url_key", "part", F.sum("n").over(earlier).alias("before"))
+    return merged.join(F.broadcast(before), ["url_key", "part"], "left") \
+        .select(*INDEX, (F.col("capture") + F.coalesce("before", F.lit(0))).alias("capture"))
+
+
+def read_records(history: DataFrame) -> DataFrame:
+    """Reads the records of a capture history, each archive file by one task from front to back."""
     def read(batches):
         name, source = None, None
         for b in batches:
             rows = []
-            for file, offset, length, key in zip(*(b.column(c).to_pylist() for c in ("file", "offset", "length", "url_key"))):
+            for file, offset, length, key, capture in zip(*(b.column(c).to_pylist() for c in (
+                    "file", "offset", "length", "url_key", "capture"))):
                 if file != name:
                     if source:
                         source.close()
                     store, path = place(file)
                     name, source = file, store.open_input_file(path)
-                rows.append(parse(source.read_at(length, offset), key))
+                rows.append((*parse(source.read_at(length, offset), key), capture))
             yield batch(RECORD, rows)
         if source:
             source.close()
 
-    return index.repartition("file").sortWithinPartitions("file", "offset").mapInArrow(read, ddl(RECORD))
+    return history.repartition("file").sortWithinPartitions("file", "offset").mapInArrow(read, ddl(RECORD))

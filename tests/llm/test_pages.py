@@ -72,6 +72,21 @@ def test_archives_round_trip(spark, site):
     assert warc.read_records(warc.capture_history(warc.write_archives(site.limit(0)))).collect() == []
 
 
+def test_places_in_the_history_of_a_url(spark):
+    urls = ["http://a.example/", "http://hot.example/", "http://hot.example/", "http://z.example/x"]
+    rows = [(i, urls[i % 4], f"page {i % 7}" * 20, f"2026-01-{1 + i * 7 % 28:02}T00:00:00Z") for i in range(60)]
+    rows.append((60, None, None, None))
+    rows += rows[1:2]  # a repeated row is a capture of its own
+    df = spark.createDataFrame(rows, "page_id long, url string, html string, taken string").repartition(3)
+    history = warc.capture_history(warc.write_archives(df, time_col="taken"), most=5)
+    assert history.rdd.getNumPartitions() > 5
+    order, want = sorted((warc.url_key(u), t or "1970-01-01T00:00:00Z", i) for i, u, _, t in rows), []
+    for entry in order:
+        want.append((*entry, 1 + sum(w[0] == entry[0] for w in want)))
+    assert [(h.url_key, h.captured, h.page_id, h.capture) for h in history.collect()] == want
+    assert sorted((r.url_key, r.captured, r.page_id, r.capture) for r in warc.read_records(history).collect()) == want
+
+
 def test_records_are_gzip_members():
     raw = gzip.decompress(warc.record(1, "http://a.example/", "2026-01-01T00:00:00Z", b"x\r\n\r\ny", "d", None)).decode()
     assert raw.startswith("WARC/1.1\r\nWARC-Type: response\r\n") and raw.endswith("x\r\n\r\ny\r\n\r\n")
