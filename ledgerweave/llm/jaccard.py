@@ -169,10 +169,10 @@ def tree_pairs(batches):
             if (h, left, right) != key:
                 if len(members) > 1:
                     search(key, members)
+                    if len(found) > 30_000:
+                        yield ready()
                 key, members = (h, left, right), []
             members.append(member)
-        if len(found) > 100_000:
-            yield ready()
     if len(members) > 1:
         search(key, members)
     yield ready()

@@ -127,4 +127,4 @@ def identify(df: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_c
                 "score": np.where(has, scores.max(axis=1).clip(0, 1), 0).astype(float).tolist()}
 
     return map_batches(texts(df, id_col, text_col, carry), predict,
-                       {"doc_id": "bigint", "lang_pred": "string", "score": "double"}, rows=256)
+                       {"doc_id": "bigint", "lang_pred": "string", "score": "double"}, rows=64)
