@@ -312,8 +312,7 @@ def check_composite_relationship(spark, root):
 
 def quality_report(spark, root):
     """Every declared check of staged, classified and ledger tables; errors block publishing."""
-    tables = _suite.checked_tables(_b(spark, root))
-    return quality.quality_report(tables, _suite.default_suite(tables)).transform(checkpointed)
+    return _suite.full_report(_b(spark, root)).transform(checkpointed)
 
 
 # -- analytics ------------------------------------------------------------------------------------

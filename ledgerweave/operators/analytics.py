@@ -8,6 +8,7 @@ a window partition holds at most one row per calendar day whatever the trade vol
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -159,8 +160,8 @@ def smallest_root(t: np.ndarray, f: np.ndarray, lo: float = IRR_LOW, hi: float =
 def money_weighted_return(cash_ledger: DataFrame, valuation: DataFrame, on: dt.date) -> DataFrame:
     """Annualised internal rate of return per (customer, account kind) from dated flows.
 
-    Flows are first summed per group and day, so each group handed to the solver has at most
-    one row per calendar day (a bounded size) no matter how many cash lines it has.
+    Flows are first summed per account and day, so an account is one row with at most one flow per
+    calendar day, no matter how many cash lines it has. Many accounts are solved per Arrow batch.
     """
     amount = F.col("transfer_amount_gbp_num").cast("double")
     flows = cash_ledger.where((F.col("transfer_dt") <= F.lit(on))
@@ -177,13 +178,15 @@ def money_weighted_return(cash_ledger: DataFrame, valuation: DataFrame, on: dt.d
         .select("customer_id", "wrapper_id",
                 (F.datediff(F.lit(on), F.col("transfer_dt")) / 365.0).alias("t"), "flow")
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        g = pdf.groupby("t", as_index=False)["flow"].sum()
-        r = smallest_root(g["t"].to_numpy(float), g["flow"].to_numpy(float))
-        return pd.DataFrame({"customer_id": [pdf["customer_id"].iloc[0]],
-                             "wrapper_id": [pdf["wrapper_id"].iloc[0]], "irr": [r]})
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for accounts in batches:
+            rates = [smallest_root(np.asarray(t, float), np.asarray(flow, float)) for t, flow in zip(accounts["t"], accounts["flow"])]
+            yield accounts[["customer_id", "wrapper_id"]].assign(irr=pd.Series(rates, accounts.index, float))
 
-    irr = daily.groupBy("customer_id", "wrapper_id").applyInPandas(solve, _IRR_SCHEMA)
+    by_day = F.sort_array(F.collect_list(F.struct("t", "flow")))
+    irr = daily.groupBy("customer_id", "wrapper_id", "t").agg(F.sum("flow").alias("flow")) \
+        .groupBy("customer_id", "wrapper_id").agg(by_day.alias("d")) \
+        .select("customer_id", "wrapper_id", "d.t", "d.flow").mapInPandas(solve, _IRR_SCHEMA)
     return counts.join(irr, ["customer_id", "wrapper_id"], "left") \
         .select("customer_id", "wrapper_id", "flows", "irr")
 

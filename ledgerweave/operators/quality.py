@@ -7,10 +7,12 @@ are unioned into one result, so a suite of hundreds of checks is a handful of jo
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -119,6 +121,33 @@ def _count_expr(check: Check):
     return F.count_if(c.isNotNull() & ~c.isin(list(check.values)))
 
 
+COLUMN_KINDS = ("not_null", "accepted_values")
+Failures = Mapping[tuple[str, str, str], int]  # by table, kind of check and column
+
+
+class Tally:
+    """Counts the failures of a table's column checks while the table is written, so that a report
+    need not read it again.
+
+    No shuffle may lie between a watched frame and the file that it goes to: only there does Spark
+    count a task once that was repeated after the loss of an executor.
+    """
+
+    def __init__(self):
+        self._watched: list[tuple[list[Check], Observation]] = []
+
+    def watch(self, df: DataFrame, checks: list[Check]) -> DataFrame:
+        """The same rows. Their failures are known once an action has run over all of them."""
+        seen = Observation(f"checks-{uuid.uuid4().hex}")
+        self._watched.append((checks, seen))
+        return df.observe(seen, *[_count_expr(c).alias(str(i)) for i, c in enumerate(checks)])
+
+    def failures(self) -> Failures:
+        """The counts of all watched tables. Waits for those that are still being written."""
+        return {(c.table, c.kind, c.columns[0]): seen.get[str(i)]
+                for checks, seen in self._watched for i, c in enumerate(checks)}
+
+
 def _key(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """The rows' values in the given columns as one; rows with a null there are left out."""
     return df.dropna(subset=list(columns)).select(F.array(*[F.col(c).cast("string") for c in columns]).alias("key"))
@@ -131,16 +160,22 @@ def _keys_by_check(checks: list[tuple[int, Check]], tables: dict[str, DataFrame]
         .groupBy("check_no", "key").agg(F.count(F.lit(1)).alias("n"))
 
 
-def quality_report(tables: dict[str, DataFrame], suite: list[Check]) -> DataFrame:
+def quality_report(tables: dict[str, DataFrame], suite: list[Check], counted: Failures | None = None) -> DataFrame:
     """One row per declared check: its table, type, columns and severity, the number of failures
     (rows, or for ``unique`` repeated keys), and the status PASS, WARN or ERROR.
 
-    Nulls fail only ``not_null``. A failing error blocks publishing.
+    Nulls fail only ``not_null``. A failing error blocks publishing. Column checks that a ``Tally``
+    has ``counted`` are not counted again.
     """
+    spark = tables[suite[0].table].sparkSession
     numbered = list(enumerate(suite))
-    parts = []
+    counted = counted or {}
+    known = [(i, counted[c.table, c.kind, c.columns[0]]) for i, c in numbered
+             if c.kind in COLUMN_KINDS and (c.table, c.kind, c.columns[0]) in counted]
+    parts = [spark.createDataFrame(known, "check_no int, failures bigint")]
+    seen = {i for i, _ in known}
     for table in {c.table: None for c in suite}:
-        checks = [(i, c) for i, c in numbered if c.table == table and c.kind in ("not_null", "accepted_values")]
+        checks = [(i, c) for i, c in numbered if c.table == table and c.kind in COLUMN_KINDS and i not in seen]
         if checks:
             counts = tables[table].agg(*[_count_expr(c).alias(str(i)) for i, c in checks])
             parts.append(counts.unpivot([], [f"`{i}`" for i, _ in checks], "check_no", "failures")
@@ -152,7 +187,7 @@ def quality_report(tables: dict[str, DataFrame], suite: list[Check]) -> DataFram
         checks = [(i, c) for i, c in numbered if (c.parent, c.parent_columns) == (parent, columns)]
         orphans = _keys_by_check(checks, tables).join(_key(tables[parent], columns).distinct(), "key", "left_anti")
         parts.append(orphans.groupBy("check_no").agg(F.sum("n").alias("failures")))
-    declared = tables[suite[0].table].sparkSession.createDataFrame(
+    declared = spark.createDataFrame(
         [(i, c.table, c.kind, ",".join(c.columns), c.severity) for i, c in numbered],
         "check_no int, table_name string, check_type string, columns_checked string, severity string")
     failures = F.coalesce("failures", F.lit(0)).cast("bigint")

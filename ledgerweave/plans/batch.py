@@ -3,7 +3,7 @@ gold export and raw archive, restartable step by step.
 
 Layout under the warehouse root::
 
-    reports/<name>/batch_id=B      contract check, load report, quarantine, quality report
+    reports/<name>/batch_id=B      contract check, load report, quarantine, column checks, quality report
     loaded                         state of every file and typed lines, grown by each batch's new files
     batches/B/silver/<table>       its ledgers and staged masters
     batches/B/gold/<mart>          its marts
@@ -32,10 +32,10 @@ from ..operators.ledger import EVENT_COLUMNS, new_rows
 from ..operators.sizing import broadcast_if_small
 from ..session import checkpointed
 from ..sources.landed import Landed
-from .build import Build, Params
+from .build import STAGED_FEEDS, Build, Params
 from .grown import GrownTable, parallel
 from .name_history import grown_name_map, restated_totals
-from .suite import checked_tables, default_suite
+from .suite import stored_report, tallied
 
 MARTS = ("dim_asset", "dim_company", "dim_customer", "dim_wrapper", "dim_event_category", "dim_date",
          "fct_quotes", "fct_transactions", "fct_transaction_total", "fct_cash")
@@ -173,7 +173,7 @@ def run_batch(spark: SparkSession, landed: Landed, warehouse_root: str, batch: i
     step("load", lambda: load(wh, landed, p, b))
     build = _bronze_build(wh, landed, p)
     # 2. Ledgers and staged masters, written once and read back so later steps share them.
-    step("silver", lambda: _silver(wh, build))
+    step("silver", lambda: _silver(wh, build, b))
     build = _silver_build(wh, landed, p)
     # 3. The name map and event kinds grow by what no other batch has stored.
     names, kinds = wh.grown("name_map"), wh.grown("event_categories")
@@ -306,26 +306,40 @@ def _bronze_build(wh: Warehouse, landed: Landed, p: Params) -> Build:
     return build
 
 
-SILVER = ("stage_assets", "stage_companies", "stage_customers", "stage_wrappers", "stage_quotes",
-          "stage_workplace_cash", "trade_ledger", "cash_ledger")
+STAGED = ("stage_assets", "stage_companies", "stage_customers", "stage_wrappers", "stage_quotes", *STAGED_FEEDS)
+LEDGERS = ("trade_ledger", "cash_ledger")
 
 
-def _silver(wh: Warehouse, build: Build) -> None:
-    frames = {name: getattr(build, name)() for name in SILVER}
-    parallel([lambda n=n, df=df: wh.replace_dir(df, f"silver/{n}") for n, df in frames.items()])
+def _silver(wh: Warehouse, build: Build, b: int) -> None:
+    """Writes the staged tables, then the ledgers from them. What fails the checks of single columns is
+    counted on the way and stored, for the quality step may belong to a later run."""
+    tally = tallied(build)
+
+    def write(name, df):
+        wh.replace_dir(build.watch(name, df), f"silver/{name}")
+
+    build.settle_files()
+    parallel([lambda n=n: write(n, getattr(build, n)()) for n in STAGED])
+    _use_silver(wh, build, STAGED)
+    parallel([lambda: write("trade_ledger", build.classified_trades()), lambda: write("cash_ledger", build.classified_cash())])
+    counts = [(*check, n) for check, n in tally.failures().items()]
+    wh.replace_dir(wh.spark.createDataFrame(counts, "table_name string, check_type string, column_name string, failures bigint"),
+                   f"reports/column_checks/batch_id={b}")
+
+
+def _use_silver(wh: Warehouse, build: Build, names: tuple[str, ...]) -> None:
+    build._memo.update({name: wh.read(f"silver/{name}") for name in names})
 
 
 def _silver_build(wh: Warehouse, landed: Landed, p: Params) -> Build:
     build = _bronze_build(wh, landed, p)
-    keys = {"stage_workplace_cash": "swc"}
-    for name in SILVER:
-        build._memo[keys.get(name, name)] = wh.read(f"silver/{name}")
+    _use_silver(wh, build, STAGED + LEDGERS)
     return build
 
 
 def _quality(wh: Warehouse, build: Build, b: int) -> None:
-    tables = checked_tables(build)
-    wh.replace_dir(quality.quality_report(tables, default_suite(tables)), f"reports/quality/batch_id={b}")
+    counted = {tuple(row[:3]): row[3] for row in wh.read(f"reports/column_checks/batch_id={b}").collect()}
+    wh.replace_dir(stored_report(build, counted), f"reports/quality/batch_id={b}")
 
 
 def export_marts(wh: Warehouse, build: Build) -> DataFrame:

@@ -7,6 +7,7 @@ it needs and Spark plans only that part. Nothing is computed until an action run
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
@@ -18,11 +19,15 @@ from .. import formats as fm
 from ..operators import classify, contracts, ingest, ledger, marts, masters, matching, staging, statements, valuation
 from ..sources.landed import Landed
 from ..session import checkpointed
+from .grown import parallel
 
 # How the lines of each statement format are normalised before two files are compared.
 STAGED = {"share_plan": staging.stage_share_plan_cash, "workplace": staging.stage_workplace_trades,
           "platform_trades": staging.stage_platform_trades, "platform_cash": staging.stage_platform_cash}
 
+STAGED_FEEDS = ("stage_share_plan_trades", "stage_workplace_trades", "stage_platform_trades",
+                "stage_share_plan_cash", "stage_workplace_cash", "stage_platform_cash")
+
 
 @dataclass(frozen=True)
 class Params:
@@ -52,6 +57,8 @@ class Build:
         self.stored_name_map = name_map
         self.stored_events = event_table
         self.stored_bronze: dict[str, DataFrame] = {}
+        # Given the name and rows of a table that is about to be written; may add measures to them.
+        self.watch: Callable[[str, DataFrame], DataFrame] = lambda name, df: df
 
     @classmethod
     def from_dir(cls, spark: SparkSession, root: str, params: Params | None = None) -> "Build":
@@ -136,10 +143,17 @@ class Build:
         return self._m(("lines", fmt.key), lambda: statements.stamp(
             self.bronze(fmt, self.current(fmt)), self.table("accounts")))
 
-    def settle_lines(self) -> None:
-        """Writes the current lines of every statement format out once, for jobs that read them often."""
-        for fmt in fm.STATEMENTS:
-            self._memo[("lines", fmt.key)] = checkpointed(self.lines(fmt))
+    def settle_files(self) -> None:
+        """Finds the current statement files and master rows, all kinds at the same time."""
+        parallel([lambda f=f: self.current(f) for f in fm.STATEMENTS]
+                 + [lambda k=k: self.latest(k) for k in (*masters.ENTITY_NAMES, "quotes")])
+
+    def settle_feeds(self) -> None:
+        """Writes the staged statement tables out once, for jobs that read them often."""
+        def settle(name):
+            self._memo[name] = checkpointed(self.watch(name, getattr(self, name)()))
+        self.settle_files()
+        parallel([lambda n=n: settle(n) for n in STAGED_FEEDS])
 
     # -- masters -------------------------------------------------------------------------
     def latest(self, kind: str) -> DataFrame:
@@ -166,22 +180,22 @@ class Build:
 
     # -- staged feeds --------------------------------------------------------------------
     def stage_share_plan_trades(self):
-        return self._m("sspt", lambda: staging.stage_share_plan_trades(self.lines(fm.SHARE_PLAN)))
+        return self._m("stage_share_plan_trades", lambda: staging.stage_share_plan_trades(self.lines(fm.SHARE_PLAN)))
 
     def stage_workplace_trades(self):
-        return self._m("swt", lambda: staging.stage_workplace_trades(self.lines(fm.WORKPLACE)))
+        return self._m("stage_workplace_trades", lambda: staging.stage_workplace_trades(self.lines(fm.WORKPLACE)))
 
     def stage_platform_trades(self):
-        return self._m("spt", lambda: staging.stage_platform_trades(self.lines(fm.PLATFORM_TRADES)))
+        return self._m("stage_platform_trades", lambda: staging.stage_platform_trades(self.lines(fm.PLATFORM_TRADES)))
 
     def stage_share_plan_cash(self):
-        return self._m("sspc", lambda: staging.stage_share_plan_cash(self.lines(fm.SHARE_PLAN)))
+        return self._m("stage_share_plan_cash", lambda: staging.stage_share_plan_cash(self.lines(fm.SHARE_PLAN)))
 
     def stage_workplace_cash(self):
-        return self._m("swc", lambda: staging.stage_workplace_cash(self.lines(fm.WORKPLACE)))
+        return self._m("stage_workplace_cash", lambda: staging.stage_workplace_cash(self.lines(fm.WORKPLACE)))
 
     def stage_platform_cash(self):
-        return self._m("spc", lambda: staging.stage_platform_cash(self.lines(fm.PLATFORM_CASH)))
+        return self._m("stage_platform_cash", lambda: staging.stage_platform_cash(self.lines(fm.PLATFORM_CASH)))
 
     # -- classified feeds ----------------------------------------------------------------
     def share_plan_trades(self):
@@ -212,15 +226,26 @@ class Build:
         return self._platform_cash_split()[1]
 
     # -- ledgers -------------------------------------------------------------------------
+    def _feed(self, name: str) -> DataFrame:
+        return self.watch(name, getattr(self, name)())
+
+    def classified_trades(self):
+        """The trade ledger before it is written."""
+        return ledger.trade_ledger({fm.SHARE_PLAN.lines: self._feed("share_plan_trades"),
+                                    fm.WORKPLACE.lines: self._feed("workplace_trades"),
+                                    fm.PLATFORM_TRADES.lines: self._feed("platform_trades")})
+
+    def classified_cash(self):
+        """The cash ledger before it is written."""
+        return ledger.cash_ledger({fm.SHARE_PLAN.lines: self._feed("share_plan_cash"),
+                                   fm.WORKPLACE.lines: self._feed("contribution_split"),
+                                   fm.PLATFORM_CASH.lines: self._feed("isa_cash").unionByName(self._feed("pension_cash"))})
+
     def trade_ledger(self):
-        return self._shared("trade_ledger", lambda: ledger.trade_ledger({
-            fm.SHARE_PLAN.lines: self.share_plan_trades(), fm.WORKPLACE.lines: self.workplace_trades(),
-            fm.PLATFORM_TRADES.lines: self.platform_trades()}))
+        return self._shared("trade_ledger", lambda: self.watch("trade_ledger", self.classified_trades()))
 
     def cash_ledger(self):
-        return self._shared("cash_ledger", lambda: ledger.cash_ledger({
-            fm.SHARE_PLAN.lines: self.share_plan_cash(), fm.WORKPLACE.lines: self.contribution_split(),
-            fm.PLATFORM_CASH.lines: self.isa_cash().unionByName(self.pension_cash())}))
+        return self._shared("cash_ledger", lambda: self.watch("cash_ledger", self.classified_cash()))
 
     def cash_moves(self):
         return self._m("cash_moves", lambda: valuation.cash_moves(self.cash_ledger(), self.trade_ledger()))

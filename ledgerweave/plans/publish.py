@@ -17,7 +17,7 @@ from ..operators import quality
 from .batch import MARTS, QualityGateError, mart_frames
 from .build import Build
 from .grown import parallel
-from .suite import checked_tables, default_suite
+from .suite import full_report
 
 LAYERS = {
     "staging": ("stage_quotes", "stage_assets", "stage_companies", "stage_customers", "stage_wrappers",
@@ -36,8 +36,7 @@ def publish(build: Build, folder: str) -> DataFrame:
     results, stored below ``folder``. Returns layer, table_name, kind and row_count of each name.
     """
     spark: SparkSession = build.spark
-    tables = checked_tables(build)
-    if not quality.blocking_failures(quality.quality_report(tables, default_suite(tables))).isEmpty():
+    if not quality.blocking_failures(full_report(build)).isEmpty():
         raise QualityGateError("error checks failed; nothing published")
     marts = mart_frames(build)
     frames = {(layer, name): marts[name] if layer == "marts" else getattr(build, name)()

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ..operators.quality import Check
+from ..operators.quality import Check, Failures, Tally, quality_report
 from .build import Build
+from .grown import parallel
 
 # Accepted code lists of the staged master data.
 ASSET_CLASSES = ("EQUITY", "FUND", "DERIVATIVE", "FIXED INCOME", "CRYPTOCURRENCY")
@@ -84,10 +85,22 @@ KEYS = {
 MASTERS = ("stage_customers", "stage_companies", "stage_wrappers")
 
 
+def column_checks(table: str, columns: list[str]) -> list[Check]:
+    """The checks of single columns: no nulls, and accepted codes."""
+    vital = KEYS[table] if table in (*MASTERS, "stage_assets") else ()
+    return [Check(table, "not_null", (col,), "error" if col in vital else "warn") for col in columns] \
+        + [Check(table, "accepted_values", (col,), "warn", values) for t, col, values in ACCEPTED + STATEMENT_CODES if t == table]
+
+
+def tallied(build: Build) -> Tally:
+    """Makes the build count failures of column checks in every table that it writes from now on."""
+    tally = Tally()
+    build.watch = lambda name, df: tally.watch(df, column_checks(name, df.columns))
+    return tally
+
+
 def checked_tables(build: Build) -> dict[str, DataFrame]:
-    """The tables that the suite covers. Many of them come from the current statement lines, so
-    these are typed once."""
-    build.settle_lines()
+    """The tables that the suite covers."""
     tables = {name: getattr(build, name)() for name in KEYS if name != "resolve_assets"}
     return tables | {"resolve_assets": build.resolved().select("source_table", *build.resolve_assets().columns)}
 
@@ -97,15 +110,26 @@ def default_suite(tables: dict[str, DataFrame]) -> list[Check]:
     kinds and assets."""
     suite = []
     for table, df in tables.items():
-        for col in df.columns:
-            vital = table in (*MASTERS, "stage_assets") and col in KEYS[table]
-            suite.append(Check(table, "not_null", (col,), "error" if vital else "warn"))
+        suite += column_checks(table, df.columns)
         suite.append(Check(table, "unique", KEYS[table]))
         if table not in MASTERS:
             suite += [Check(table, "relationship", KEYS[m], "error", (), m, KEYS[m])
                       for m in MASTERS if set(KEYS[m]) <= set(df.columns)]
-    suite += [Check(table, "accepted_values", (col,), "warn", values) for table, col, values in ACCEPTED + STATEMENT_CODES]
     suite.append(Check("stage_quotes", "relationship", ("isin",), "warn", (), "stage_assets", ("isin",)))
     suite.append(Check("stage_workplace_trades", "relationship", ("asset_local_name_txt",), "warn", (), "stage_assets",
                        ("asset_name_txt",)))
     return suite
+
+
+def stored_report(build: Build, counted: Failures) -> DataFrame:
+    """The report of a build whose tables are written, with the counts taken meanwhile."""
+    tables = checked_tables(build)
+    return quality_report(tables, default_suite(tables), counted)
+
+
+def full_report(build: Build) -> DataFrame:
+    """Writes the build's statement tables and ledgers out once, and reports on all tables."""
+    tally = tallied(build)
+    build.settle_feeds()
+    parallel([build.trade_ledger, build.cash_ledger])
+    return stored_report(build, tally.failures())

@@ -74,3 +74,17 @@ def test_contributions_count_and_withdrawals_do_not(spark):
     kinds = spark.createDataFrame([("isa", "ISA"), ("gia", "GENERAL")], "wrapper_key string, wrapper_type_cd string")
     got = {r[1]: tuple(map(float, r[2:])) for r in analytics.tax_year_contributions(cash, kinds).collect()}
     assert got == {"2023/2024": (100.0, 19900.0), "2024/2025": (0.0, 20000.0)}
+
+
+def test_money_weighted_return_of_many_accounts(spark):
+    # Made-up accounts: 100 paid in a year before, in one or two lines, worth 100 + n now; one has no flow and no value.
+    day, on = D(2023, 12, 31), D(2024, 12, 30)
+    paid = [(f"c{n}", "w", day, "NET CONTRIBUTION", Decimal(part)) for n in range(20) for part in ([100] if n % 2 else [60, 40])]
+    cash = spark.createDataFrame(paid + [("unknown", None, day, "PAYMENT", None), ("c0", "w", day, "DIVIDEND", Decimal(9))],
+                                 "customer_id string, wrapper_id string, transfer_dt date, transfer_subtype_cd string, "
+                                 "transfer_amount_gbp_num decimal(28,8)")
+    value = spark.createDataFrame([(f"c{n}", "w", Decimal(100 + n)) for n in range(20)],
+                                  "customer_id string, wrapper_id string, value decimal(38,8)")
+    got = {r.customer_id: (r.flows, r.irr) for r in analytics.money_weighted_return(cash, value, on).collect()}
+    assert got.pop("unknown") == (1, None)
+    assert got == {f"c{n}": (2 if n % 2 else 3, pytest.approx(n / 100, abs=1e-9)) for n in range(20)}

@@ -60,3 +60,18 @@ def test_report_lists_every_check(orders, known):
         ("orders", "relationship", "code,system", "error", 2, "ERROR"),
         ("orders", "unique", "id", "error", 1, "ERROR"),
         ("orders", "unique", "id,code", "error", 0, "PASS")]
+
+
+def test_counts_taken_while_writing_equal_those_of_a_scan(spark, orders):
+    suite = [Check("orders", "not_null", (c,), "warn") for c in orders.columns] \
+        + [Check("orders", "accepted_values", ("code",), "warn", ("A", "B")), Check("orders", "unique", ("id",))]
+    tally = quality.Tally()
+    written = tally.watch(orders.repartition(3), suite[:4]).union(tally.watch(orders.limit(0), [
+        Check("none", "not_null", ("id",))])).checkpoint()
+    counted = tally.failures()
+    assert counted == {("orders", "not_null", "id"): 2, ("orders", "not_null", "code"): 1, ("orders", "not_null", "system"): 2,
+                       ("orders", "accepted_values", "code"): 2, ("none", "not_null", "id"): 0}
+    tables = {"orders": written}
+    assert rows(quality.quality_report(tables, suite, counted)) == rows(quality.quality_report(tables, suite))
+    # A counted table is not looked at again: other rows in its place do not change the report.
+    assert rows(quality.quality_report({"orders": written.limit(0)}, suite[:4], counted)) == rows(quality.quality_report(tables, suite[:4]))
