@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerweave.functions.calendar import date_key, fiscal_year_end, period_cutoff, uk_fiscal_year
 from ledgerweave.functions.convert import to_date, to_integer, to_money
 from ledgerweave.functions.keys import surrogate_key
-from ledgerweave.functions.similarity import jaro_winkler_cross, jaro_winkler_one, jaro_winkler_pairs
+from ledgerweave.functions.similarity import TextPairs, closest, linked, jaro_winkler_cross, jaro_winkler_one, jaro_winkler_pairs
 from ledgerweave.functions.text import fold, strip
 
 
@@ -126,3 +128,37 @@ def test_calendar_rules(spark):
     assert [r[1] for r in rows[:2]] == [dt.date(2024, 4, 5), dt.date(2025, 4, 5)]
     assert [r[2] for r in rows[2:]] == [dt.date(2024, 2, 28), dt.date(2024, 3, 28), dt.date(2025, 1, 28)]
     assert rows[0][3] == 20240405
+
+
+def _fund_names(count, seed):
+    """Made-up fund names that share most of their words."""
+    pick = random.Random(seed)
+    words = (["Larkspur", "Quillon", "Índice"], ["Global", "UK", "Nordic Småbolag"], ["Equity", "Bond"], ["Fund", "Fd"], ["Acc", "Inc"])
+    return sorted({" ".join([pick.choice(w) for w in words] + [chr(65 + pick.randrange(26)) * pick.randrange(4)]) for _ in range(count)})
+
+
+def test_closest_equals_brute_force_and_scores_few_pairs(monkeypatch):
+    names, others = [*_fund_names(150, 1), "", "Zzz 9999 Qqq", "x" * 200], [*_fund_names(150, 2), "x" * 199 + "y"]
+    scored, score = [], TextPairs.score
+    monkeypatch.setattr(TextPairs, "score", lambda self, i, j: scored.append(len(i)) or score(self, i, j))
+    got = {(names[i], others[j]): round(s, 9) for i, j, s in zip(*closest(names, others, 0.7))}
+    expected = {}
+    for n in names:
+        every = {o: round(brute_jaro_winkler(n, o), 9) for o in others}
+        expected |= {(n, o): s for o, s in every.items() if s == max(every.values()) > 0.7}
+    assert got == expected
+    assert sum(scored) < len(names) * len(others) / 4
+
+
+def test_links_join_what_all_close_pairs_join():
+    names = _fund_names(200, 3)
+    for left, right in ((names, names), (names[::2], names[1::2])):
+        sets = {t: {t} for t in {*left, *right}}
+        for a, b in ((min(a, b), max(a, b)) for a in left for b in right if a != b):
+            if round(brute_jaro_winkler(a, b), 9) >= 0.95 and sets[a] is not sets[b]:
+                sets[a] |= sets[b]
+                for t in sets[b]:
+                    sets[t] = sets[a]
+        got = dict(linked(left, right, 0.95))
+        assert {t: got.get(t, t) for t in sets} == {t: min(s) for t, s in sets.items()}
+        assert 1 < len({min(s) for s in sets.values()}) < len(sets)
