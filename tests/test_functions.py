@@ -150,6 +150,18 @@ def test_closest_equals_brute_force_and_scores_few_pairs(monkeypatch):
     assert sum(scored) < len(names) * len(others) / 4
 
 
+def test_closest_takes_the_best_of_the_first_met():
+    names, others, pick = _fund_names(60, 4), _fund_names(60, 5), random.Random(6)
+    spans = [[(since := pick.randrange(5), since + 1 + pick.randrange(4)) for _ in side] for side in (names, others)]
+    got = {(i, j) for i, j, _ in zip(*closest(names, others, 0.9, *spans))}
+    expected = set()
+    for i, n in enumerate(names):
+        near = [(max(spans[0][i][0], since), -score, j) for j, (o, (since, until)) in enumerate(zip(others, spans[1]))
+                if max(spans[0][i][0], since) < min(spans[0][i][1], until) and (score := round(brute_jaro_winkler(n, o), 9)) > 0.9]
+        expected |= {(i, j) for met, far, j in near if (met, far) == min(near)[:2]}
+    assert got == expected and len({i for i, _ in got}) > 10
+
+
 def test_links_join_what_all_close_pairs_join():
     names = _fund_names(200, 3)
     for left, right in ((names, names), (names[::2], names[1::2])):
