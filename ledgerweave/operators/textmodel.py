@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 FEATURES = 1 << 16
 
 
@@ -59,7 +61,11 @@ def suggest(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def transfer_subtype_model(labelled: DataFrame) -> DataFrame:
-    """Suggestions for the UNDEFINED rows, with the model's held-out accuracy on every row."""
+    """Suggestions for the UNDEFINED rows, with the model's held-out accuracy on every row.
+
+    Fitting reads the lines several times, so they are written out once.
+    """
+    labelled = checkpointed(labelled)
     model, acc = train(labelled)
     undefined = labelled.where(F.col("transfer_subtype_cd") == "UNDEFINED").select("line_id", "transfer_details_txt")
     return suggest(model, undefined).withColumn("holdout_accuracy", F.lit(acc))
