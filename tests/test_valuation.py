@@ -5,6 +5,8 @@ from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from ledgerweave.operators import statements, valuation
 
 D = dt.date
@@ -84,3 +86,11 @@ def test_statement_changes(spark):
     assert got == [(2, 1, 7, "s.csv", 2, 2, 1, 1), (4, 2, 7, "s.csv", 0, 0, 0, 4)]
     assert {(r["file_id"], r["line"], r["times"]) for r in statements.dropped_lines(changes).collect()} == \
         {(2, "a", 1), (4, "a", 1), (4, "b", 1), (4, "new", 1), (4, "late", 1)}
+
+
+def test_line_values_name_the_file_without_reading_lines_again(spark):
+    lines = spark.createDataFrame([(1, 7, " a ", "x"), (2, 8, "b", "y")], "line_id long, file_id long, details string, customer_email_txt string")
+    stage = lambda rows: rows.select("line_id", F.lit("2024-01-01").alias("transfer_dt"), "customer_email_txt", F.trim("details").alias("details"))
+    got = statements.line_values(lines, stage)
+    assert sorted(map(tuple, got.select("file_id", "line").collect())) == [
+        (7, '{"transfer_dt":"2024-01-01","details":"a"}'), (8, '{"transfer_dt":"2024-01-01","details":"b"}')]
