@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerweave.functions.calendar import date_key, fiscal_year_end, period_cutoff, uk_fiscal_year
-from ledgerweave.functions.convert import to_date, to_integer, to_money
+from ledgerweave.functions.convert import SURE_DATE, SURE_MONEY, to_date, to_integer, to_money
 from ledgerweave.functions.keys import surrogate_key
 from ledgerweave.functions.similarity import TextPairs, closest, linked, jaro_winkler_cross, jaro_winkler_one, jaro_winkler_pairs
 from ledgerweave.functions.text import fold, strip
@@ -96,6 +96,16 @@ def test_date_conversion(spark):
                    (dt.date(2024, 4, 5), False), (None, False)]
 
 
+def test_values_of_a_sure_shape_convert(spark):
+    days = ["28/2/2023", "1/1/1000", "29/2/2023", "0/1/2024", "28/13/2024", "28/12/0000", "30/02/2024", "28/02/2024\n"]
+    amounts = ["-£999,999,999,999.99999999", "99999999999999.99999", "123456789012345", "1,,2", "5.", ".5", "--5", "£", "5-", "7\n"]
+    for convert, texts, sure in ((to_date, days, SURE_DATE), (to_money, amounts, SURE_MONEY)):
+        value, failed = convert(F.col("t"))
+        got = spark.createDataFrame([(t,) for t in texts], "t string").select(value.isNull(), failed, F.col("t").rlike(sure)).collect()
+        assert [r[0] for r in got] == [r[1] for r in got]
+        assert 0 < sum(r[2] for r in got) < len(texts)
+
+
 def test_integer_conversion(spark):
     df = spark.createDataFrame([("12",), (" 7 ",), ("1.5",), ("x",), ("99999999999",)], "i string")
     v, bad = to_integer(F.col("i"))

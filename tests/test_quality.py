@@ -1,9 +1,16 @@
 """Data-quality checks find planted violations, and nulls fail only the null check."""
 
+from collections import Counter
+
 import pytest
 
+from ledgerweave import jobs
 from ledgerweave.operators import quality
 from ledgerweave.operators.quality import Check
+from ledgerweave.plans.build import Build
+from ledgerweave.sources.landed import LANDED_TABLES
+
+from .landed_case import build_landed
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +82,20 @@ def test_counts_taken_while_writing_equal_those_of_a_scan(spark, orders):
     assert rows(quality.quality_report(tables, suite, counted)) == rows(quality.quality_report(tables, suite))
     # A counted table is not looked at again: other rows in its place do not change the report.
     assert rows(quality.quality_report({"orders": written.limit(0)}, suite[:4], counted)) == rows(quality.quality_report(tables, suite[:4]))
+
+
+def test_companies_are_checked_without_writing_the_ledgers(spark, tmp_path):
+    landed = build_landed(spark)
+    for name in LANDED_TABLES:
+        landed.table(name).where("company_number_key is null or company_number_key <> '00000002'" if name == "providers" else "true") \
+            .write.parquet(f"{tmp_path}/{name}.parquet")
+    found = jobs.check_composite_relationship(spark, str(tmp_path))
+    # Read from the landed lines, not from a stored copy of either ledger.
+    assert {"platform_trade_lines", "platform_cash_lines"} <= {f.split("/")[-2].removesuffix(".parquet") for f in found.inputFiles()}
+    build = Build(landed)
+    companies = {tuple(r) for r in spark.read.parquet(f"{tmp_path}/providers.parquet")
+                 .selectExpr("upper(trim(company_number_key))", "upper(trim(company_number_system_cd))").collect()}
+    counts = Counter((table, r[0], r[1]) for table in ("trade_ledger", "cash_ledger")
+                     for r in getattr(build, table)().select("company_number_key", "company_number_system_cd").collect()
+                     if None not in tuple(r) and tuple(r) not in companies)
+    assert counts and {tuple(r)[:3]: r[3] for r in found.collect()} == counts
