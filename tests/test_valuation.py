@@ -60,6 +60,27 @@ def test_holdings_at_month_ends(spark):
                    (D(2024, 3, 31), 3, 7, D(2024, 3, 15), "QUOTE", 21)]
 
 
+def counted(df):
+    """The same rows, and how often one of them was worked out."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def read(row):
+        reads.add(1)
+        return row
+    return df.sparkSession.createDataFrame(df.rdd.map(read), df.schema), reads
+
+
+def test_trades_are_read_once_for_all_holdings(spark):
+    trades = [("platform_trade_lines", i, "c", "w", D(2024, i, 1), "a", Decimal(1), Decimal(5), Decimal(5)) for i in (1, 2, 4)]
+    _, _, facts, quotes = account(spark, [], trades, [("b", 20240315, Decimal(7))])
+    facts, reads = counted(facts)
+    days = spark.createDataFrame([("c", "w", D(2023, 12, 31)), ("c", "w", D(2024, 2, 1)), ("c", "w", D(2024, 5, 1))],
+                                 "customer_id string, wrapper_id string, d date")
+    got = valuation.holdings_at(days, facts, quotes).orderBy("d").collect()
+    assert [(r["d"], r["units"], r["value"]) for r in got] == [(D(2024, 2, 1), 2, 10), (D(2024, 5, 1), 3, 15)]
+    assert reads.value == len(trades)
+
+
 def test_gains_at_average_cost(spark):
     def t(i, wrapper, day, units, amount):
         return ("platform_trade_lines", i, "c", wrapper, day, "a", units and Decimal(units), None, amount and Decimal(amount))
