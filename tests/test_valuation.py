@@ -81,6 +81,15 @@ def test_trades_are_read_once_for_all_holdings(spark):
     assert reads.value == len(trades)
 
 
+def test_monthly_report_reads_trades_for_their_start_and_for_the_holdings(spark):
+    trades = [("platform_trade_lines", i, "c", "w", D(2024, i, 1), "a", Decimal(1), Decimal(5), Decimal(5)) for i in (1, 2, 4)]
+    ledger, moves, facts, quotes = account(spark, [], trades, [])
+    facts, reads = counted(facts)
+    got = valuation.monthly_report(ledger, moves, facts, quotes, D(2024, 4, 30)).orderBy("month_end").collect()
+    assert [r["closing_value"] for r in got] == [5, 10, 10, 15]
+    assert reads.value == 2 * len(trades)
+
+
 def test_gains_at_average_cost(spark):
     def t(i, wrapper, day, units, amount):
         return ("platform_trade_lines", i, "c", wrapper, day, "a", units and Decimal(units), None, amount and Decimal(amount))
