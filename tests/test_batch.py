@@ -133,3 +133,16 @@ def test_two_writers_at_once_add_no_row_twice(spark):
     assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 3, 4, 8]
     table.append("all", lambda others: {"rows": spark.range(1)}, alone=True)
     assert [r.id for r in table.read().collect()] == [0]
+
+
+def test_a_part_can_follow_from_written_ones(spark):
+    table = GrownTable(spark, _wh(spark))
+    made = spark.sparkContext.accumulator(0)
+
+    def make(row):
+        made.add(1)
+        return row
+    rows = spark.createDataFrame(spark.range(6).rdd.map(make), "id long")
+    table.append("own", lambda _: {"sums": lambda written: written("rows").groupBy().sum("id"), "rows": rows})
+    assert table.read("sums").first()[0] == 15 and table.read().count() == 6
+    assert made.value == 6
